@@ -43,14 +43,10 @@ def clip(c: Column | str, bound: float) -> Column:
     """Clip to ``[-bound, bound]`` keeping NULL as NULL.
 
     ``least``/``greatest`` skip NULLs and would turn a missing score into the
-    bound, so this is written with ``when``.
+    bound, so NULL is tested first.
     """
     x = col_(c)
-    return (
-        F.when(x > F.lit(bound), F.lit(float(bound)))
-        .when(x < F.lit(-bound), F.lit(float(-bound)))
-        .otherwise(x)
-    )
+    return F.when(x.isNotNull(), F.least(F.greatest(x, F.lit(float(-bound))), F.lit(float(bound))))
 
 
 def sum_all(cols: list[Column]) -> Column:

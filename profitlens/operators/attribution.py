@@ -113,13 +113,17 @@ def score(df: DataFrame, model: AttributionModel) -> DataFrame:
 
     total = sum_all([F.col(f"_s_{n}") for n in model.main])
     df = df.withColumn("_total", total)
-    rescale = F.col("small_change") & F.col("_total").isNotNull()
+    # Rows that are not rescaled keep their scores: x * 1.0 == x exactly. A zero
+    # total gives a NULL factor and therefore NULL scores.
     target = F.when(d > F.lit(0.0), F.lit(100.0)).otherwise(F.lit(-100.0))
-    factor = safe_div(target, F.col("_total"))
-    df = df.withColumns({f"_raw_{n}": F.when(rescale, F.col(f"_s_{n}") * factor).otherwise(F.col(f"_s_{n}")) for n in names})
+    factor = F.when(F.col("small_change") & F.col("_total").isNotNull(), safe_div(target, F.col("_total"))).otherwise(
+        F.lit(1.0)
+    )
+    df = df.withColumn("_factor", factor)
+    df = df.withColumns({f"_raw_{n}": F.col(f"_s_{n}") * F.col("_factor") for n in names})
     rounded = {f"{n}_score": round1(f"_raw_{n}") for n in names}
     rounded["total_score"] = round1(sum_all([F.col(f"_raw_{n}") for n in model.main]))
-    return df.withColumns(rounded).drop("_denominator", "_total", *[f"_s_{n}" for n in names])
+    return df.withColumns(rounded).drop("_denominator", "_total", "_factor", *[f"_s_{n}" for n in names])
 
 
 def impacts(df: DataFrame, model: AttributionModel, growth_col: str = "pbt_growth_pct") -> DataFrame:

@@ -99,23 +99,32 @@ def growth_breadth(rows: DataFrame, growth: str = "pbt_growth_pct") -> DataFrame
 def primary_driver_columns(drivers=CORPORATE_DRIVERS) -> tuple[Column, Column]:
     """``(driver, impact)``: the component with the largest absolute impact, ties in listed order.
 
-    NULL impacts are skipped; both are NULL when every impact is NULL.
+    NULL impacts are skipped; both are NULL when every impact is NULL. One
+    ``aggregate`` over the array of impacts keeps the first strictly larger
+    value, so each impact is referenced once in the plan.
     """
-    largest = F.greatest(*[F.abs(F.col(c)) for _, c in drivers])
-    label = None
-    value = None
-    for name, c in drivers:
-        hit = F.abs(F.col(c)) == largest
-        label = F.when(hit, F.lit(name)) if label is None else label.when(hit, F.lit(name))
-        value = F.when(hit, F.col(c)) if value is None else value.when(hit, F.col(c))
-    return label, value
+    impacts = F.array(*[F.col(c).cast("double") for _, c in drivers])
+    start = F.struct(F.lit(0).alias("i"), F.lit(-1).alias("k"), F.lit(None).cast("double").alias("v"))
+
+    def step(acc: Column, x: Column) -> Column:
+        better = x.isNotNull() & (acc["v"].isNull() | (F.abs(x) > F.abs(acc["v"])))
+        return F.struct(
+            (acc["i"] + 1).alias("i"),
+            F.when(better, acc["i"]).otherwise(acc["k"]).alias("k"),
+            F.when(better, x).otherwise(acc["v"]).alias("v"),
+        )
+
+    best = F.aggregate(impacts, start, step)
+    labels = F.array(*[F.lit(name) for name, _ in drivers])
+    return F.when(best["k"] >= 0, F.element_at(labels, best["k"] + 1)), best["v"]
 
 
 def primary_driver(rows: DataFrame, growth: str = "pbt_growth_pct") -> DataFrame:
     """Main driver of every growing row; rows without any impact are left out."""
     label, value = primary_driver_columns()
     growing = rows.where(F.col(growth) > F.lit(0.0))
-    return growing.withColumns({"driver": label, "impact": value}).where(F.col("driver").isNotNull())
+    best = growing.withColumn("_best", F.struct(label.alias("driver"), value.alias("impact")))
+    return best.select("*", "_best.driver", "_best.impact").drop("_best").where(F.col("driver").isNotNull())
 
 
 def share_of_total(df: DataFrame, count_col: str, partition: list[str], name: str = "share") -> DataFrame:

@@ -74,6 +74,18 @@ def bank_yearly_table(scored: DataFrame) -> DataFrame:
     return scored.select(*BANK_YEARLY_TABLE_COLUMNS)
 
 
+def write_bank_quarterly_table(scored: DataFrame, path: str) -> DataFrame:
+    """Write a quarterly scored bank table sorted by ticker and period; return it read back."""
+    write_sorted_table(bank_quarterly_table(scored), path, partition_by=None, sort_by=["ticker", "year", "quarter", "comparison"])
+    return read_table_back(scored.sparkSession, path, BANK_QUARTERLY_TABLE_COLUMNS)
+
+
+def write_bank_yearly_table(scored: DataFrame, path: str) -> DataFrame:
+    """Write a yearly scored bank table sorted by ticker and year; return it read back."""
+    write_sorted_table(bank_yearly_table(scored), path, partition_by=None, sort_by=["ticker", "year"])
+    return read_table_back(scored.sparkSession, path, BANK_YEARLY_TABLE_COLUMNS)
+
+
 def run_bank_quarterly_job(tables: Tables, scored_path: str, rejected_path: str) -> DataFrame:
     """Score the quarterly bank feed (three comparisons) and write it sorted by ticker and period.
 
@@ -81,16 +93,12 @@ def run_bank_quarterly_job(tables: Tables, scored_path: str, rejected_path: str)
     Returns the written table read back.
     """
     malformed_bank_quarters(tables.bank_quarterly).write.mode("overwrite").parquet(rejected_path)
-    table = bank_quarterly_table(bank_quarterly_scored(tables))
-    write_sorted_table(table, scored_path, partition_by=None, sort_by=["ticker", "year", "quarter", "comparison"])
-    return read_table_back(table.sparkSession, scored_path, BANK_QUARTERLY_TABLE_COLUMNS)
+    return write_bank_quarterly_table(bank_quarterly_scored(tables), scored_path)
 
 
 def run_bank_yearly_job(tables: Tables, scored_path: str) -> DataFrame:
     """Score the yearly bank feed against the prior year; write sorted by ticker and year."""
-    table = bank_yearly_table(bank_yearly_scored(tables))
-    write_sorted_table(table, scored_path, partition_by=None, sort_by=["ticker", "year"])
-    return read_table_back(table.sparkSession, scored_path, BANK_YEARLY_TABLE_COLUMNS)
+    return write_bank_yearly_table(bank_yearly_scored(tables), scored_path)
 
 
 def bank_impacts_all(tables: Tables) -> DataFrame:

@@ -40,6 +40,11 @@ SCORED_TABLE_COLUMNS = {
 }
 
 
+# Extra columns kept in the stored table for the screens (ordering, margins).
+SCREEN_COLUMNS = {"period_idx": "int", "gross_margin_pct": "double", "operating_cost_ratio": "double"}
+STORED_TABLE_COLUMNS = {**SCORED_TABLE_COLUMNS, **SCREEN_COLUMNS}
+
+
 def panel_from_ledger(current: DataFrame, tables: Tables) -> DataFrame:
     """Corporate panel with components and cost ratios, from a resolved ledger."""
     panel = corporate_panel(current, tables.line_codes, tables.sector_map)
@@ -80,9 +85,9 @@ def corporate_scored(tables: Tables, comparisons=QUARTERLY_COMPARISONS) -> DataF
     return score_panel(corporate_panel_frame(tables), comparisons)
 
 
-def scored_table(scored: DataFrame) -> DataFrame:
+def scored_table(scored: DataFrame, columns=SCORED_TABLE_COLUMNS) -> DataFrame:
     """The published columns of the corporate scored table."""
-    return scored.select(*SCORED_TABLE_COLUMNS)
+    return scored.select(*columns)
 
 
 def calendar_changes(panel: DataFrame, comparisons=("QoQ", "YoY")) -> DataFrame:
@@ -91,10 +96,14 @@ def calendar_changes(panel: DataFrame, comparisons=("QoQ", "YoY")) -> DataFrame:
     return with_changes(calendar_baselines(panel, measures, comparisons), measures)
 
 
-def write_scored_table(scored: DataFrame, path: str) -> DataFrame:
-    """Write the scored table partitioned by period, sorted by ticker; return it read back."""
-    write_sorted_table(scored_table(scored), path, partition_by="period", sort_by=["ticker", "year", "quarter", "comparison"])
-    return read_table_back(scored.sparkSession, path, SCORED_TABLE_COLUMNS)
+def write_scored_table(scored: DataFrame, path: str, columns=STORED_TABLE_COLUMNS) -> DataFrame:
+    """Write the scored table partitioned by period, sorted by ticker; return it read back.
+
+    Screens filter the stored table by period, which prunes whole partition
+    folders, and by ticker, which skips row groups thanks to the sort.
+    """
+    write_sorted_table(scored_table(scored, columns), path, partition_by="period", sort_by=["ticker", "year", "quarter", "comparison"])
+    return read_table_back(scored.sparkSession, path, columns)
 
 
 def run_corporate_scoring_job(tables: Tables, scored_path: str, quarantine_path: str) -> DataFrame:
@@ -105,4 +114,4 @@ def run_corporate_scoring_job(tables: Tables, scored_path: str, quarantine_path:
     replace earlier output. Returns the scored table as read back from storage.
     """
     ledger_quarantine(tables.ledger_postings, tables.line_codes).write.mode("overwrite").parquet(quarantine_path)
-    return write_scored_table(corporate_scored(tables), scored_path)
+    return write_scored_table(corporate_scored(tables), scored_path).select(*SCORED_TABLE_COLUMNS)

@@ -10,6 +10,11 @@ folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 
 from __future__ import annotations
 
+import threading
+import uuid
+import weakref
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,20 +46,113 @@ CORPORATE_ROW_KEY = ["ticker", "year", "quarter", "comparison"]
 MAIN_IMPACTS = ["gross_margin_impact", "sga_impact", "interest_impact", "non_recurring_impact"]
 
 
+class Workload:
+    """Lazily built base frames of one input folder, shared by the queries.
+
+    Building a DataFrame costs driver time (thousands of calls into the JVM
+    for the scoring plan); the scored corporate and bank frames are the base
+    of most queries, so their *plans* are built once per session and folder.
+    Nothing is cached in memory or computed ahead: each query still runs its
+    own job from the files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.tables = Tables.load(spark, root)
+        self._lock = threading.RLock()
+        self._stored: dict[str, DataFrame] = {}
+        self._store_root = output_path(spark, "scored", uuid.uuid4().hex)
+
+    def _stored_table(self, name: str, write) -> DataFrame:
+        """Write a scored table once (under a folder private to this workload) and read it back."""
+        with self._lock:
+            if name not in self._stored:
+                self._stored[name] = write(f"{self._store_root}/{name}")
+            return self._stored[name]
+
+    @property
+    def corporate_table(self) -> DataFrame:
+        """The corporate scored table, written once and read back (partitioned by period)."""
+        return self._stored_table("corporate", lambda path: corp.write_scored_table(self.scored, path))
+
+    @property
+    def bank_quarterly_table(self) -> DataFrame:
+        """The quarterly bank scored table, written once and read back."""
+        return self._stored_table("bank_quarterly", lambda path: bank_plan.write_bank_quarterly_table(self.bank_quarterly, path))
+
+    @property
+    def bank_yearly_table(self) -> DataFrame:
+        """The yearly bank scored table, written once and read back."""
+        return self._stored_table("bank_yearly", lambda path: bank_plan.write_bank_yearly_table(self.bank_yearly, path))
+
+    @cached_property
+    def current(self) -> DataFrame:
+        return resolve_current_ledger(self.tables.ledger_postings)
+
+    @cached_property
+    def panel(self) -> DataFrame:
+        return corp.panel_from_ledger(self.current, self.tables)
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        return corp.score_panel(self.panel)
+
+    @cached_property
+    def bank_quarterly_panel(self) -> DataFrame:
+        return validate_bank_quarterly(self.tables.bank_quarterly)
+
+    @cached_property
+    def bank_quarterly(self) -> DataFrame:
+        return bank_plan.score_bank_panel(self.bank_quarterly_panel, QUARTERLY_COMPARISONS, order="period_idx")
+
+    @cached_property
+    def bank_yearly(self) -> DataFrame:
+        return bank_plan.bank_yearly_scored(self.tables)
+
+
+_WORKLOADS: "weakref.WeakKeyDictionary[SparkSession, dict[str, Workload]]" = weakref.WeakKeyDictionary()
+
+
+def workload(spark: SparkSession, root: str) -> Workload:
+    """The shared :class:`Workload` of ``root`` in this session."""
+    per_session = _WORKLOADS.setdefault(spark, {})
+    if root not in per_session:
+        per_session[root] = Workload(spark, root)
+    return per_session[root]
+
+
+def forget_workloads(spark: SparkSession) -> None:
+    """Drop the shared plans of a session (after the input files changed)."""
+    _WORKLOADS.pop(spark, None)
+
+
 def _tables(spark: SparkSession, root: str) -> Tables:
-    return Tables.load(spark, root)
+    return workload(spark, root).tables
 
 
 def _scored(spark: SparkSession, root: str) -> DataFrame:
-    return corp.corporate_scored(_tables(spark, root))
+    return workload(spark, root).scored
 
 
 def _bank_q(spark: SparkSession, root: str) -> DataFrame:
-    return bank_plan.bank_quarterly_scored(_tables(spark, root))
+    return workload(spark, root).bank_quarterly
 
 
 def _bank_y(spark: SparkSession, root: str) -> DataFrame:
-    return bank_plan.bank_yearly_scored(_tables(spark, root))
+    return workload(spark, root).bank_yearly
+
+
+def _corp_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the stored corporate scored table (what the screens read)."""
+    return workload(spark, root).corporate_table
+
+
+def _bank_rows(spark: SparkSession, root: str) -> DataFrame:
+    return workload(spark, root).bank_quarterly_table
+
+
+def _bank_year_rows(spark: SparkSession, root: str) -> DataFrame:
+    return workload(spark, root).bank_yearly_table
 
 
 # ---------------------------------------------------------------------------
@@ -63,7 +161,7 @@ def _bank_y(spark: SparkSession, root: str) -> DataFrame:
 
 def current_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Current value of every ledger line: the latest posting wins, copies count once."""
-    return resolve_current_ledger(_tables(spark, root).ledger_postings)
+    return workload(spark, root).current
 
 
 def ledger_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +183,7 @@ def ledger_revision_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def interest_alias_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Company quarters posting interest under both spellings with different values."""
-    return alias_conflicts(resolve_current_ledger(_tables(spark, root).ledger_postings)).select(
+    return alias_conflicts(workload(spark, root).current).select(
         *CORPORATE_KEY, "ie_legacy", "ie_current", "ie_used"
     )
 
@@ -93,7 +191,7 @@ def interest_alias_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def unmapped_tickers(spark: SparkSession, root: str) -> DataFrame:
     """Ledger companies the sector map does not classify (kept by the financial filter)."""
     t = _tables(spark, root)
-    return unmapped(resolve_current_ledger(t.ledger_postings), t.sector_map)
+    return unmapped(workload(spark, root).current, t.sector_map)
 
 
 def filing_lag_report(spark: SparkSession, root: str) -> DataFrame:
@@ -107,28 +205,28 @@ def filing_lag_report(spark: SparkSession, root: str) -> DataFrame:
 
 def corporate_panel(spark: SparkSession, root: str) -> DataFrame:
     """Wide income statement per company and quarter, with sector, financials excluded."""
-    return corp.corporate_panel_frame(_tables(spark, root)).select(
+    return workload(spark, root).panel.select(
         *CORPORATE_KEY, "period", "period_idx", "sector", "net_revenue", "cogs", "sga", "ie", "ebit", "pbt", "npatmi"
     )
 
 
 def corporate_components(spark: SparkSession, root: str) -> DataFrame:
     """Gross margin, operating costs and income, core profit and non-recurring items."""
-    return corp.corporate_panel_frame(_tables(spark, root)).select(
+    return workload(spark, root).panel.select(
         *CORPORATE_KEY, "gross_margin", "operating_costs", "operating_income", "core_pbt", "non_recurring", "pbt_check"
     )
 
 
 def cost_ratios(spark: SparkSession, root: str) -> DataFrame:
     """Gross margin and cost lines as a percentage of revenue."""
-    return corp.corporate_panel_frame(_tables(spark, root)).select(
+    return workload(spark, root).panel.select(
         *CORPORATE_KEY, "gross_margin_pct", "operating_cost_ratio", "cogs_ratio", "sga_ratio", "ie_ratio"
     )
 
 
 def company_history(spark: SparkSession, root: str) -> DataFrame:
     """Net profit, profit before tax and gross margin per company and quarter, in billions."""
-    panel = corp.corporate_panel_frame(_tables(spark, root))
+    panel = workload(spark, root).panel
     return panel.select(
         *CORPORATE_KEY,
         "period",
@@ -146,7 +244,7 @@ BANK_QUARTERLY_PANEL_OUTPUT = [
 
 def bank_quarterly_panel(spark: SparkSession, root: str) -> DataFrame:
     """Validated quarterly bank panel with core income, core profit and non-recurring income."""
-    return validate_bank_quarterly(_tables(spark, root).bank_quarterly).select(*BANK_QUARTERLY_PANEL_OUTPUT)
+    return workload(spark, root).bank_quarterly_panel.select(*BANK_QUARTERLY_PANEL_OUTPUT)
 
 
 def bank_yearly_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -157,7 +255,7 @@ def bank_yearly_panel(spark: SparkSession, root: str) -> DataFrame:
 def dimension_values(spark: SparkSession, root: str) -> DataFrame:
     """Filter values for the screens: periods (newest first), sectors, tickers, bank types."""
     t = _tables(spark, root)
-    panel = corp.corporate_panel_frame(t)
+    panel = workload(spark, root).panel
     # Periods and sectors are a few dozen values: a plain window is bounded.
     periods = panel.select(F.col("period").alias("value"), "period_idx").distinct()
     periods = periods.select(
@@ -173,7 +271,7 @@ def dimension_values(spark: SparkSession, root: str) -> DataFrame:
     tickers = panel.select(F.col("ticker").alias("value")).distinct()
     tickers = rank_within(tickers, [], [F.col("value").asc()], string_bucket(F.col("value")), method="row_number")
     tickers = tickers.select(F.lit("ticker").alias("dimension"), "value", "rank")
-    types = validate_bank_quarterly(t.bank_quarterly).select(F.col("bank_type").alias("value")).distinct()
+    types = workload(spark, root).bank_quarterly_panel.select(F.col("bank_type").alias("value")).distinct()
     types = types.select(
         F.lit("bank_type").alias("dimension"), "value",
         F.row_number().over(_global_window(F.col("value").asc())).cast("int").alias("rank"),
@@ -193,7 +291,7 @@ def _global_window(*order):
 
 def corporate_period_changes(spark: SparkSession, root: str) -> DataFrame:
     """Baselines and changes of the corporate measures for T12M, QoQ and YoY."""
-    changes = corp.period_changes(corp.corporate_panel_frame(_tables(spark, root)))
+    changes = corp.period_changes(workload(spark, root).panel)
     cols = []
     for m in ["net_revenue", "gross_margin", "sga", "ie", "non_recurring", "pbt", "npatmi"]:
         cols += [f"base_{m}", f"chg_{m}"]
@@ -202,7 +300,7 @@ def corporate_period_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def calendar_aligned_changes(spark: SparkSession, root: str) -> DataFrame:
     """Changes against exactly the previous calendar quarter and the same quarter a year earlier."""
-    pairs = corp.calendar_changes(corp.corporate_panel_frame(_tables(spark, root)))
+    pairs = corp.calendar_changes(workload(spark, root).panel)
     return pairs.select(
         *CORPORATE_ROW_KEY, "base_pbt", "chg_pbt", "chg_net_revenue", "chg_gross_margin", "chg_sga", "chg_ie",
         "chg_non_recurring",
@@ -247,7 +345,7 @@ def corporate_scoring_job(spark: SparkSession, root: str, out: str | None = None
 
 def corporate_wide_scores(spark: SparkSession, root: str) -> DataFrame:
     """The three comparisons side by side, one row per company and quarter."""
-    scored = _scored(spark, root)
+    scored = _corp_rows(spark, root)
     aggs = []
     for c in QUARTERLY_COMPARISONS:
         s = c.lower()
@@ -263,7 +361,7 @@ def corporate_wide_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_empty_periods(spark: SparkSession, root: str) -> DataFrame:
     """Scored rows, minus those without any revenue, EBIT or profit (removed after scoring)."""
-    kept = _scored(spark, root).where(F.coalesce("net_revenue", "ebit", "pbt").isNotNull())
+    kept = _corp_rows(spark, root).where(F.coalesce("net_revenue", "ebit", "pbt").isNotNull())
     return kept.select(*CORPORATE_ROW_KEY, "total_score")
 
 
@@ -279,7 +377,7 @@ def restatement_effect(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     first_panel = corp.panel_from_ledger(first_reported_ledger(t.ledger_postings), t)
     first = corp.score_panel(first_panel, ("QoQ",)).select(*CORPORATE_KEY, F.col("pbt_growth_pct").alias("first_growth"))
-    current = corp.corporate_scored(t, ("QoQ",)).select(*CORPORATE_KEY, F.col("pbt_growth_pct").alias("current_growth"))
+    current = reports.filter_equals(_scored(spark, root), comparison="QoQ").select(*CORPORATE_KEY, F.col("pbt_growth_pct").alias("current_growth"))
     both = current.join(first, CORPORATE_KEY)
     diff = F.col("current_growth") - F.col("first_growth")
     changed = (F.abs(diff) > F.lit(1e-9)) | (F.col("current_growth").isNull() != F.col("first_growth").isNull())
@@ -303,7 +401,7 @@ def attribution_overview(
     spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All"
 ) -> DataFrame:
     """One quarter's attribution for all companies, ranked by profit growth."""
-    rows = _overview_rows(_scored(spark, root), year, quarter, comparison, sector)
+    rows = _overview_rows(_corp_rows(spark, root), year, quarter, comparison, sector)
     growth = F.col("pbt_growth_pct")
     ranked = rank_within(rows, [], [growth.desc(), F.col("ticker").asc()], numeric_bucket(growth, descending=True), method="row_number")
     return ranked.select(
@@ -314,29 +412,29 @@ def attribution_overview(
 
 def growth_breadth(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ") -> DataFrame:
     """Companies that grew profit in a quarter against all others."""
-    return reports.growth_breadth(_overview_rows(_scored(spark, root), year, quarter, comparison, "All"))
+    return reports.growth_breadth(_overview_rows(_corp_rows(spark, root), year, quarter, comparison, "All"))
 
 
 def primary_driver(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ") -> DataFrame:
     """Main component behind each growing company's profit growth."""
-    rows = _overview_rows(_scored(spark, root), year, quarter, comparison, "All")
+    rows = _overview_rows(_corp_rows(spark, root), year, quarter, comparison, "All")
     return reports.primary_driver(rows).select("ticker", "driver", "impact")
 
 
 def primary_driver_mix(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ") -> DataFrame:
     """Growing companies per main component, with rounded shares."""
-    rows = _overview_rows(_scored(spark, root), year, quarter, comparison, "All")
+    rows = _overview_rows(_corp_rows(spark, root), year, quarter, comparison, "All")
     return reports.primary_driver_mix(reports.primary_driver(rows)).select("driver", "companies", "share")
 
 
 def growth_histogram(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All") -> DataFrame:
     """Companies per five-point growth bin between -100 and 100."""
-    return reports.growth_histogram(_overview_rows(_scored(spark, root), year, quarter, comparison, sector))
+    return reports.growth_histogram(_overview_rows(_corp_rows(spark, root), year, quarter, comparison, sector))
 
 
 def driver_persistence(spark: SparkSession, root: str, comparison: str = "QoQ") -> DataFrame:
     """Per company, how often each main component drove its profit growth."""
-    rows = reports.filter_equals(_scored(spark, root), comparison=comparison)
+    rows = reports.filter_equals(_corp_rows(spark, root), comparison=comparison)
     return reports.driver_persistence(reports.primary_driver(rows)).select("ticker", "driver", "quarters", "share")
 
 
@@ -348,19 +446,19 @@ SECTOR_SUMMARY_COLUMNS = [
 
 def sector_summary(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3) -> DataFrame:
     """Per sector: mean YoY attribution, growth and margins for one quarter."""
-    rows = reports.filter_equals(_scored(spark, root), comparison="YoY", year=year, quarter=quarter)
+    rows = reports.filter_equals(_corp_rows(spark, root), comparison="YoY", year=year, quarter=quarter)
     return reports.sector_summary(rows, SECTOR_SUMMARY_COLUMNS).select("sector", *SECTOR_SUMMARY_COLUMNS, "company_count")
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Per company, the latest known value of every YoY attribution column."""
-    rows = reports.filter_equals(_scored(spark, root), comparison="YoY")
+    rows = reports.filter_equals(_corp_rows(spark, root), comparison="YoY")
     return reports.latest_values(rows, SECTOR_SUMMARY_COLUMNS).select("ticker", "sector", *SECTOR_SUMMARY_COLUMNS)
 
 
 def sector_summary_latest(spark: SparkSession, root: str) -> DataFrame:
     """Sector means over each company's latest known values."""
-    rows = reports.filter_equals(_scored(spark, root), comparison="YoY")
+    rows = reports.filter_equals(_corp_rows(spark, root), comparison="YoY")
     latest = reports.latest_values(rows, SECTOR_SUMMARY_COLUMNS)
     columns = ["total_score", "pbt_growth_pct", "gross_margin_pct"]
     return reports.sector_summary(latest, columns).select("sector", *columns, "company_count")
@@ -368,7 +466,7 @@ def sector_summary_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def sector_period_trend(spark: SparkSession, root: str) -> DataFrame:
     """Sector means for every quarter and comparison at once."""
-    rows = _scored(spark, root).where(F.col("sector").isNotNull())
+    rows = _corp_rows(spark, root).where(F.col("sector").isNotNull())
     columns = ["total_score", "pbt_growth_pct", *MAIN_IMPACTS]
     keys = ["sector", "year", "quarter", "comparison"]
     return rows.groupBy(*keys).agg(*reports.rounded_means(columns), F.count(F.lit(1)).alias("company_count"))
@@ -376,7 +474,7 @@ def sector_period_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def sector_growth_rank(spark: SparkSession, root: str) -> DataFrame:
     """Rank of each company's growth within its sector, quarter and comparison."""
-    rows = _scored(spark, root).where(F.col("sector").isNotNull() & F.col("pbt_growth_pct").isNotNull())
+    rows = _corp_rows(spark, root).where(F.col("sector").isNotNull() & F.col("pbt_growth_pct").isNotNull())
     growth = F.col("pbt_growth_pct")
     groups = ["sector", "year", "quarter", "comparison"]
     ranked = rank_within(rows, groups, [growth.desc()], numeric_bucket(growth, descending=True), peers="peers")
@@ -386,42 +484,42 @@ def sector_growth_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def growth_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate growth quantiles per quarter and comparison, with exact counts."""
-    return reports.growth_quantiles(_scored(spark, root), ["year", "quarter", "comparison"])
+    return reports.growth_quantiles(_corp_rows(spark, root), ["year", "quarter", "comparison"])
 
 
 def company_snapshot(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ") -> DataFrame:
     """Sector, profit growth and gross margin of every company in one quarter."""
-    rows = reports.filter_equals(_scored(spark, root), year=year, quarter=quarter, comparison=comparison)
+    rows = reports.filter_equals(_corp_rows(spark, root), year=year, quarter=quarter, comparison=comparison)
     return rows.select("ticker", "sector", "pbt_growth_pct", "gross_margin_pct")
 
 
 def metric_trend(spark: SparkSession, root: str, comparison: str = "QoQ", tickers=None) -> DataFrame:
     """Long series of profit growth and the four main impacts per company."""
-    rows = reports.filter_equals(_scored(spark, root), comparison=comparison, ticker=tickers)
+    rows = reports.filter_equals(_corp_rows(spark, root), comparison=comparison, ticker=tickers)
     return bridges.unpivot_metrics(rows, CORPORATE_KEY, ["pbt_growth_pct", *MAIN_IMPACTS])
 
 
 def peer_comparison(spark: SparkSession, root: str, tickers=None, year: int = 2024, quarter: int = 3, comparison: str = "QoQ") -> DataFrame:
     """Chosen companies side by side in one quarter: growth and four main impacts."""
-    rows = reports.filter_equals(_scored(spark, root), ticker=tickers, year=year, quarter=quarter, comparison=comparison)
+    rows = reports.filter_equals(_corp_rows(spark, root), ticker=tickers, year=year, quarter=quarter, comparison=comparison)
     return rows.select("ticker", "pbt_growth_pct", *MAIN_IMPACTS)
 
 
 def slice_panel(spark: SparkSession, root: str, year=None, quarter=None, sector: str = "All", tickers=()) -> DataFrame:
     """Scored rows filtered by period, sector and ticker list ("All"/empty means no filter)."""
-    rows = reports.filter_equals(_scored(spark, root), year=year, quarter=quarter, sector=sector, ticker=list(tickers))
+    rows = reports.filter_equals(_corp_rows(spark, root), year=year, quarter=quarter, sector=sector, ticker=list(tickers))
     return rows.select(*CORPORATE_ROW_KEY, "total_score")
 
 
 def line_item_waterfall(spark: SparkSession, root: str, comparison: str = "QoQ", costs_as_increase: bool = False) -> DataFrame:
     """Profit bridged line by line from the previous calendar quarter (or year)."""
-    pairs = corp.calendar_changes(corp.corporate_panel_frame(_tables(spark, root)), (comparison,))
+    pairs = corp.calendar_changes(workload(spark, root).panel, (comparison,))
     return bridges.line_item_waterfall(pairs, costs_as_increase)
 
 
 def component_waterfall(spark: SparkSession, root: str, comparison: str = "QoQ") -> DataFrame:
     """Profit bridged from baseline through the four main contributions, in billions."""
-    panel = corp.corporate_panel_frame(_tables(spark, root))
+    panel = workload(spark, root).panel
     rows = corp.score_changes(corp.period_changes(panel, (comparison,)))
     return bridges.component_waterfall(rows)
 
@@ -472,7 +570,7 @@ def bank_yearly_job(spark: SparkSession, root: str, out: str | None = None) -> D
 
 def bank_wide_scores(spark: SparkSession, root: str) -> DataFrame:
     """Bank T12M, QoQ and YoY scores side by side, flags per comparison."""
-    scored = _bank_q(spark, root)
+    scored = _bank_rows(spark, root)
     aggs = []
     for c in QUARTERLY_COMPARISONS:
         s = c.lower()
@@ -488,7 +586,7 @@ def bank_wide_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def _latest_bank_year(spark: SparkSession, root: str) -> DataFrame:
     """Yearly scored rows of the latest year in the table, with a top-line score."""
-    latest = reports.at_latest(_bank_y(spark, root), ["year"])
+    latest = reports.at_latest(_bank_year_rows(spark, root), ["year"])
     return latest.where(F.col("top_line_score").isNotNull())
 
 
@@ -506,7 +604,7 @@ def bank_latest_year_averages(spark: SparkSession, root: str) -> DataFrame:
 
 def impact_averages(spark: SparkSession, root: str, date_quarter: str = "2024Q3", comparison: str = "QoQ", bank_type: str = "All") -> DataFrame:
     """Mean revenue, cost and non-recurring impacts over one sliced period."""
-    rows = reports.filter_equals(_bank_q(spark, root), date_quarter=date_quarter, comparison=comparison, bank_type=bank_type)
+    rows = reports.filter_equals(_bank_rows(spark, root), date_quarter=date_quarter, comparison=comparison, bank_type=bank_type)
     return reports.mean_row(rows, ["top_line_impact", "cost_impact", "non_recurring_impact"])
 
 
@@ -517,7 +615,7 @@ TYPE_SUMMARY_SCORES = [
 
 def bank_type_summary(spark: SparkSession, root: str, comparison: str = "T12M") -> DataFrame:
     """Rounded mean scores per bank type at the latest scored quarter."""
-    rows = _latest_bank_quarter(_bank_q(spark, root), comparison, "top_line_score")
+    rows = _latest_bank_quarter(_bank_rows(spark, root), comparison, "top_line_score")
     agg = rows.groupBy("bank_type").agg(F.count(F.lit(1)).alias("banks"), *reports.rounded_means(TYPE_SUMMARY_SCORES))
     return agg.select("bank_type", "banks", *TYPE_SUMMARY_SCORES)
 
@@ -526,7 +624,7 @@ def score_histogram(spark: SparkSession, root: str, score: str = "top_line_score
     """Banks per score bin, with edges adapted to the score range, at the latest T12M quarter."""
     if score not in ("top_line_score", "cost_score"):
         raise ValueError("score must be 'top_line_score' or 'cost_score'")
-    rows = _latest_bank_quarter(_bank_q(spark, root), "T12M", "total_score")
+    rows = _latest_bank_quarter(_bank_rows(spark, root), "T12M", "total_score")
     return reports.score_histogram(rows, score)
 
 
@@ -537,7 +635,7 @@ def score_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 def top_bottom_performers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k highest and k lowest total scores at the latest T12M quarter."""
-    rows = _latest_bank_quarter(_bank_q(spark, root), "T12M", "total_score")
+    rows = _latest_bank_quarter(_bank_rows(spark, root), "T12M", "total_score")
     cols = ["ticker", "bank_type", "total_score", "top_line_score", "cost_score"]
     top = top_k(rows, [F.col("total_score").desc(), F.col("ticker").asc()], k).select(F.lit("top").alias("side"), "rank", *cols)
     bottom = top_k(rows, [F.col("total_score").asc(), F.col("ticker").asc()], k).select(F.lit("bottom").alias("side"), "rank", *cols)
@@ -559,7 +657,7 @@ BANK_IMPACT_TABLE_COLUMNS = [
 
 def bank_impact_table(spark: SparkSession, root: str, date_quarter: str = "2024Q3", comparison: str = "QoQ", bank_type: str = "All") -> DataFrame:
     """Growth and impacts per bank for one period, by absolute revenue impact."""
-    rows = reports.filter_equals(_bank_q(spark, root), date_quarter=date_quarter, comparison=comparison, bank_type=bank_type)
+    rows = reports.filter_equals(_bank_rows(spark, root), date_quarter=date_quarter, comparison=comparison, bank_type=bank_type)
     size = F.abs(F.col("top_line_impact"))
     ranked = rank_within(rows, [], [size.desc_nulls_last(), F.col("ticker").asc()], numeric_bucket(size, descending=True), method="row_number")
     return ranked.select(*BANK_IMPACT_TABLE_COLUMNS)
@@ -585,7 +683,7 @@ BANK_SCORE_TABLE_COLUMNS = [
 
 def bank_score_table(spark: SparkSession, root: str, date_quarter: str = "2024Q3", comparison: str = "QoQ", bank_type: str = "All") -> DataFrame:
     """All bank scores, flags and profit change in billions for one period, by total score."""
-    rows = reports.filter_equals(_bank_q(spark, root), date_quarter=date_quarter, comparison=comparison, bank_type=bank_type)
+    rows = reports.filter_equals(_bank_rows(spark, root), date_quarter=date_quarter, comparison=comparison, bank_type=bank_type)
     total = F.col("total_score")
     ranked = rank_within(rows, [], [total.desc_nulls_last(), F.col("ticker").asc()], numeric_bucket(total, descending=True), method="row_number")
     return ranked.withColumn("pbt_change_bn", F.col("pbt_change") / F.lit(bridges.BILLION)).select(*BANK_SCORE_TABLE_COLUMNS)
@@ -593,7 +691,7 @@ def bank_score_table(spark: SparkSession, root: str, date_quarter: str = "2024Q3
 
 def score_preview(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The first k T12M-scored bank rows by ticker and period, as the batch job prints them."""
-    rows = _bank_q(spark, root).where((F.col("comparison") == F.lit("T12M")) & F.col("top_line_score").isNotNull())
+    rows = _bank_rows(spark, root).where((F.col("comparison") == F.lit("T12M")) & F.col("top_line_score").isNotNull())
     ranked = top_k(rows, [F.col("ticker").asc(), F.col("year").asc(), F.col("quarter").asc()], k)
     return ranked.select(
         "rank", "ticker", "date_quarter", "top_line_score", "nii_score", "fee_score", "cost_score", "opex_score", "provision_score"
@@ -601,7 +699,7 @@ def score_preview(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def _last_n(spark: SparkSession, root: str, n: int, comparison: str, tickers=None) -> DataFrame:
-    rows = _bank_q(spark, root).where((F.col("comparison") == F.lit(comparison)) & F.col("top_line_score").isNotNull())
+    rows = _bank_rows(spark, root).where((F.col("comparison") == F.lit(comparison)) & F.col("top_line_score").isNotNull())
     rows = reports.filter_equals(rows, ticker=tickers)
     return last_n_per_key(rows, ["ticker"], [F.col("year").desc(), F.col("quarter").desc()], n)
 
@@ -625,16 +723,17 @@ def bank_trend(spark: SparkSession, root: str, tickers=("Sector",), comparison:
 
 def search_ticker(spark: SparkSession, root: str, text: str = "A") -> DataFrame:
     """Bank tickers matching the upper-cased text as an unanchored regular expression."""
-    panel = validate_bank_quarterly(_tables(spark, root).bank_quarterly)
+    panel = workload(spark, root).bank_quarterly_panel
     return panel.select("ticker").distinct().where(F.col("ticker").rlike(text.upper()))
 
 
 def latest_period(spark: SparkSession, root: str) -> DataFrame:
     """Latest period of each scored data set."""
     t = _tables(spark, root)
-    corp_rows = corp.corporate_scored(t).where(F.col("total_score").isNotNull())
-    bank_rows = bank_plan.bank_quarterly_scored(t).where(F.col("top_line_score").isNotNull())
-    yearly = bank_plan.bank_yearly_scored(t)
+    w = workload(spark, root)
+    corp_rows = w.corporate_table.where(F.col("total_score").isNotNull())
+    bank_rows = w.bank_quarterly_table.where(F.col("top_line_score").isNotNull())
+    yearly = w.bank_yearly_table
 
     def latest_quarter(df: DataFrame, name: str) -> DataFrame:
         return df.agg(F.max(F.struct("year", "quarter")).alias("p")).select(
@@ -650,21 +749,21 @@ def latest_period(spark: SparkSession, root: str) -> DataFrame:
 def small_change_share(spark: SparkSession, root: str) -> DataFrame:
     """Per quarter and comparison, rows that hit the small-change floor or the bank cap."""
     keys = ["comparison", "year", "quarter"]
-    corporate = reports.small_change_counts(_scored(spark, root), "corporate", keys, has_cap=False)
-    banks = reports.small_change_counts(_bank_q(spark, root), "bank", keys, has_cap=True)
+    corporate = reports.small_change_counts(_corp_rows(spark, root), "corporate", keys, has_cap=False)
+    banks = reports.small_change_counts(_bank_rows(spark, root), "bank", keys, has_cap=True)
     return corporate.unionByName(banks)
 
 
 def attribution_identity_checks(spark: SparkSession, root: str) -> DataFrame:
     """Rows breaking the documented identities, per model and comparison."""
-    t = _tables(spark, root)
+    w = workload(spark, root)
     corporate = reports.identity_checks(
-        corp.corporate_scored(t), "corporate",
+        w.corporate_table, "corporate",
         [(["revenue_growth_score", "margin_expansion_score"], "gross_margin_score")], has_cap=False,
     )
     bank_checks = [(["nii_score", "fee_score"], "top_line_score"), (["opex_score", "provision_score"], "cost_score")]
-    quarterly = reports.identity_checks(bank_plan.bank_quarterly_scored(t), "bank", bank_checks, has_cap=True)
-    yearly = reports.identity_checks(bank_plan.bank_yearly_scored(t), "bank", bank_checks, has_cap=True)
+    quarterly = reports.identity_checks(w.bank_quarterly_table, "bank", bank_checks, has_cap=True)
+    yearly = reports.identity_checks(w.bank_yearly_table, "bank", bank_checks, has_cap=True)
     return corporate.unionByName(quarterly).unionByName(yearly)
 
 

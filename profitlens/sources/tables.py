@@ -9,8 +9,6 @@ operators that validate each feed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,21 +74,55 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return typed(spark.read.parquet(table_path(root, name)), TABLE_COLUMNS[name])
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The five inputs of the workload, read lazily from one folder."""
+    """The five inputs of the workload, each read on first use from one folder.
+
+    Reading a Parquet table touches its footer on the driver, so tables a
+    query does not use are never opened. Frames passed to the constructor
+    (or to :meth:`replace`) take the place of the files.
+    """
 
-    ledger_postings: DataFrame
-    sector_map: DataFrame
-    line_codes: DataFrame
-    bank_quarterly: DataFrame
-    bank_yearly: DataFrame
+    def __init__(self, spark: SparkSession | None = None, root: str | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(TABLE_COLUMNS)
+        if unknown:
+            raise TypeError(f"unknown tables {sorted(unknown)}")
+        self._spark = spark
+        self._root = root
+        self._frames: dict[str, DataFrame] = dict(frames)
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Tables":
-        return cls(**{name: read_table(spark, root, name) for name in TABLE_COLUMNS})
+        return cls(spark, root)
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            if self._spark is None or self._root is None:
+                raise ValueError(f"table {name} was not given and there is no folder to read it from")
+            self._frames[name] = read_table(self._spark, self._root, name)
+        return self._frames[name]
 
     def replace(self, **frames: DataFrame) -> "Tables":
-        fields = {name: getattr(self, name) for name in TABLE_COLUMNS}
-        fields.update(frames)
-        return Tables(**fields)
+        """A copy where the given frames replace tables (the others are still read lazily)."""
+        merged = {k: v for k, v in self._frames.items() if k not in frames}
+        merged.update(frames)
+        return Tables(self._spark, self._root, **merged)
+
+    @property
+    def ledger_postings(self) -> DataFrame:
+        return self._get("ledger_postings")
+
+    @property
+    def sector_map(self) -> DataFrame:
+        return self._get("sector_map")
+
+    @property
+    def line_codes(self) -> DataFrame:
+        return self._get("line_codes")
+
+    @property
+    def bank_quarterly(self) -> DataFrame:
+        return self._get("bank_quarterly")
+
+    @property
+    def bank_yearly(self) -> DataFrame:
+        return self._get("bank_yearly")
