@@ -2,6 +2,10 @@
 
 from profitlens.functions.numeric import (
     clip,
+    div_round_half_even,
+    mean_of_tenths,
+    share_r1,
+    tenths,
     nan_to_null,
     pct_of,
     round1,
@@ -20,6 +24,10 @@ from profitlens.functions.periods import (
 
 __all__ = [
     "clip",
+    "div_round_half_even",
+    "mean_of_tenths",
+    "share_r1",
+    "tenths",
     "nan_to_null",
     "pct_of",
     "round1",

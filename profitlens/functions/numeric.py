@@ -60,3 +60,35 @@ def sum_all(cols: list[Column]) -> Column:
 def sum_nulls_as_zero(cols: list[Column]) -> Column:
     """Left-to-right sum treating NULL operands as zero."""
     return sum_all([F.coalesce(c, F.lit(0.0)) for c in cols])
+
+
+def div_round_half_even(num: Column, den: Column) -> Column:
+    """``num / den`` rounded half to even, exactly, for integer ``num`` and positive integer ``den``."""
+    rem = F.pmod(num, den)
+    quotient = ((num - rem) / den).cast("bigint")
+    twice = rem * F.lit(2)
+    up = F.when(twice > den, F.lit(1)).when((twice == den) & (F.pmod(quotient, F.lit(2)) == 1), F.lit(1)).otherwise(F.lit(0))
+    return quotient + up
+
+
+def tenths(c: Column | str) -> Column:
+    """A value already rounded to one decimal, as an exact whole number of tenths."""
+    return F.rint(col_(c) * F.lit(10.0)).cast("bigint")
+
+
+def mean_of_tenths(c: Column | str) -> Column:
+    """Aggregate: exact mean of one-decimal values, rounded half-even to one decimal.
+
+    Summing doubles gives a result that depends on the order partial sums are
+    merged, and a mean of one-decimal values often sits exactly on a rounding
+    tie (for example -16.25). Summing whole tenths as integers is exact and
+    order-free; the final division rounds half-even in integer arithmetic.
+    NULL values are skipped; no values give NULL.
+    """
+    n = F.count(col_(c))
+    return F.when(n > 0, div_round_half_even(F.sum(tenths(c)), n).cast("double") / F.lit(10.0))
+
+
+def share_r1(part: Column, whole: Column) -> Column:
+    """``part / whole * 100`` rounded half-even to one decimal, exactly (integers in, NULL for zero)."""
+    return F.when(whole > 0, div_round_half_even(part * F.lit(1000), whole).cast("double") / F.lit(10.0))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from profitlens.functions import round1, safe_div
+from profitlens.functions import mean_of_tenths, round1, safe_div, share_r1
 
 # Main corporate components and their driver labels, in tie-break order.
 CORPORATE_DRIVERS = (
@@ -28,9 +28,18 @@ BANK_SUMMARY_SCORES = (
 )
 
 
+def is_one_decimal(column: str) -> bool:
+    """Scores and impacts are published rounded to one decimal."""
+    return column.endswith("_score") or column.endswith("_impact")
+
+
 def rounded_means(columns) -> list[Column]:
-    """Means skipping NULLs, rounded half-even to one decimal (NULL over no values)."""
-    return [round1(F.avg(c)).alias(c) for c in columns]
+    """Means skipping NULLs, rounded half-even to one decimal (NULL over no values).
+
+    Columns already on the one-decimal grid (scores, impacts) are averaged
+    exactly (see :func:`mean_of_tenths`); others are averaged as doubles.
+    """
+    return [(mean_of_tenths(c) if is_one_decimal(c) else round1(F.avg(c))).alias(c) for c in columns]
 
 
 def at_latest(df: DataFrame, order: list[str]) -> DataFrame:
@@ -138,8 +147,8 @@ def primary_driver_mix(drivers: DataFrame) -> DataFrame:
     """Count of growing companies per driver and its rounded share."""
     counted = drivers.groupBy("driver").agg(F.count(F.lit(1)).alias("companies"))
     # At most four driver rows: the window without partitions is bounded.
-    with_share = share_of_total(counted, "companies", [])
-    return with_share.withColumn("share", round1("share"))
+    total = F.sum("companies").over(Window.partitionBy())
+    return counted.withColumn("share", share_r1(F.col("companies"), total))
 
 
 def driver_persistence(drivers: DataFrame) -> DataFrame:

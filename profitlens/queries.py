@@ -40,6 +40,8 @@ from profitlens.plans import corporate as corp
 from profitlens.session import output_path
 from profitlens.sources.sinks import write_single_csv
 from profitlens.sources.tables import Tables
+from profitlens.streaming.ledger_upsert import run_ledger_upsert
+from profitlens.streaming.rescore import run_incremental_rescore
 
 CORPORATE_KEY = ["ticker", "year", "quarter"]
 CORPORATE_ROW_KEY = ["ticker", "year", "quarter", "comparison"]
@@ -801,3 +803,69 @@ def print_bank_batch_report(spark: SparkSession, root: str) -> None:
     """Print the batch report (a dozen lines; bounded, so it is collected)."""
     for row in bank_batch_report(spark, root).orderBy("line_no").collect():
         print(row["line"])
+
+
+# ---------------------------------------------------------------------------
+# Streaming
+
+
+def ledger_stream_upsert(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the postings into a current-ledger table by upsert and return the final table."""
+    base = output_path(spark, "streams", f"ledger-{uuid.uuid4().hex}")
+    return run_ledger_upsert(
+        spark, root, f"{base}/current_ledger", f"{base}/checkpoint", f"{base}/quarantine",
+        _tables(spark, root).line_codes, file_glob="ledger_postings.parquet", max_files_per_trigger=max_files_per_trigger,
+    )
+
+
+def corporate_incremental_rescore(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the postings, rescoring only touched companies; return the maintained scored rows."""
+    base = output_path(spark, "streams", f"rescore-{uuid.uuid4().hex}")
+    scored = run_incremental_rescore(
+        spark, root, _tables(spark, root), f"{base}/store", f"{base}/checkpoint",
+        file_glob="ledger_postings.parquet", max_files_per_trigger=max_files_per_trigger,
+    )
+    return scored.select(*CORPORATE_ROW_KEY, "total_score")
+
+
+# ---------------------------------------------------------------------------
+# All screens at once
+
+
+def screen_tables(
+    spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All"
+) -> dict[str, DataFrame]:
+    """Every screen's table for one chosen period, sector and comparison.
+
+    All of them read the stored scored tables, so each is a pruned scan of one
+    period's partition plus a small aggregate; the scoring itself is shared.
+    """
+    date_quarter = f"{year}Q{quarter}"
+    return {
+        "attribution_overview": attribution_overview(spark, root, year, quarter, comparison, sector),
+        "growth_breadth": growth_breadth(spark, root, year, quarter, comparison),
+        "primary_driver_mix": primary_driver_mix(spark, root, year, quarter, comparison),
+        "growth_histogram": growth_histogram(spark, root, year, quarter, comparison, sector),
+        "company_snapshot": company_snapshot(spark, root, year, quarter, comparison),
+        "peer_comparison": peer_comparison(spark, root, None, year, quarter, comparison),
+        "sector_summary": sector_summary(spark, root, year, quarter),
+        "bank_impact_table": bank_impact_table(spark, root, date_quarter, comparison),
+        "bank_score_table": bank_score_table(spark, root, date_quarter, comparison),
+        "impact_averages": impact_averages(spark, root, date_quarter, comparison),
+        "bank_type_summary": bank_type_summary(spark, root),
+        "top_bottom_performers": top_bottom_performers(spark, root),
+    }
+
+
+def screen_refresh_bundle(
+    spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All"
+) -> DataFrame:
+    """All screen tables for a new selection as one long frame: ``screen``, ``row_no``, ``row`` (JSON)."""
+    frames = []
+    for name, df in screen_tables(spark, root, year, quarter, comparison, sector).items():
+        row_no = F.col("rank").cast("int") if "rank" in df.columns else F.lit(None).cast("int")
+        frames.append(df.select(F.lit(name).alias("screen"), row_no.alias("row_no"), F.to_json(F.struct(*df.columns)).alias("row")))
+    bundle = frames[0]
+    for f in frames[1:]:
+        bundle = bundle.unionByName(f)
+    return bundle

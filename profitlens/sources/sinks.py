@@ -40,7 +40,7 @@ def read_table_back(spark: SparkSession, path: str, columns: dict[str, str]) ->
     return typed(spark.read.schema(ddl).parquet(path), columns)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -57,7 +57,7 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str, order_by: list[
     spark = df.sparkSession
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     df.orderBy(*order_by).coalesce(1).write.mode("overwrite").option("header", True).csv(staging)
-    fs, staging_path = _hadoop_fs(spark, staging)
+    fs, staging_path = hadoop_fs(spark, staging)
     jvm = spark.sparkContext._jvm
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
