@@ -300,7 +300,7 @@ def score_histogram(rows: DataFrame, score: str, fixed_edges=SCORE_HISTOGRAM_EDG
     ).select(
         (F.col("pos") + 1).cast("int").alias("bin"),
         "lower",
-        F.coalesce(F.element_at("edges", F.col("pos") + 2), F.col("lower")).alias("upper"),
+        F.coalesce(F.try_element_at("edges", F.col("pos") + 2), F.col("lower")).alias("upper"),
     )
     # Equi-join on a constant key against the one-row edges frame (a broadcast of one row).
     one = F.lit(1).alias("_one")

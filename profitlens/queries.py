@@ -390,8 +390,15 @@ def restatement_effect(spark: SparkSession, root: str) -> DataFrame:
 # Corporate screens
 
 
+def _in_quarter(rows: DataFrame, year, quarter) -> DataFrame:
+    """Filter the stored table to one quarter; the ``period`` predicate prunes partition folders."""
+    if year is not None and quarter is not None:
+        rows = rows.where(F.col("period") == F.lit(f"{year}Q{quarter}"))
+    return reports.filter_equals(rows, year=year, quarter=quarter)
+
+
 def _overview_rows(scored: DataFrame, year, quarter, comparison, sector) -> DataFrame:
-    rows = reports.filter_equals(scored, year=year, quarter=quarter, comparison=comparison, sector=sector)
+    rows = reports.filter_equals(_in_quarter(scored, year, quarter), comparison=comparison, sector=sector)
     return rows.where(
         F.col("pbt_growth_pct").isNotNull()
         & F.col("gross_margin_impact").isNotNull()
@@ -448,7 +455,7 @@ SECTOR_SUMMARY_COLUMNS = [
 
 def sector_summary(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3) -> DataFrame:
     """Per sector: mean YoY attribution, growth and margins for one quarter."""
-    rows = reports.filter_equals(_corp_rows(spark, root), comparison="YoY", year=year, quarter=quarter)
+    rows = reports.filter_equals(_in_quarter(_corp_rows(spark, root), year, quarter), comparison="YoY")
     return reports.sector_summary(rows, SECTOR_SUMMARY_COLUMNS).select("sector", *SECTOR_SUMMARY_COLUMNS, "company_count")
 
 
@@ -491,7 +498,7 @@ def growth_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def company_snapshot(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ") -> DataFrame:
     """Sector, profit growth and gross margin of every company in one quarter."""
-    rows = reports.filter_equals(_corp_rows(spark, root), year=year, quarter=quarter, comparison=comparison)
+    rows = reports.filter_equals(_in_quarter(_corp_rows(spark, root), year, quarter), comparison=comparison)
     return rows.select("ticker", "sector", "pbt_growth_pct", "gross_margin_pct")
 
 
@@ -503,13 +510,13 @@ def metric_trend(spark: SparkSession, root: str, comparison: str = "QoQ", ticker
 
 def peer_comparison(spark: SparkSession, root: str, tickers=None, year: int = 2024, quarter: int = 3, comparison: str = "QoQ") -> DataFrame:
     """Chosen companies side by side in one quarter: growth and four main impacts."""
-    rows = reports.filter_equals(_corp_rows(spark, root), ticker=tickers, year=year, quarter=quarter, comparison=comparison)
+    rows = reports.filter_equals(_in_quarter(_corp_rows(spark, root), year, quarter), ticker=tickers, comparison=comparison)
     return rows.select("ticker", "pbt_growth_pct", *MAIN_IMPACTS)
 
 
 def slice_panel(spark: SparkSession, root: str, year=None, quarter=None, sector: str = "All", tickers=()) -> DataFrame:
     """Scored rows filtered by period, sector and ticker list ("All"/empty means no filter)."""
-    rows = reports.filter_equals(_corp_rows(spark, root), year=year, quarter=quarter, sector=sector, ticker=list(tickers))
+    rows = reports.filter_equals(_in_quarter(_corp_rows(spark, root), year, quarter), sector=sector, ticker=list(tickers))
     return rows.select(*CORPORATE_ROW_KEY, "total_score")
 
 
