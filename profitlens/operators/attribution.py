@@ -107,8 +107,13 @@ def score(df: DataFrame, model: AttributionModel) -> DataFrame:
         any_exceeded = exceeded[0]
         for e in exceeded[1:]:
             any_exceeded = any_exceeded | e
+        over = F.array(*[F.when(F.abs(current[n]) > F.lit(model.cap), F.lit(n)) for n in names])
         df = df.withColumns(
-            {"capped": F.coalesce(any_exceeded, F.lit(False)), **{f"_s_{n}": clip(current[n], model.cap) for n in names}}
+            {
+                "capped": F.coalesce(any_exceeded, F.lit(False)),
+                "capped_scores": F.filter(over, lambda name: name.isNotNull()),
+                **{f"_s_{n}": clip(current[n], model.cap) for n in names},
+            }
         )
 
     total = sum_all([F.col(f"_s_{n}") for n in model.main])

@@ -32,7 +32,7 @@ BANK_IMPACT_COLUMNS = [
 BANK_QUARTERLY_TABLE_COLUMNS = {
     "ticker": "string", "date_quarter": "string", "comparison": "string", "bank_type": "string",
     "year": "int", "quarter": "int",
-    "pbt_change": "double", "small_change": "boolean", "capped": "boolean",
+    "pbt_change": "double", "small_change": "boolean", "capped": "boolean", "capped_scores": "array<string>",
     **{c: "double" for c in BANK_SCORE_COLUMNS},
     "loan_growth_pct": "double", "nim_change_bps": "double", "pbt_growth_pct": "double",
     **{c: "double" for c in BANK_IMPACT_COLUMNS},

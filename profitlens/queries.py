@@ -15,10 +15,10 @@ import uuid
 import weakref
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from profitlens.functions import round1
+from profitlens.functions import round1, share_r1
 from profitlens.operators import bridges, reports
 from profitlens.operators.baselines import QUARTERLY_COMPARISONS
 from profitlens.operators.ledger import (
@@ -447,6 +447,37 @@ def driver_persistence(spark: SparkSession, root: str, comparison: str = "QoQ")
     return reports.driver_persistence(reports.primary_driver(rows)).select("ticker", "driver", "quarters", "share")
 
 
+def sector_driver_mix(spark: SparkSession, root: str, comparison: str = "QoQ") -> DataFrame:
+    """Per sector and quarter: growing companies by main driver, and each driver's share of them.
+
+    The time-series counterpart of ``primary_driver_mix``: shows whether a
+    sector grows on margins, overhead, interest or one-off items, quarter by
+    quarter. Groups are (sector, quarter, driver) counts, so a large sector
+    costs one partial row per task.
+    """
+    rows = reports.filter_equals(_corp_rows(spark, root), comparison=comparison).where(F.col("sector").isNotNull())
+    drivers = reports.primary_driver(rows)
+    counted = drivers.groupBy("sector", "year", "quarter", "driver").agg(F.count(F.lit(1)).alias("companies"))
+    # At most four driver rows per (sector, quarter).
+    total = F.sum("companies").over(Window.partitionBy("sector", "year", "quarter"))
+    return counted.withColumn("share", share_r1(F.col("companies"), total)).select(
+        "sector", "year", "quarter", "driver", "companies", "share"
+    )
+
+
+def bank_cap_report(spark: SparkSession, root: str, comparison: str = "T12M") -> DataFrame:
+    """Capped bank quarters: which scores exceeded +/-500 and whether the total still reaches +/-100.
+
+    Audits how often the cap breaks the +/-100 convention of the scores.
+    """
+    rows = reports.filter_equals(_bank_rows(spark, root), comparison=comparison).where(F.col("capped"))
+    total_ok = F.abs(F.abs(F.col("total_score")) - F.lit(100.0)) <= F.lit(0.1)
+    return rows.select(
+        "ticker", "date_quarter", "comparison", "bank_type", "small_change", "capped_scores", "total_score",
+        F.coalesce(total_ok, F.lit(False)).alias("total_is_100"),
+    )
+
+
 SECTOR_SUMMARY_COLUMNS = [
     "gross_margin_score", "sga_score", "interest_score", "non_recurring_score", "total_score",
     "npatmi_growth_pct", "pbt_growth_pct", "gross_margin_pct", "operating_cost_ratio",

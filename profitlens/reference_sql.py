@@ -573,6 +573,7 @@ def bank_scoring_ctes(yearly: bool) -> str:
     names = list(raw) + ["loan", "nim"]
     s_cols = ", ".join(f"{raw[n]} / denominator * 100e0 AS s_{n}" for n in raw)
     capped = " OR ".join(f"abs(s_{n}) > 500" for n in names)
+    over = "list_filter([" + ", ".join(f"CASE WHEN abs(s_{n}) > 500 THEN '{n}' END" for n in names) + "], lambda x: x IS NOT NULL)"
     clip_cols = ", ".join(f"CASE WHEN s_{n} IS NULL THEN NULL ELSE least(greatest(s_{n}, -500e0), 500e0) END AS c_{n}" for n in names)
     raw_cols = ", ".join(f"c_{n} * factor AS raw_{n}" for n in names)
     score_cols = ", ".join(f"{r1('raw_' + n)} AS {n}_score" for n in names)
@@ -594,7 +595,7 @@ bank0 AS (
 bank1 AS (SELECT *, {s_cols} FROM bank0),
 bank2 AS (SELECT *, loan_growth_pct / 2e0 AS s_loan FROM bank1),
 bank3 AS (SELECT *, s_nii - s_loan AS s_nim FROM bank2),
-bank4 AS (SELECT *, coalesce({capped}, false) AS capped, {clip_cols} FROM bank3),
+bank4 AS (SELECT *, coalesce({capped}, false) AS capped, {over} AS capped_scores, {clip_cols} FROM bank3),
 bank5 AS (SELECT *, c_top_line + c_cost + c_non_recurring AS total0 FROM bank4),
 bank6 AS (
     SELECT *, CASE WHEN small_change AND total0 IS NOT NULL
@@ -841,6 +842,16 @@ ATTRIBUTION_IDENTITY_CHECKS_SQL = "\nUNION ALL\n".join(
 )
 
 
+SECTOR_DRIVER_MIX_SQL = f"""
+WITH d AS (SELECT *, {DRIVER_CASE} AS driver FROM {JOB} j WHERE comparison = 'QoQ' AND pbt_growth_pct > 0 AND sector IS NOT NULL),
+c AS (SELECT sector, year, quarter, driver, count(*) AS companies FROM d WHERE driver IS NOT NULL GROUP BY ALL)
+SELECT *, {half_even_div('companies * 1000', 'sum(companies) OVER (PARTITION BY sector, year, quarter)')} / 10e0 AS share FROM c"""
+
+BANK_CAP_REPORT_SQL = f"""
+SELECT ticker, date_quarter, comparison, bank_type, small_change, capped_scores, total_score,
+    coalesce(abs(abs(total_score) - 100) <= 0.1, false) AS total_is_100
+FROM {BANK_QUARTERLY_ALL} b WHERE comparison = 'T12M' AND capped"""
+
 # Query name -> reference SQL (queries whose result the SQL states exactly).
 REFERENCE_SQL = {
     "current_ledger": CURRENT_LEDGER_SQL,
@@ -910,4 +921,6 @@ REFERENCE_SQL = {
     "latest_period": LATEST_PERIOD_SQL,
     "small_change_share": SMALL_CHANGE_SHARE_SQL,
     "attribution_identity_checks": ATTRIBUTION_IDENTITY_CHECKS_SQL,
+    "sector_driver_mix": SECTOR_DRIVER_MIX_SQL,
+    "bank_cap_report": BANK_CAP_REPORT_SQL,
 }
