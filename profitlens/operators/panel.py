@@ -133,10 +133,12 @@ def bank_components(df: DataFrame) -> DataFrame:
 def _one_row_per_key(df: DataFrame, key: list[str], what: str) -> DataFrame:
     """Drop exact copies, then fail the query if two different rows share ``key``.
 
-    Everything is partitioned by ticker once; de-duplication and the per-key
-    count reuse that partitioning, and so do the scoring windows after it.
+    Copies are dropped first, with partial aggregation before the shuffle, so
+    re-deliveries never pile up on one task. What remains (at most one row per
+    bank and period unless the feed conflicts) is partitioned by ticker once;
+    the per-key count and the scoring windows after it reuse that partitioning.
     """
-    distinct = df.repartition("ticker").dropDuplicates()
+    distinct = df.dropDuplicates().repartition("ticker")
     per_key = Window.partitionBy(*key)
     counted = distinct.withColumn("_rows_for_key", F.count(F.lit(1)).over(per_key))
     conflict = F.raise_error(

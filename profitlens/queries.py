@@ -34,7 +34,7 @@ from profitlens.operators.ledger import (
 )
 from profitlens.operators.panel import bank_quarterly_panel as validate_bank_quarterly
 from profitlens.operators.panel import bank_yearly_panel as validate_bank_yearly
-from profitlens.operators.rankings import last_n_per_key, numeric_bucket, rank_within, string_bucket, top_k
+from profitlens.operators.rankings import last_n_per_key, rank_within, top_k
 from profitlens.plans import bank as bank_plan
 from profitlens.plans import corporate as corp
 from profitlens.session import output_path
@@ -271,7 +271,7 @@ def dimension_values(spark: SparkSession, root: str) -> DataFrame:
     )
     # Tickers grow with the data: ranked in bounded slices.
     tickers = panel.select(F.col("ticker").alias("value")).distinct()
-    tickers = rank_within(tickers, [], [F.col("value").asc()], string_bucket(F.col("value")), method="row_number")
+    tickers = rank_within(tickers, [], "value", descending=False, numeric=False)
     tickers = tickers.select(F.lit("ticker").alias("dimension"), "value", "rank")
     types = workload(spark, root).bank_quarterly_panel.select(F.col("bank_type").alias("value")).distinct()
     types = types.select(
@@ -411,8 +411,7 @@ def attribution_overview(
 ) -> DataFrame:
     """One quarter's attribution for all companies, ranked by profit growth."""
     rows = _overview_rows(_corp_rows(spark, root), year, quarter, comparison, sector)
-    growth = F.col("pbt_growth_pct")
-    ranked = rank_within(rows, [], [growth.desc(), F.col("ticker").asc()], numeric_bucket(growth, descending=True), method="row_number")
+    ranked = rank_within(rows, [], "pbt_growth_pct", descending=True, tiebreak="ticker")
     return ranked.select(
         "ticker", "sector", "rank", "pbt_growth_pct", "npatmi_growth_pct", *MAIN_IMPACTS,
         "revenue_growth_impact", "margin_expansion_impact", "total_impact",
@@ -515,9 +514,8 @@ def sector_period_trend(spark: SparkSession, root: str) -> DataFrame:
 def sector_growth_rank(spark: SparkSession, root: str) -> DataFrame:
     """Rank of each company's growth within its sector, quarter and comparison."""
     rows = _corp_rows(spark, root).where(F.col("sector").isNotNull() & F.col("pbt_growth_pct").isNotNull())
-    growth = F.col("pbt_growth_pct")
     groups = ["sector", "year", "quarter", "comparison"]
-    ranked = rank_within(rows, groups, [growth.desc()], numeric_bucket(growth, descending=True), peers="peers")
+    ranked = rank_within(rows, groups, "pbt_growth_pct", descending=True, peers="peers")
     pct = F.when(F.col("peers") == 1, F.lit(0.0)).otherwise((F.col("rank") - 1) / (F.col("peers") - 1))
     return ranked.select(*CORPORATE_ROW_KEY, "sector", "rank", "peers", pct.alias("pct_rank"))
 
@@ -698,8 +696,8 @@ BANK_IMPACT_TABLE_COLUMNS = [
 def bank_impact_table(spark: SparkSession, root: str, date_quarter: str = "2024Q3", comparison: str = "QoQ", bank_type: str = "All") -> DataFrame:
     """Growth and impacts per bank for one period, by absolute revenue impact."""
     rows = reports.filter_equals(_bank_rows(spark, root), date_quarter=date_quarter, comparison=comparison, bank_type=bank_type)
-    size = F.abs(F.col("top_line_impact"))
-    ranked = rank_within(rows, [], [size.desc_nulls_last(), F.col("ticker").asc()], numeric_bucket(size, descending=True), method="row_number")
+    sized = rows.withColumn("_size", F.abs(F.col("top_line_impact")))
+    ranked = rank_within(sized, [], "_size", descending=True, nulls_last=True, tiebreak="ticker")
     return ranked.select(*BANK_IMPACT_TABLE_COLUMNS)
 
 
@@ -724,8 +722,7 @@ BANK_SCORE_TABLE_COLUMNS = [
 def bank_score_table(spark: SparkSession, root: str, date_quarter: str = "2024Q3", comparison: str = "QoQ", bank_type: str = "All") -> DataFrame:
     """All bank scores, flags and profit change in billions for one period, by total score."""
     rows = reports.filter_equals(_bank_rows(spark, root), date_quarter=date_quarter, comparison=comparison, bank_type=bank_type)
-    total = F.col("total_score")
-    ranked = rank_within(rows, [], [total.desc_nulls_last(), F.col("ticker").asc()], numeric_bucket(total, descending=True), method="row_number")
+    ranked = rank_within(rows, [], "total_score", descending=True, nulls_last=True, tiebreak="ticker")
     return ranked.withColumn("pbt_change_bn", F.col("pbt_change") / F.lit(bridges.BILLION)).select(*BANK_SCORE_TABLE_COLUMNS)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from profitlens.functions import div_round_half_even, mean_of_tenths, round1
-from profitlens.operators.rankings import last_n_per_key, numeric_bucket, rank_within, string_bucket, top_k
+from profitlens.operators.rankings import last_n_per_key, rank_within, top_k
 from profitlens.operators.reports import primary_driver, score_correlations, score_histogram
 
 
@@ -23,23 +23,41 @@ def generated_rows(n: int = 400, seed: int = 11):
     return rows
 
 
-@pytest.mark.parametrize("method", ["rank", "row_number"])
-def test_rank_within_equals_a_plain_window(spark, method):
-    df = spark.createDataFrame(generated_rows(), "ticker string, grp string, v double")
-    order = [F.col("v").desc_nulls_last(), F.col("ticker").asc()] if method == "row_number" else [F.col("v").desc_nulls_last()]
-    got = rank_within(df, ["grp"], order, numeric_bucket(F.col("v"), descending=True), method=method, peers="peers")
-    fn = F.rank() if method == "rank" else F.row_number()
+def generated_with_ties(n: int = 600, seed: int = 13):
+    rng = random.Random(seed)
+    rows = []
+    for i in range(n):
+        group = rng.choice(["a", "b", "b", "b", "c"])  # "b" is a hot group
+        roll = rng.random()
+        if roll < 0.3:
+            value = 100.0  # a large block of ties
+        elif roll < 0.35:
+            value = None
+        else:
+            value = round(rng.gauss(0, 50), rng.choice([0, 1, 6]))
+        rows.append((f"t{i:04d}", group, value))
+    return rows
+
+
+@pytest.mark.parametrize("tiebreak", [None, "ticker"])
+@pytest.mark.parametrize("descending", [True, False])
+def test_rank_within_equals_a_plain_window(spark, tiebreak, descending):
+    df = spark.createDataFrame(generated_with_ties(), "ticker string, grp string, v double")
+    got = rank_within(df, ["grp"], "v", descending=descending, nulls_last=True, tiebreak=tiebreak, peers="peers")
+    v = F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_last()
+    order = [v] if tiebreak is None else [v, F.col("ticker").asc()]
+    fn = F.rank() if tiebreak is None else F.row_number()
     want = df.withColumn("want", fn.over(Window.partitionBy("grp").orderBy(*order)))
     want = want.withColumn("want_peers", F.count(F.lit(1)).over(Window.partitionBy("grp")))
-    joined = got.join(want, ["ticker"]).where((F.col("rank") != F.col("want")) | (F.col("peers") != F.col("want_peers")))
-    assert joined.count() == 0
     assert got.count() == df.count()
+    joined = got.join(want.select("ticker", "want", "want_peers"), ["ticker"])
+    assert joined.where((F.col("rank") != F.col("want")) | (F.col("peers") != F.col("want_peers"))).count() == 0
 
 
 def test_rank_within_strings_without_groups(spark):
     names = [(f"{c}{i}",) for c in "ABCab" for i in range(30)] + [(" lead",), ("",)]
     df = spark.createDataFrame(names, "value string")
-    got = rank_within(df, [], [F.col("value").asc()], string_bucket(F.col("value")), method="row_number")
+    got = rank_within(df, [], "value", descending=False, numeric=False)
     ordered = [r["value"] for r in got.orderBy("rank").collect()]
     assert ordered == sorted(v for (v,) in names)
 

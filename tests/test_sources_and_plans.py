@@ -70,7 +70,8 @@ def test_scoring_plan_shape(spark, data_root):
     # Postings are resolved with one shuffle; resolved lines are shuffled once by ticker.
     assert plan.count("Exchange hashpartitioning") <= 3
     bank = physical_plan(bank_plan.bank_quarterly_table(bank_plan.bank_quarterly_scored(tables)))
-    assert bank.count("Exchange") == 1 and "PythonUDF" not in bank
+    # Copies are dropped (one shuffle), then everything runs on one shuffle by ticker.
+    assert bank.count("Exchange") == 2 and "PythonUDF" not in bank
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
