@@ -85,5 +85,5 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
 def test_screen_reads_one_period_partition(spark, data_root):
     df = queries.attribution_overview(spark, f"{data_root}/sf0.001", year=2024, quarter=3)
     plan = physical_plan(df)
-    assert "PartitionFilters: [isnotnull(period" in plan or "PartitionFilters" in plan
+    assert "= 2024Q3)]" in plan and "PartitionFilters: [isnotnull(period" in plan
     assert df.where(F.col("rank") == 1).count() <= 1
