@@ -255,36 +255,22 @@ def bank_yearly_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dimension_values(spark: SparkSession, root: str) -> DataFrame:
-    """Filter values for the screens: periods (newest first), sectors, tickers, bank types."""
-    t = _tables(spark, root)
-    panel = workload(spark, root).panel
-    # Periods and sectors are a few dozen values: a plain window is bounded.
+    """Filter values for the screens: periods (newest first), sectors, tickers, bank types (ascending)."""
+    w = workload(spark, root)
+    panel = w.panel
     periods = panel.select(F.col("period").alias("value"), "period_idx").distinct()
-    periods = periods.select(
-        F.lit("period").alias("dimension"), "value",
-        F.row_number().over(_global_window(F.col("period_idx").desc())).cast("int").alias("rank"),
-    )
-    sectors = panel.where(F.col("sector").isNotNull()).select(F.col("sector").alias("value")).distinct()
-    sectors = sectors.select(
-        F.lit("sector").alias("dimension"), "value",
-        F.row_number().over(_global_window(F.col("value").asc())).cast("int").alias("rank"),
+    periods = rank_within(periods, [], "period_idx", descending=True).select(
+        F.lit("period").alias("dimension"), "value", "rank"
     )
-    # Tickers grow with the data: ranked in bounded slices.
-    tickers = panel.select(F.col("ticker").alias("value")).distinct()
-    tickers = rank_within(tickers, [], "value", descending=False, numeric=False)
-    tickers = tickers.select(F.lit("ticker").alias("dimension"), "value", "rank")
-    types = workload(spark, root).bank_quarterly_panel.select(F.col("bank_type").alias("value")).distinct()
-    types = types.select(
-        F.lit("bank_type").alias("dimension"), "value",
-        F.row_number().over(_global_window(F.col("value").asc())).cast("int").alias("rank"),
-    )
-    return periods.unionByName(sectors).unionByName(tickers).unionByName(types)
 
+    def ascending(values: DataFrame, dimension: str) -> DataFrame:
+        ranked = rank_within(values.distinct(), [], "value", descending=False, numeric=False)
+        return ranked.select(F.lit(dimension).alias("dimension"), "value", "rank")
 
-def _global_window(*order):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*order)
+    sectors = ascending(panel.where(F.col("sector").isNotNull()).select(F.col("sector").alias("value")), "sector")
+    tickers = ascending(panel.select(F.col("ticker").alias("value")), "ticker")
+    types = ascending(w.bank_quarterly_panel.select(F.col("bank_type").alias("value")), "bank_type")
+    return periods.unionByName(sectors).unionByName(tickers).unionByName(types)
 
 
 # ---------------------------------------------------------------------------
