@@ -11,7 +11,6 @@ from profitlens.functions.numeric import (
     round1,
     safe_div,
     sum_all,
-    sum_nulls_as_zero,
 )
 from profitlens.functions.periods import (
     is_quarter_label,
@@ -33,7 +32,6 @@ __all__ = [
     "round1",
     "safe_div",
     "sum_all",
-    "sum_nulls_as_zero",
     "is_quarter_label",
     "label_quarter",
     "label_year",

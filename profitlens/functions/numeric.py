@@ -57,11 +57,6 @@ def sum_all(cols: list[Column]) -> Column:
     return total
 
 
-def sum_nulls_as_zero(cols: list[Column]) -> Column:
-    """Left-to-right sum treating NULL operands as zero."""
-    return sum_all([F.coalesce(c, F.lit(0.0)) for c in cols])
-
-
 def div_round_half_even(num: Column, den: Column) -> Column:
     """``num / den`` rounded half to even, exactly, for integer ``num`` and positive integer ``den``."""
     rem = F.pmod(num, den)

@@ -140,10 +140,6 @@ def _bank_q(spark: SparkSession, root: str) -> DataFrame:
     return workload(spark, root).bank_quarterly
 
 
-def _bank_y(spark: SparkSession, root: str) -> DataFrame:
-    return workload(spark, root).bank_yearly
-
-
 def _corp_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the stored corporate scored table (what the screens read)."""
     return workload(spark, root).corporate_table
