@@ -139,6 +139,9 @@ def ledger_quality_report(postings: DataFrame, line_codes: DataFrame) -> DataFra
 
     Reason rows count distinct postings (share of all distinct postings); the
     ``redelivered`` row counts rows repeating an earlier row (share of all rows).
+    The postings are scanned once: one grouped aggregate gives, per outcome,
+    distinct postings and rows; a window over those few outcome rows adds the
+    totals, and the first outcome row also emits the ``redelivered`` row.
     """
     classified = quarantine_reason(postings, line_codes).select(
         F.coalesce("reason", F.lit("ok")).alias("reason"), "posting_id"
@@ -146,27 +149,28 @@ def ledger_quality_report(postings: DataFrame, line_codes: DataFrame) -> DataFra
     per_reason = classified.groupBy("reason").agg(
         F.count_distinct("posting_id").alias("postings"), F.count(F.lit(1)).alias("rows")
     )
-    # At most six outcome rows: a window without partitions is bounded here.
+    # At most six outcome rows: windows without partitions are bounded here.
     everything = Window.partitionBy()
     with_totals = per_reason.select(
         "reason",
         "postings",
         F.sum("postings").over(everything).alias("all_postings"),
         F.sum("rows").over(everything).alias("all_rows"),
+        F.row_number().over(everything.orderBy("reason")).alias("_first"),
     )
-    by_reason = with_totals.select(
-        "reason", "postings", (F.col("postings") / F.col("all_postings")).alias("share")
+    own = F.struct(
+        F.col("reason"),
+        F.col("postings").cast("bigint").alias("postings"),
+        (F.col("postings") / F.col("all_postings")).cast("double").alias("share"),
     )
-    totals = per_reason.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("all_rows"),
-        F.coalesce(F.sum("postings"), F.lit(0)).alias("all_postings"),
-    )
-    redelivered = totals.select(
+    repeats = F.col("all_rows") - F.col("all_postings")
+    redelivered = F.struct(
         F.lit("redelivered").alias("reason"),
-        (F.col("all_rows") - F.col("all_postings")).cast("bigint").alias("postings"),
-        F.try_divide(F.col("all_rows") - F.col("all_postings"), F.col("all_rows")).cast("double").alias("share"),
+        repeats.cast("bigint").alias("postings"),
+        F.try_divide(repeats, F.col("all_rows")).cast("double").alias("share"),
     )
-    return by_reason.unionByName(redelivered)
+    emitted = F.when(F.col("_first") == 1, F.array(own, redelivered)).otherwise(F.array(own))
+    return with_totals.select(F.inline(emitted))
 
 
 def interest_alias_conflicts(current: DataFrame) -> DataFrame:
