@@ -110,10 +110,11 @@ def revision_summary(postings: DataFrame) -> DataFrame:
 def quarantine_reason(postings: DataFrame, line_codes: DataFrame) -> DataFrame:
     """Add ``reason``: the first failed check, or NULL when the posting is usable.
 
-    ``line_codes`` is a fixed dictionary of a few dozen codes, so it is
-    broadcast; keycodes must match exactly (case and white space matter).
+    Keycodes must match exactly (case and white space matter). The code
+    dictionary is a few dozen rows, so the planner broadcasts it on its size
+    estimate; a larger dictionary would fall back to a shuffle join.
     """
-    known = F.broadcast(line_codes.select(F.col("keycode").alias("_known_code")).distinct())
+    known = line_codes.select(F.col("keycode").alias("_known_code")).distinct()
     joined = postings.join(known, postings["keycode"] == known["_known_code"], "left")
     reason = (
         F.when(F.col("ticker").isNull(), F.lit("null_ticker"))

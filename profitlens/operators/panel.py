@@ -50,9 +50,11 @@ def pivot_ledger(current: DataFrame, line_codes: DataFrame) -> DataFrame:
 
     Only codes whose ``line`` is set in ``line_codes`` enter. A line fed by two
     codes (interest expense has two spellings) takes the greater value,
-    ignoring NULLs; an absent line is NULL.
+    ignoring NULLs; an absent line is NULL. The code dictionary is joined
+    without a hint: the planner broadcasts it on its (tiny) size estimate and
+    would shuffle instead if it were large.
     """
-    codes = F.broadcast(line_codes.where(F.col("line").isNotNull()).select("keycode", "line"))
+    codes = line_codes.where(F.col("line").isNotNull()).select("keycode", "line")
     lines = current.select(*PANEL_KEY, "keycode", "value").join(codes, "keycode")
     return (
         lines.repartition("ticker")

@@ -46,6 +46,7 @@ def at_latest(df: DataFrame, order: list[str]) -> DataFrame:
     """Rows at the largest value of ``order`` (compared as a tuple) across the whole frame."""
     key = F.struct(*[F.col(c) for c in order])
     latest = df.agg(F.max(key).alias("_latest"))
+    # A global aggregate is exactly one row: broadcasting it is bounded.
     joined = df.join(F.broadcast(latest), key == F.col("_latest"))
     return joined.drop("_latest")
 
