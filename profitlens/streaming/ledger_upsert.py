@@ -94,34 +94,54 @@ class BatchVersionedTable:
     Each batch writes its rows to ``<path>/batch_id=<n>`` (overwriting only
     that folder, so a replayed batch is idempotent). Reading keeps, for every
     key, the row from the latest batch that wrote the key.
+
+    With ``bucket_by`` the rows of each batch are also split into
+    ``bucket=<k>`` folders by a hash of that column, so a reader interested in
+    a few entities can prune the folders of all other buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: dict[str, str], key: list[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, columns: dict[str, str], key: list[str],
+        bucket_by: str | None = None, buckets: int = 64,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.columns = columns
         self.key = key
+        self.bucket_by = bucket_by
+        self.buckets = buckets
+
+    def bucket_of(self, column: str | None = None):
+        return F.pmod(F.xxhash64(F.col(column or self.bucket_by)), F.lit(self.buckets)).cast("int")
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.columns).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        out = df.select(*self.columns)
+        target = f"{self.path}/batch_id={batch_id}"
+        if self.bucket_by:
+            out.withColumn("bucket", self.bucket_of()).write.mode("overwrite").partitionBy("bucket").parquet(target)
+        else:
+            out.write.mode("overwrite").parquet(target)
 
     def exists(self) -> bool:
         fs, p = hadoop_fs(self.spark, self.path)
         return fs.exists(p)
 
-    def versions(self) -> DataFrame:
-        """Every written row with its ``batch_id``."""
+    def versions(self, buckets: list[int] | None = None) -> DataFrame:
+        """Every written row with its ``batch_id``; ``buckets`` limits the read to those bucket folders."""
         ddl = ", ".join(f"`{n}` {t}" for n, t in self.columns.items()) + ", batch_id bigint"
+        if self.bucket_by:
+            ddl += ", bucket int"
         if not self.exists():
             return self.spark.createDataFrame([], ddl)
-        return self.spark.read.schema(ddl).parquet(self.path)
+        rows = self.spark.read.schema(ddl).parquet(self.path)
+        if buckets is not None:
+            rows = rows.where(F.col("bucket").isin(*buckets))
+        return rows
 
-    def read(self) -> DataFrame:
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
         """Current rows: for each key, the version from the latest batch."""
         values = [c for c in self.columns if c not in self.key]
-        latest = self.versions().groupBy(*self.key).agg(
-            F.max(F.struct("batch_id", *values)).alias("_row")
-        )
+        latest = self.versions(buckets).groupBy(*self.key).agg(F.max(F.struct("batch_id", *values)).alias("_row"))
         return latest.select(*self.key, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*self.columns)
 
 

@@ -35,6 +35,8 @@ from profitlens.streaming.ledger_upsert import (
 )
 
 TOUCHED_COLUMNS = {"ticker": "string"}
+# Hash buckets of the ledger store: a batch reads only the buckets of the tickers it touched.
+TICKER_BUCKETS = 64
 
 
 class RescoreStore:
@@ -42,7 +44,9 @@ class RescoreStore:
 
     def __init__(self, spark: SparkSession, path: str):
         root = path.rstrip("/")
-        self.ledger = BatchVersionedTable(spark, f"{root}/ledger", CURRENT_LEDGER_COLUMNS, LINE_KEY)
+        self.ledger = BatchVersionedTable(
+            spark, f"{root}/ledger", CURRENT_LEDGER_COLUMNS, LINE_KEY, bucket_by="ticker", buckets=TICKER_BUCKETS
+        )
         self.scored = BatchVersionedTable(spark, f"{root}/scored", corp.SCORED_TABLE_COLUMNS, corp.SCORED_KEY)
         self.touched = BatchVersionedTable(spark, f"{root}/touched", TOUCHED_COLUMNS, ["ticker"])
 
@@ -54,13 +58,19 @@ class RescoreStore:
 
 
 def rescore_batch(store: RescoreStore, tables: Tables, updates: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch: upsert lines, rescore the tickers they belong to."""
+    """Apply one micro-batch: upsert lines, rescore the tickers they belong to.
+
+    Only the ledger buckets of the touched tickers are read. The list of
+    buckets is at most ``TICKER_BUCKETS`` small integers, so it is collected
+    and applied as a partition filter.
+    """
     store.ledger.write_batch(updates, batch_id)
     # The batch frame would be recomputed by a second action; read back what was written instead.
     written = store.ledger.versions().where(F.col("batch_id") == F.lit(batch_id))
     store.touched.write_batch(written.select("ticker").distinct(), batch_id)
     touched = store.touched.versions().where(F.col("batch_id") == F.lit(batch_id)).select("ticker")
-    current = store.ledger.read().join(touched, "ticker", "left_semi")
+    buckets = [r[0] for r in written.select("bucket").distinct().collect()]
+    current = store.ledger.read(buckets).join(touched, "ticker", "left_semi")
     scored = corp.score_panel(corp.panel_from_ledger(current, tables))
     store.scored.write_batch(corp.scored_table(scored), batch_id)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 INPUT_TABLES = ("ledger_postings", "sector_map", "line_codes", "bank_quarterly", "bank_yearly")
@@ -21,9 +22,8 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (int, float, str))):
-        items = v.tolist() if hasattr(v, "tolist") else list(v)
-        return tuple(_norm(x) for x in items)
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in list(v))
     if isinstance(v, float):
         if math.isnan(v):
             return None
