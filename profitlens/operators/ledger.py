@@ -6,12 +6,11 @@ and some rows are plain re-deliveries of an earlier posting. The *current*
 value of a line is its latest posting, by ``posted_at`` and then by the larger
 ``posting_id``.
 
-Scale notes. Resolution is one grouped aggregate over the line key. Spark plans
-the distinct revision count as a two-level aggregate: first on (line,
-posting_id), which spreads even a very hot line (a market aggregate re-posted
-thousands of times) across all tasks, then a partial/final aggregate on the
-line key that is pre-combined before its shuffle. No line is ever gathered into
-one task or into driver memory.
+Scale notes. Resolution is a two-level hash aggregate: first per (line,
+instant), which spreads even a very hot line (a market aggregate re-posted
+thousands of times) across all tasks, then per line, pre-combined map-side
+before its shuffle. No line is ever gathered into one task or into driver
+memory.
 """
 
 from __future__ import annotations
@@ -51,16 +50,36 @@ def resolve_lines(postings: DataFrame) -> DataFrame:
     ``(posted_at, posting_id, value)``, ``revisions`` (distinct posting ids).
     Re-delivered copies of a posting do not change any of these. Unused outputs
     are pruned by the optimizer, so callers pay only for what they select.
+
+    Two hash aggregates with fixed-width buffers do the work: per (line,
+    instant) the posting with the largest (smallest) id, then per line the
+    instant that is latest (earliest). Grouping first by instant keeps a hot
+    line spread over many tasks, and both levels combine map-side.
     """
-    ranked = valid_postings(postings).select(
+    rows = valid_postings(postings).select(
+        *LINE_KEY, "posted_at", "posting_id", nan_to_null("value").alias("value")
+    )
+    per_instant = rows.groupBy(*LINE_KEY, "posted_at").agg(
+        F.max("posting_id").alias("hi_id"),
+        F.max_by("value", "posting_id").alias("hi_value"),
+        F.min("posting_id").alias("lo_id"),
+        F.min_by("value", "posting_id").alias("lo_value"),
+        F.count_distinct("posting_id").alias("ids"),
+    )
+    per_line = per_instant.groupBy(*LINE_KEY).agg(
+        F.max("posted_at").alias("hi_at"),
+        F.max_by("hi_id", "posted_at").alias("hi_id"),
+        F.max_by("hi_value", "posted_at").alias("hi_value"),
+        F.min("posted_at").alias("lo_at"),
+        F.min_by("lo_id", "posted_at").alias("lo_id"),
+        F.min_by("lo_value", "posted_at").alias("lo_value"),
+        F.sum("ids").alias("revisions"),
+    )
+    return per_line.select(
         *LINE_KEY,
-        F.struct("posted_at", "posting_id", nan_to_null("value").alias("value")).alias("posting"),
-        "posting_id",
-    )
-    return ranked.groupBy(*LINE_KEY).agg(
-        F.max("posting").alias("latest"),
-        F.min("posting").alias("earliest"),
-        F.count_distinct("posting_id").alias("revisions"),
+        F.struct(F.col("hi_at").alias("posted_at"), F.col("hi_id").alias("posting_id"), F.col("hi_value").alias("value")).alias("latest"),
+        F.struct(F.col("lo_at").alias("posted_at"), F.col("lo_id").alias("posting_id"), F.col("lo_value").alias("value")).alias("earliest"),
+        F.col("revisions").cast("bigint").alias("revisions"),
     )
 
 
