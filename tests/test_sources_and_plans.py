@@ -67,8 +67,9 @@ def test_scoring_plan_shape(spark, data_root):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     # One sort and one window per ticker serve every comparison.
     assert plan.count("Window [") == 1
-    # Postings are resolved with one shuffle; resolved lines are shuffled once by ticker.
-    assert plan.count("Exchange hashpartitioning") <= 3
+    # Postings are resolved per (line, instant) then per line, both combined map-side; resolved lines are
+    # shuffled once by ticker; the sector map is de-duplicated by ticker. Nothing else shuffles.
+    assert plan.count("Exchange hashpartitioning") <= 4
     bank = physical_plan(bank_plan.bank_quarterly_table(bank_plan.bank_quarterly_scored(tables)))
     # Copies are dropped (one shuffle), then everything runs on one shuffle by ticker.
     assert bank.count("Exchange") == 2 and "PythonUDF" not in bank
