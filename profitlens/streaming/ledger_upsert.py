@@ -118,7 +118,9 @@ class BatchVersionedTable:
         out = df.select(*self.columns)
         target = f"{self.path}/batch_id={batch_id}"
         if self.bucket_by:
-            out.withColumn("bucket", self.bucket_of()).write.mode("overwrite").partitionBy("bucket").parquet(target)
+            # One task per bucket, so a batch writes one file per bucket folder.
+            bucketed = out.withColumn("bucket", self.bucket_of()).repartition("bucket")
+            bucketed.write.mode("overwrite").partitionBy("bucket").parquet(target)
         else:
             out.write.mode("overwrite").parquet(target)
 

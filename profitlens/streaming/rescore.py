@@ -36,7 +36,7 @@ from profitlens.streaming.ledger_upsert import (
 
 TOUCHED_COLUMNS = {"ticker": "string"}
 # Hash buckets of the ledger store: a batch reads only the buckets of the tickers it touched.
-TICKER_BUCKETS = 64
+TICKER_BUCKETS = 32
 
 
 class RescoreStore:
