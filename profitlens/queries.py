@@ -33,12 +33,13 @@ from profitlens.operators.ledger import (
     unmapped_tickers as unmapped,
 )
 from profitlens.operators.panel import bank_quarterly_panel as validate_bank_quarterly
+from profitlens.operators.panel import malformed_bank_quarters
 from profitlens.operators.panel import bank_yearly_panel as validate_bank_yearly
 from profitlens.operators.rankings import last_n_per_key, rank_within, top_k
 from profitlens.plans import bank as bank_plan
 from profitlens.plans import corporate as corp
 from profitlens.session import output_path
-from profitlens.sources.sinks import write_single_csv
+from profitlens.sources.sinks import read_table_back, write_single_csv
 from profitlens.sources.tables import Tables
 from profitlens.streaming.ledger_upsert import run_ledger_upsert
 from profitlens.streaming.rescore import run_incremental_rescore
@@ -162,10 +163,22 @@ def current_ledger(spark: SparkSession, root: str) -> DataFrame:
     return workload(spark, root).current
 
 
-def ledger_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Postings that cannot enter the model, with the first failed check."""
+QUARANTINE_TABLE_COLUMNS = {
+    "posting_id": "bigint", "ticker": "string", "year": "int", "quarter": "int", "keycode": "string",
+    "value": "double", "posted_at": "timestamp", "source": "string", "reason": "string",
+}
+
+
+def ledger_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Postings that cannot enter the model, with the first failed check, written to their own table.
+
+    The table (default: ``ledger_quarantine`` under the shared folder) is
+    replaced on each run; the returned rows are read back from it.
+    """
     t = _tables(spark, root)
-    return quarantine(t.ledger_postings, t.line_codes)
+    out = out or output_path(spark, "ledger_quarantine")
+    quarantine(t.ledger_postings, t.line_codes).write.mode("overwrite").parquet(out)
+    return read_table_back(spark, out, QUARANTINE_TABLE_COLUMNS)
 
 
 def ledger_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -240,8 +253,15 @@ BANK_QUARTERLY_PANEL_OUTPUT = [
 ]
 
 
-def bank_quarterly_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Validated quarterly bank panel with core income, core profit and non-recurring income."""
+def bank_quarterly_panel(spark: SparkSession, root: str, rejected: str | None = None) -> DataFrame:
+    """Validated quarterly bank panel with core income, core profit and non-recurring income.
+
+    Feed rows with a malformed period label are written to their own table
+    (default: ``bank_quarterly_rejected`` under the shared folder) and kept
+    out of the panel; two different rows for one bank and quarter fail the query.
+    """
+    rejected = rejected or output_path(spark, "bank_quarterly_rejected")
+    malformed_bank_quarters(_tables(spark, root).bank_quarterly).write.mode("overwrite").parquet(rejected)
     return workload(spark, root).bank_quarterly_panel.select(*BANK_QUARTERLY_PANEL_OUTPUT)
 
 

@@ -61,5 +61,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared folder, e.g. ``output_path(spark, "corporate_scores")``."""
-    return "/".join([shared_dir(spark), "profitlens", *parts])
\ No newline at end of file
+    """Default location of a job's output under the shared folder, e.g. ``output_path(spark, "corporate_scores")``.
+
+    Like Spark's own checkpoints it sits in a folder of the application, so two
+    applications never write into each other's tables; within one
+    application a rerun replaces its earlier output. Jobs accept an explicit
+    path for a permanent location.
+    """
+    return "/".join([shared_dir(spark), "profitlens", spark.sparkContext.applicationId, *parts])
\ No newline at end of file

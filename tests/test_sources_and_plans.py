@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import os
+import re
 
 import pytest
 from compare import mismatches
@@ -88,3 +89,14 @@ def test_screen_reads_one_period_partition(spark, data_root):
     plan = physical_plan(df)
     assert "= 2024Q3)]" in plan and "PartitionFilters: [isnotnull(period" in plan
     assert df.where(F.col("rank") == 1).count() <= 1
+
+
+def test_quarantine_and_rejected_labels_are_written(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    rows = queries.ledger_quarantine(spark, folder, out=f"{scratch}/quarantine")
+    written = spark.read.parquet(f"{scratch}/quarantine")
+    assert rows.count() == written.count() > 0
+    assert written.where(F.col("reason").isNull()).count() == 0
+    queries.bank_quarterly_panel(spark, folder, rejected=f"{scratch}/rejected").count()
+    rejected = spark.read.parquet(f"{scratch}/rejected").collect()
+    assert rejected and all(re.fullmatch(r"[0-9]{4}Q[1-4]", r["date_quarter"]) is None for r in rejected)
