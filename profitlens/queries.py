@@ -4,8 +4,10 @@
 ``sector_map``, ``line_codes``, ``bank_quarterly``, ``bank_yearly`` as Parquet).
 Parameters have the defaults the screens open with. Each function returns a
 lazy DataFrame with a fixed column order; nothing is collected. Jobs that
-persist results (the scoring jobs, exports) write under the session's shared
-folder (``spark.checkpoint.dir``) and return what they wrote, read back.
+persist results (the scoring jobs, quarantine tables, exports) write under the
+session's shared folder (``spark.checkpoint.dir``) and return what they
+wrote, read back. Screens read the scored tables a :class:`Workload` writes
+once per session and folder.
 """
 
 from __future__ import annotations
@@ -33,8 +35,8 @@ from profitlens.operators.ledger import (
     unmapped_tickers as unmapped,
 )
 from profitlens.operators.panel import bank_quarterly_panel as validate_bank_quarterly
-from profitlens.operators.panel import malformed_bank_quarters
 from profitlens.operators.panel import bank_yearly_panel as validate_bank_yearly
+from profitlens.operators.panel import malformed_bank_quarters
 from profitlens.operators.rankings import last_n_per_key, rank_within, top_k
 from profitlens.plans import bank as bank_plan
 from profitlens.plans import corporate as corp
@@ -50,13 +52,15 @@ MAIN_IMPACTS = ["gross_margin_impact", "sga_impact", "interest_impact", "non_rec
 
 
 class Workload:
-    """Lazily built base frames of one input folder, shared by the queries.
-
-    Building a DataFrame costs driver time (thousands of calls into the JVM
-    for the scoring plan); the scored corporate and bank frames are the base
-    of most queries, so their *plans* are built once per session and folder.
-    Nothing is cached in memory or computed ahead: each query still runs its
-    own job from the files.
+    """What the queries of one input folder share within a session.
+
+    * Plans: building the scoring plan costs driver time (thousands of calls
+      into the JVM), so the panel and scored frames are built once; each query
+      still runs its own job from the files.
+    * Stored scored tables: the screens and reports that read scoring-job rows
+      use tables written once (corporate: partitioned by period, sorted by
+      ticker) and read back, so a screen for one quarter scans one partition
+      folder and no screen repeats the scoring. Nothing is held in memory.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -321,17 +325,17 @@ def corporate_contributions(spark: SparkSession, root: str) -> DataFrame:
 
 def corporate_scores(spark: SparkSession, root: str) -> DataFrame:
     """Percentage scores of the profit change, with the small-change floor and rescaling."""
-    return _scored(spark, root).select(*CORPORATE_ROW_KEY, "pbt_change", "small_change", *corp.SCORE_COLUMNS)
+    return _corp_rows(spark, root).select(*CORPORATE_ROW_KEY, "pbt_change", "small_change", *corp.SCORE_COLUMNS)
 
 
 def corporate_growth(spark: SparkSession, root: str) -> DataFrame:
     """Profit-before-tax and net-profit growth rates per comparison."""
-    return _scored(spark, root).select(*CORPORATE_ROW_KEY, "pbt_growth_pct", "npatmi_growth_pct")
+    return _corp_rows(spark, root).select(*CORPORATE_ROW_KEY, "pbt_growth_pct", "npatmi_growth_pct")
 
 
 def corporate_impacts(spark: SparkSession, root: str) -> DataFrame:
     """Scores restated as points of profit growth."""
-    return _scored(spark, root).select(*CORPORATE_ROW_KEY, *corp.IMPACT_COLUMNS)
+    return _corp_rows(spark, root).select(*CORPORATE_ROW_KEY, *corp.IMPACT_COLUMNS)
 
 
 def corporate_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -381,7 +385,7 @@ def restatement_effect(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     first_panel = corp.panel_from_ledger(first_reported_ledger(t.ledger_postings), t)
     first = corp.score_panel(first_panel, ("QoQ",)).select(*CORPORATE_KEY, F.col("pbt_growth_pct").alias("first_growth"))
-    current = reports.filter_equals(_scored(spark, root), comparison="QoQ").select(*CORPORATE_KEY, F.col("pbt_growth_pct").alias("current_growth"))
+    current = reports.filter_equals(_corp_rows(spark, root), comparison="QoQ").select(*CORPORATE_KEY, F.col("pbt_growth_pct").alias("current_growth"))
     both = current.join(first, CORPORATE_KEY)
     diff = F.col("current_growth") - F.col("first_growth")
     changed = (F.abs(diff) > F.lit(1e-9)) | (F.col("current_growth").isNull() != F.col("first_growth").isNull())
@@ -577,12 +581,15 @@ BANK_SCORES_OUTPUT = [
 
 def bank_scores(spark: SparkSession, root: str) -> DataFrame:
     """Bank scores for T12M, QoQ and YoY with floor, cap at 500 and rescaling."""
-    return _bank_q(spark, root).select(*BANK_SCORES_OUTPUT)
+    return _bank_rows(spark, root).select(*BANK_SCORES_OUTPUT)
 
 
 def bank_impacts(spark: SparkSession, root: str) -> DataFrame:
     """Bank impacts (quarterly comparisons and prior year), including loan and margin split."""
-    return bank_plan.bank_impacts_all(_tables(spark, root))
+    cols = ["ticker", "period", "comparison", "pbt_growth_pct", *bank_plan.BANK_IMPACT_COLUMNS]
+    quarterly = _bank_rows(spark, root).withColumn("period", F.col("date_quarter")).select(*cols)
+    yearly = _bank_year_rows(spark, root).withColumn("period", F.col("year").cast("string")).select(*cols)
+    return quarterly.unionByName(yearly)
 
 
 def bank_quarterly_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
