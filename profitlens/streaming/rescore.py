@@ -7,9 +7,9 @@ Each micro-batch of the posting stream:
 3. resolves the current ledger of just those tickers, rebuilds their panel
    and rescores every quarter of them (a restated early quarter moves the
    baselines, and so the scores, of later quarters);
-4. writes the rescored rows and the list of touched tickers under
-   ``batch_id=<n>``. Reading resolves each ticker to its rows from the latest
-   batch that touched it, so a company's rows are replaced as a whole and no
+4. writes the rescored rows under ``batch_id=<n>``. Reading resolves each
+   ticker to its rows from the latest batch that touched it (as recorded by
+   the ledger store), so a company's rows are replaced as a whole and no
    stale row survives.
 
 Work per batch grows with the touched companies' history, not with the whole
@@ -34,13 +34,18 @@ from profitlens.streaming.ledger_upsert import (
     use_rocksdb_state,
 )
 
-TOUCHED_COLUMNS = {"ticker": "string"}
 # Hash buckets of the ledger store: a batch reads only the buckets of the tickers it touched.
 TICKER_BUCKETS = 32
 
 
 class RescoreStore:
-    """The three batch-versioned tables the incremental rescoring maintains."""
+    """The two batch-versioned tables the incremental rescoring maintains.
+
+    ``ledger`` holds the changed lines of each batch (bucketed by ticker hash);
+    ``scored`` holds, per batch, every scored row of the tickers that batch
+    touched. A ticker's current rows are those of the latest batch that
+    touched it, which the ledger store records.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         root = path.rstrip("/")
@@ -48,11 +53,10 @@ class RescoreStore:
             spark, f"{root}/ledger", CURRENT_LEDGER_COLUMNS, LINE_KEY, bucket_by="ticker", buckets=TICKER_BUCKETS
         )
         self.scored = BatchVersionedTable(spark, f"{root}/scored", corp.SCORED_TABLE_COLUMNS, corp.SCORED_KEY)
-        self.touched = BatchVersionedTable(spark, f"{root}/touched", TOUCHED_COLUMNS, ["ticker"])
 
     def scored_table(self) -> DataFrame:
-        """Current scored rows: each ticker's rows from the latest batch that rescored it."""
-        latest = self.touched.versions().groupBy("ticker").agg(F.max("batch_id").alias("batch_id"))
+        """Current scored rows: each ticker's rows from the latest batch that touched it."""
+        latest = self.ledger.versions().groupBy("ticker").agg(F.max("batch_id").alias("batch_id"))
         rows = self.scored.versions()
         return rows.join(latest, ["ticker", "batch_id"]).select(*corp.SCORED_TABLE_COLUMNS)
 
@@ -67,9 +71,8 @@ def rescore_batch(store: RescoreStore, tables: Tables, updates: DataFrame, batch
     store.ledger.write_batch(updates, batch_id)
     # The batch frame would be recomputed by a second action; read back what was written instead.
     written = store.ledger.versions().where(F.col("batch_id") == F.lit(batch_id))
-    store.touched.write_batch(written.select("ticker").distinct(), batch_id)
-    touched = store.touched.versions().where(F.col("batch_id") == F.lit(batch_id)).select("ticker")
     buckets = [r[0] for r in written.select("bucket").distinct().collect()]
+    touched = written.select("ticker").distinct()
     current = store.ledger.read(buckets).join(touched, "ticker", "left_semi")
     scored = corp.score_panel(corp.panel_from_ledger(current, tables))
     store.scored.write_batch(corp.scored_table(scored), batch_id)
