@@ -25,7 +25,9 @@ def write_sorted_table(
 ) -> None:
     """Write ``df`` sorted by ``sort_by`` (within ``partition_by`` folders), replacing ``path``."""
     order = ([partition_by] if partition_by else []) + sort_by
+    # Static overwrite replaces the whole table even if the session prefers dynamic partition overwrite.
     writer = df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite")
+    writer = writer.option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     if fmt == "csv":

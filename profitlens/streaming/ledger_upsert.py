@@ -120,7 +120,9 @@ class BatchVersionedTable:
         if self.bucket_by:
             # One task per bucket, so a batch writes one file per bucket folder.
             bucketed = out.withColumn("bucket", self.bucket_of()).repartition("bucket")
-            bucketed.write.mode("overwrite").partitionBy("bucket").parquet(target)
+            # Static overwrite: a replayed batch replaces every bucket folder of its earlier attempt.
+            writer = bucketed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy("bucket").parquet(target)
         else:
             out.write.mode("overwrite").parquet(target)
 

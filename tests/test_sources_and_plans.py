@@ -14,7 +14,7 @@ from profitlens import queries
 from profitlens.plans import bank as bank_plan
 from profitlens.plans import corporate as corp
 from profitlens.sources.csv import read_bank_csv, read_ledger_csv, write_bank_csv
-from profitlens.sources.sinks import write_single_csv
+from profitlens.sources.sinks import write_single_csv, write_sorted_table
 from profitlens.sources.tables import Tables
 
 
@@ -100,3 +100,16 @@ def test_quarantine_and_rejected_labels_are_written(spark, data_root, scratch):
     queries.bank_quarterly_panel(spark, folder, rejected=f"{scratch}/rejected").count()
     rejected = spark.read.parquet(f"{scratch}/rejected").collect()
     assert rejected and all(re.fullmatch(r"[0-9]{4}Q[1-4]", r["date_quarter"]) is None for r in rejected)
+
+
+def test_rewrite_replaces_every_period_even_with_dynamic_overwrite(spark, scratch):
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        first = spark.createDataFrame([("A", "2024Q1"), ("B", "2024Q2")], "ticker string, period string")
+        write_sorted_table(first, scratch, "period", ["ticker"])
+        second = spark.createDataFrame([("A", "2024Q1")], "ticker string, period string")
+        write_sorted_table(second, scratch, "period", ["ticker"])
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    assert sorted(p for p in os.listdir(scratch) if p.startswith("period=")) == ["period=2024Q1"]
