@@ -80,57 +80,82 @@ def growth_pct(change: Column, base: Column) -> Column:
     )
 
 
-def score(df: DataFrame, model: AttributionModel) -> DataFrame:
-    """Apply steps 2-6 of the kernel; adds ``small_change``, (``capped``), scores and ``total_score``.
+def apply_floor(df: DataFrame, model: AttributionModel) -> DataFrame:
+    """Step 2: ``small_change`` and the working ``_denominator``."""
+    small, denominator = small_change_floor(F.col(model.change), model.threshold)
+    return df.withColumns({"small_change": small, "_denominator": denominator})
 
-    Intermediate unrounded scores are kept as ``_raw_<name>`` for impacts that
-    need them, and dropped by :func:`impacts`.
-    """
-    d = F.col(model.change)
-    small, denominator = small_change_floor(d, model.threshold)
-    df = df.withColumns({"small_change": small, "_denominator": denominator})
 
-    scores: dict[str, Column] = {
-        name: (contribution() / F.col("_denominator")) * F.lit(100.0)
+def normalized_scores(df: DataFrame, model: AttributionModel) -> DataFrame:
+    """Step 3: every contribution as a percentage of the denominator (``_s_<name>``), then derived scores."""
+    raw = {
+        f"_s_{name}": (contribution() / F.col("_denominator")) * F.lit(100.0)
         for name, contribution in {**model.main, **model.subs}.items()
     }
-    df = df.withColumns({f"_s_{n}": c for n, c in scores.items()})
-    current = {n: F.col(f"_s_{n}") for n in scores}
+    df = df.withColumns(raw)
     if model.derived is not None:
-        extra = model.derived(current)
-        df = df.withColumns({f"_s_{n}": c for n, c in extra.items()})
-        current.update({n: F.col(f"_s_{n}") for n in extra})
-    names = list(current)
-
-    if model.cap is not None:
-        exceeded = [F.abs(current[n]) > F.lit(model.cap) for n in names]
-        any_exceeded = exceeded[0]
-        for e in exceeded[1:]:
-            any_exceeded = any_exceeded | e
-        over = F.array(*[F.when(F.abs(current[n]) > F.lit(model.cap), F.lit(n)) for n in names])
-        df = df.withColumns(
-            {
-                "capped": F.coalesce(any_exceeded, F.lit(False)),
-                "capped_scores": F.filter(over, lambda name: name.isNotNull()),
-                **{f"_s_{n}": clip(current[n], model.cap) for n in names},
-            }
-        )
-
-    total = sum_all([F.col(f"_s_{n}") for n in model.main])
-    df = df.withColumn("_total", total)
-    # Rows that are not rescaled keep their scores: x * 1.0 == x exactly. A zero
-    # total gives a NULL factor and therefore NULL scores.
+        current = {n: F.col(f"_s_{n}") for n in [*model.main, *model.subs]}
+        df = df.withColumns({f"_s_{n}": c for n, c in model.derived(current).items()})
+    return df
+
+
+def cap_scores(df: DataFrame, model: AttributionModel) -> DataFrame:
+    """Step 4: clip every score to ``[-cap, cap]``; ``capped`` flags the row, ``capped_scores`` names them."""
+    if model.cap is None:
+        return df
+    names = model.score_names()
+    current = {n: F.col(f"_s_{n}") for n in names}
+    exceeded = [F.abs(current[n]) > F.lit(model.cap) for n in names]
+    any_exceeded = exceeded[0]
+    for e in exceeded[1:]:
+        any_exceeded = any_exceeded | e
+    over = F.array(*[F.when(F.abs(current[n]) > F.lit(model.cap), F.lit(n)) for n in names])
+    return df.withColumns(
+        {
+            "capped": F.coalesce(any_exceeded, F.lit(False)),
+            "capped_scores": F.filter(over, lambda name: name.isNotNull()),
+            **{f"_s_{n}": clip(current[n], model.cap) for n in names},
+        }
+    )
+
+
+def rescale_scores(df: DataFrame, model: AttributionModel) -> DataFrame:
+    """Step 5: on small-change rows with a total, scale every score so the main ones total +/-100.
+
+    Rows that are not rescaled keep their scores (``x * 1.0 == x`` exactly). A
+    zero total gives a NULL factor and therefore NULL scores. Unrounded
+    results are kept as ``_raw_<name>``.
+    """
+    names = model.score_names()
+    d = F.col(model.change)
+    df = df.withColumn("_total", sum_all([F.col(f"_s_{n}") for n in model.main]))
     target = F.when(d > F.lit(0.0), F.lit(100.0)).otherwise(F.lit(-100.0))
     factor = F.when(F.col("small_change") & F.col("_total").isNotNull(), safe_div(target, F.col("_total"))).otherwise(
         F.lit(1.0)
     )
     df = df.withColumn("_factor", factor)
-    df = df.withColumns({f"_raw_{n}": F.col(f"_s_{n}") * F.col("_factor") for n in names})
+    return df.withColumns({f"_raw_{n}": F.col(f"_s_{n}") * F.col("_factor") for n in names})
+
+
+def round_scores(df: DataFrame, model: AttributionModel) -> DataFrame:
+    """Step 6: ``<name>_score`` rounded half-even to 0.1; ``total_score`` rounds the unrounded main sum."""
+    names = model.score_names()
     rounded = {f"{n}_score": round1(f"_raw_{n}") for n in names}
     rounded["total_score"] = round1(sum_all([F.col(f"_raw_{n}") for n in model.main]))
     return df.withColumns(rounded).drop("_denominator", "_total", "_factor", *[f"_s_{n}" for n in names])
 
 
+def score(df: DataFrame, model: AttributionModel) -> DataFrame:
+    """Steps 2-6 of the kernel; adds ``small_change``, (``capped``), the scores and ``total_score``.
+
+    Intermediate unrounded scores are kept as ``_raw_<name>`` for impacts that
+    need them, and dropped by :func:`drop_work_columns`.
+    """
+    for stage in (apply_floor, normalized_scores, cap_scores, rescale_scores, round_scores):
+        df = stage(df, model)
+    return df
+
+
 def impacts(df: DataFrame, model: AttributionModel, growth_col: str = "pbt_growth_pct") -> DataFrame:
     """Step 7: ``<name>_impact`` for every score and ``total_impact`` over the main ones."""
     g = F.abs(F.col(growth_col))
