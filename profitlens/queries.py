@@ -120,17 +120,22 @@ class Workload:
 _WORKLOADS: "weakref.WeakKeyDictionary[SparkSession, dict[str, Workload]]" = weakref.WeakKeyDictionary()
 
 
+_WORKLOADS_LOCK = threading.Lock()
+
+
 def workload(spark: SparkSession, root: str) -> Workload:
-    """The shared :class:`Workload` of ``root`` in this session."""
-    per_session = _WORKLOADS.setdefault(spark, {})
-    if root not in per_session:
-        per_session[root] = Workload(spark, root)
-    return per_session[root]
+    """The shared :class:`Workload` of ``root`` in this session (safe to call from several threads)."""
+    with _WORKLOADS_LOCK:
+        per_session = _WORKLOADS.setdefault(spark, {})
+        if root not in per_session:
+            per_session[root] = Workload(spark, root)
+        return per_session[root]
 
 
 def forget_workloads(spark: SparkSession) -> None:
-    """Drop the shared plans of a session (after the input files changed)."""
-    _WORKLOADS.pop(spark, None)
+    """Drop the shared plans and stored tables of a session (after the input files changed)."""
+    with _WORKLOADS_LOCK:
+        _WORKLOADS.pop(spark, None)
 
 
 def _tables(spark: SparkSession, root: str) -> Tables:
