@@ -86,7 +86,8 @@ def latest_values(rows: DataFrame, columns, entity: str = "ticker", order: str =
     column (values of one row may come from different periods).
     """
     aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(c) for c in columns]
-    return rows.groupBy(entity).agg(F.max("sector").alias("sector"), *aggs)
+    # An entity's sector is the same on all its rows: grouping by it too keeps a hash aggregate.
+    return rows.groupBy(entity, "sector").agg(*aggs)
 
 
 def growth_breadth(rows: DataFrame, growth: str = "pbt_growth_pct") -> DataFrame:
