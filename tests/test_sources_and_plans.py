@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from profitlens import queries
 from profitlens.plans import bank as bank_plan
 from profitlens.plans import corporate as corp
-from profitlens.sources.csv import read_bank_csv, read_ledger_csv, write_bank_csv
+from profitlens.operators.panel import corporate_panel
+from profitlens.sources.csv import read_bank_csv, read_ledger_csv, read_sector_map_csv, write_bank_csv
 from profitlens.sources.sinks import write_single_csv, write_sorted_table
 from profitlens.sources.tables import Tables
 
@@ -113,3 +114,30 @@ def test_rewrite_replaces_every_period_even_with_dynamic_overwrite(spark, scratc
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     assert sorted(p for p in os.listdir(scratch) if p.startswith("period=")) == ["period=2024Q1"]
+
+
+def test_csv_ledger_and_sector_map_feed_the_panel(spark, scratch):
+    ledger = os.path.join(scratch, "ledger.csv")
+    with open(ledger, "w", newline="") as f:
+        csv.writer(f).writerows(
+            [
+                ["AAA", 2024, 1, "Net_Revenue", 100.0],
+                ["AAA", 2024, 1, "COGS", -60.0],
+                ["AAA", 2024, 1, "Interest_Expense", -3.0],
+                ["AAA", 2024, 1, "Interest_expense", -5.0],
+                ["BNK", 2024, 1, "Net_Revenue", 50.0],
+                ["NEW", 2024, 1, "PBT", 7.0],
+            ]
+        )
+    sectors = os.path.join(scratch, "sectors.csv")
+    with open(sectors, "w", newline="") as f:
+        csv.writer(f).writerows([["Ticker", "Sector"], ["AAA", "Retail"], ["BNK", "Bank"]])
+    line_codes = spark.createDataFrame(
+        [("Net_Revenue", "net_revenue"), ("COGS", "cogs"), ("PBT", "pbt"), ("Interest_Expense", "ie"), ("Interest_expense", "ie")],
+        "keycode string, line string",
+    )
+    lines = read_ledger_csv(spark, ledger)
+    panel = {r["ticker"]: r for r in corporate_panel(lines, line_codes, read_sector_map_csv(spark, sectors)).collect()}
+    assert set(panel) == {"AAA", "NEW"}  # the bank is excluded, the unmapped ticker kept
+    assert panel["AAA"]["net_revenue"] == 100.0 and panel["AAA"]["ie"] == -3.0 and panel["AAA"]["sector"] == "Retail"
+    assert panel["NEW"]["sector"] is None and panel["NEW"]["pbt"] == 7.0
