@@ -142,6 +142,23 @@ class BatchVersionedTable:
             rows = rows.where(F.col("bucket").isin(*buckets))
         return rows
 
+    def latest_batch(self) -> int | None:
+        """The largest batch id written so far (one aggregated row), or None for an empty table."""
+        return self.versions().agg(F.max("batch_id")).collect()[0][0]
+
+    def compact(self, target: str) -> "BatchVersionedTable":
+        """Write the current rows to a new table at ``target`` as one batch and return that table.
+
+        The batch keeps the latest batch id, so batches a restarted stream
+        writes into the new table afterwards still win. The old folders are
+        left in place; whoever owns them removes them once nothing reads them.
+        """
+        compacted = BatchVersionedTable(self.spark, target, self.columns, self.key, self.bucket_by, self.buckets)
+        latest = self.latest_batch()
+        if latest is not None:
+            compacted.write_batch(self.read(), latest)
+        return compacted
+
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         """Current rows: for each key, the version from the latest batch."""
         values = [c for c in self.columns if c not in self.key]

@@ -13,10 +13,10 @@ import pandas as pd
 import pyarrow.parquet as pq
 from compare import mismatches
 
-from profitlens.operators.ledger import current_ledger
+from profitlens.operators.ledger import LINE_KEY, current_ledger
 from profitlens.plans import corporate as corp
 from profitlens.sources.tables import Tables
-from profitlens.streaming.ledger_upsert import run_ledger_upsert
+from profitlens.streaming.ledger_upsert import CURRENT_LEDGER_COLUMNS, BatchVersionedTable, run_ledger_upsert
 from profitlens.streaming.rescore import run_incremental_rescore
 
 
@@ -69,3 +69,17 @@ def test_incremental_rescore_matches_full_scoring(spark, data_root, scratch):
     final = run_incremental_rescore(spark, source, tables, f"{scratch}/store", f"{scratch}/ck", max_files_per_trigger=1)
     expected = corp.scored_table(corp.corporate_scored(tables)).toPandas()
     assert not mismatches(final, expected)
+
+
+def test_compacted_table_keeps_taking_batches(spark, data_root, scratch):
+    small = f"{data_root}/sf0.001"
+    files = split_postings(f"{small}/ledger_postings.parquet", os.path.join(scratch, "all"), parts=4)
+    source = os.path.join(scratch, "source")
+    stage(files[:2], source)
+    tables = Tables.load(spark, small)
+    run_ledger_upsert(spark, source, f"{scratch}/t1", f"{scratch}/ck", f"{scratch}/q", tables.line_codes, max_files_per_trigger=1)
+    compacted = BatchVersionedTable(spark, f"{scratch}/t1", CURRENT_LEDGER_COLUMNS, LINE_KEY).compact(f"{scratch}/t2")
+    assert [p for p in os.listdir(f"{scratch}/t2") if p.startswith("batch_id=")] == [f"batch_id={compacted.latest_batch()}"]
+    stage(files[2:], source)
+    final = run_ledger_upsert(spark, source, f"{scratch}/t2", f"{scratch}/ck", f"{scratch}/q", tables.line_codes, max_files_per_trigger=1)
+    assert not mismatches(final, current_ledger(tables.ledger_postings).toPandas())
