@@ -30,9 +30,6 @@ INTEREST_CURRENT_CODE = "Interest_expense"
 # Ticker of the vendor's whole-market aggregate series.
 MARKET_AGGREGATE_TICKER = "ALL-MKT"
 
-# Quarantine reasons, in the order the checks are applied.
-QUARANTINE_REASONS = ("null_ticker", "null_keycode", "bad_quarter", "unknown_keycode", "missing_value")
-
 
 def is_valid_posting() -> Column:
     """A posting can be resolved into a line: ticker and keycode present, quarter 1 to 4."""

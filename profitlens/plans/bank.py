@@ -99,11 +99,3 @@ def run_bank_quarterly_job(tables: Tables, scored_path: str, rejected_path: str)
 def run_bank_yearly_job(tables: Tables, scored_path: str) -> DataFrame:
     """Score the yearly bank feed against the prior year; write sorted by ticker and year."""
     return write_bank_yearly_table(bank_yearly_scored(tables), scored_path)
-
-
-def bank_impacts_all(tables: Tables) -> DataFrame:
-    """Impacts of every quarterly (T12M, QoQ, YoY) and yearly (PY) scored bank row."""
-    cols = ["ticker", "period", "comparison", "pbt_growth_pct", *BANK_IMPACT_COLUMNS]
-    quarterly = bank_quarterly_scored(tables).withColumn("period", F.col("date_quarter")).select(*cols)
-    yearly = bank_yearly_scored(tables).withColumn("period", F.col("year").cast("string")).select(*cols)
-    return quarterly.unionByName(yearly)

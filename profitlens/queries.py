@@ -146,10 +146,6 @@ def _scored(spark: SparkSession, root: str) -> DataFrame:
     return workload(spark, root).scored
 
 
-def _bank_q(spark: SparkSession, root: str) -> DataFrame:
-    return workload(spark, root).bank_quarterly
-
-
 def _corp_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the stored corporate scored table (what the screens read)."""
     return workload(spark, root).corporate_table

@@ -616,10 +616,6 @@ bank_scored AS (
 )"""
 
 
-BANK_SCORE_LIST = (
-    "top_line_score, cost_score, non_recurring_score, nii_score, fee_score, opex_score, provision_score, "
-    "loan_score, nim_score, total_score"
-)
 BANK_IMPACT_LIST = (
     "top_line_impact, cost_impact, non_recurring_impact, nii_impact, fee_impact, opex_impact, provision_impact, "
     "loan_impact, nim_impact, total_impact"
