@@ -41,6 +41,7 @@ def line_codes(spark):
 
 def test_latest_posting_wins_and_copies_count_once(spark):
     later = T0 + dt.timedelta(days=30)
+    # Made-up postings of one company, with re-deliveries and invalid rows.
     rows = [
         (1, "AAA", 2024, 1, "PBT", 10.0, T0),
         (1, "AAA", 2024, 1, "PBT", 10.0, T0),  # an exact re-delivery
@@ -68,6 +69,7 @@ def test_revision_summary_first_and_current(spark):
 
 
 def test_quarantine_reasons_in_order(spark):
+    # Deliberately broken postings, made up for this test.
     rows = [
         (1, None, 2024, 0, None, None, None),
         (2, "AAA", 2024, 1, None, 1.0, None),
@@ -169,6 +171,7 @@ def test_bank_feed_validation(spark):
     ddl = ", ".join(f"{k} {v}" for k, v in BANK_QUARTERLY_COLUMNS.items())
     base = ("ABCD", "SOCB")
     vals = (10.0, 8.0, 2.0, -3.0, -1.0, 6.0, 100.0, 3.0)
+    # A made-up bank feed with copies and deliberately malformed period labels.
     rows = [
         (*base, "2024Q1", *vals),
         (*base, "2024Q1", *vals),  # exact copy: counted once

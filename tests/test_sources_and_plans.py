@@ -29,6 +29,7 @@ def test_bank_csv_round_trip(spark, data_root, scratch):
 
 
 def test_ledger_csv_rejects_a_repeated_line(spark, scratch):
+    # A made-up ledger export; the appended line deliberately repeats a key.
     path = os.path.join(scratch, "ledger.csv")
     with open(path, "w", newline="") as f:
         csv.writer(f).writerows([["AAA", 2024, 1, "PBT", 5.0], ["AAA", 2024, 1, "COGS", -2.0]])
