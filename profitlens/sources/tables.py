@@ -9,6 +9,8 @@ operators that validate each feed.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,9 +71,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "Zulu", "UCT", "Etc/UCT"}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one of the workload tables stored as ``<root>/<name>.parquet``."""
-    return typed(spark.read.parquet(table_path(root, name)), TABLE_COLUMNS[name])
+    """Read one of the workload tables stored as ``<root>/<name>.parquet``.
+
+    Timestamps without a zone (``posted_at``, ``updated_at``) become Spark
+    timestamps through the session time zone. Sessions should run in UTC (as
+    :func:`profitlens.session.build_session` sets): in a zone with daylight
+    saving, wall-clock times inside the spring-forward gap would move by an hour.
+    """
+    columns = TABLE_COLUMNS[name]
+    if "timestamp" in columns.values():
+        zone = spark.conf.get("spark.sql.session.timeZone", "UTC")
+        if zone not in UTC_NAMES:
+            warnings.warn(
+                f"session time zone is {zone}; {name} timestamps are read as local times in that zone "
+                "(run the session in UTC to keep posting times exact)",
+                stacklevel=2,
+            )
+    return typed(spark.read.parquet(table_path(root, name)), columns)
 
 
 class Tables:
