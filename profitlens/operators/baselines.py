@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 ROW_COMPARISONS = {"T12M": (1, 2, 3, 4), "QoQ": (1,), "YoY": (4,), "PY": (1,)}
 # Calendar comparison name -> exact number of quarters back.
 CALENDAR_OFFSETS = {"QoQ": 1, "YoY": 4}
+# Calendar-aligned comparison name -> quarters back, for scoring ("T12M" averages the four previous quarters).
+CALENDAR_COMPARISONS = {"T12M": (1, 2, 3, 4), "QoQ": (1,), "YoY": (4,)}
 
 QUARTERLY_COMPARISONS = ("T12M", "QoQ", "YoY")
 
@@ -109,3 +111,43 @@ def calendar_baselines(
         ]
     )
     return framed.select("*", F.inline(per_comparison)).drop(*cols.keys())
+
+
+def calendar_scoring_baselines(
+    df: DataFrame,
+    measures: list[str],
+    comparisons=QUARTERLY_COMPARISONS,
+    entity: str = "ticker",
+    order: str = "period_idx",
+) -> DataFrame:
+    """Like :func:`row_baselines`, but counting calendar quarters instead of rows.
+
+    ``QoQ`` is exactly the previous quarter, ``YoY`` exactly four quarters back
+    and ``T12M`` the mean of the four previous calendar quarters, NULL unless
+    all four exist with a value. A gap in an entity's history gives NULL
+    baselines instead of reaching further back. Same single window as the
+    row-based version: range frames on the dense quarter index.
+    """
+    _check_comparisons(comparisons, CALENDAR_COMPARISONS)
+    w = Window.partitionBy(entity).orderBy(order)
+    offsets = sorted({k for c in comparisons for k in CALENDAR_COMPARISONS[c]})
+    exact = {(m, k): F.max(m).over(w.rangeBetween(-k, -k)) for m in measures for k in offsets}
+    framed = df.select("*", *[expr.alias(f"_cal{k}_{m}") for (m, k), expr in exact.items()])
+
+    def baseline(comparison: str, m: str) -> Column:
+        ks = CALENDAR_COMPARISONS[comparison]
+        if len(ks) == 1:
+            return F.col(f"_cal{ks[0]}_{m}")
+        total = F.col(f"_cal{ks[-1]}_{m}")
+        for k in reversed(ks[:-1]):
+            total = total + F.col(f"_cal{k}_{m}")
+        return total / F.lit(float(len(ks)))
+
+    per_comparison = F.array(
+        *[
+            F.struct(F.lit(c).alias("comparison"), *[baseline(c, m).alias(f"base_{m}") for m in measures])
+            for c in comparisons
+        ]
+    )
+    cal_cols = [f"_cal{k}_{m}" for (m, k) in exact]
+    return framed.select("*", F.inline(per_comparison)).drop(*cal_cols)

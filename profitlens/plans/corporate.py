@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitlens.operators import attribution as attr
-from profitlens.operators.baselines import QUARTERLY_COMPARISONS, calendar_baselines, row_baselines, with_changes
+from profitlens.operators.baselines import (
+    QUARTERLY_COMPARISONS,
+    calendar_baselines,
+    calendar_scoring_baselines,
+    row_baselines,
+    with_changes,
+)
 from profitlens.operators.ledger import current_ledger, ledger_quarantine
 from profitlens.operators.panel import corporate_components, corporate_panel, cost_ratios
 from profitlens.sources.sinks import read_table_back, write_sorted_table
@@ -56,9 +62,20 @@ def corporate_panel_frame(tables: Tables) -> DataFrame:
     return panel_from_ledger(current_ledger(tables.ledger_postings), tables)
 
 
-def period_changes(panel: DataFrame, comparisons=QUARTERLY_COMPARISONS) -> DataFrame:
-    """Panel rows times comparisons, with ``base_`` and ``chg_`` of every corporate measure."""
-    return with_changes(row_baselines(panel, attr.CORPORATE_MEASURES, comparisons), attr.CORPORATE_MEASURES)
+def period_changes(panel: DataFrame, comparisons=QUARTERLY_COMPARISONS, align: str = "rows") -> DataFrame:
+    """Panel rows times comparisons, with ``base_`` and ``chg_`` of every corporate measure.
+
+    ``align="rows"`` counts the company's own rows (a missing quarter makes the
+    baseline reach further back); ``align="calendar"`` counts calendar
+    quarters (a missing quarter gives no baseline).
+    """
+    if align == "rows":
+        based = row_baselines(panel, attr.CORPORATE_MEASURES, comparisons)
+    elif align == "calendar":
+        based = calendar_scoring_baselines(panel, attr.CORPORATE_MEASURES, comparisons)
+    else:
+        raise ValueError(f"align must be 'rows' or 'calendar', not {align!r}")
+    return with_changes(based, attr.CORPORATE_MEASURES)
 
 
 def score_changes(changes: DataFrame) -> DataFrame:
@@ -75,9 +92,9 @@ def score_changes(changes: DataFrame) -> DataFrame:
     return attr.drop_work_columns(attr.impacts(grown, attr.CORPORATE_MODEL))
 
 
-def score_panel(panel: DataFrame, comparisons=QUARTERLY_COMPARISONS) -> DataFrame:
+def score_panel(panel: DataFrame, comparisons=QUARTERLY_COMPARISONS, align: str = "rows") -> DataFrame:
     """Every column of the scoring chain for every panel row and comparison (lazy)."""
-    return score_changes(period_changes(panel, comparisons))
+    return score_changes(period_changes(panel, comparisons, align))
 
 
 def corporate_scored(tables: Tables, comparisons=QUARTERLY_COMPARISONS) -> DataFrame:

@@ -191,3 +191,18 @@ def test_bank_conflicting_rows_fail(spark):
     rows = [("ABCD", "SOCB", "2024Q1", *([1.0] * 8)), ("ABCD", "SOCB", "2024Q1", *([2.0] * 8))]
     with pytest.raises(Exception, match="conflicting"):
         bank_quarterly_panel(spark.createDataFrame(rows, ddl)).collect()
+
+
+def test_calendar_aligned_scoring_leaves_gaps_without_baseline(spark):
+    quarters = [(2023, 1), (2023, 2), (2023, 3), (2023, 4), (2024, 1), (2024, 3)]  # 2024Q2 is missing
+    panel = make_panel(spark, quarters, [10e9, 20e9, 30e9, 40e9, 50e9, 200e9])
+    rows = {(r["comparison"], r["year"], r["quarter"]): r for r in corp.score_panel(panel, align="calendar").collect()}
+    assert rows[("QoQ", 2024, 3)]["base_pbt"] is None and rows[("QoQ", 2024, 3)]["total_score"] is None
+    assert rows[("QoQ", 2024, 1)]["base_pbt"] == 40e9
+    assert rows[("T12M", 2024, 1)]["base_pbt"] == pytest.approx(25e9)
+    assert rows[("T12M", 2024, 3)]["base_pbt"] is None  # 2024Q2 missing from the four previous quarters
+    assert rows[("YoY", 2024, 3)]["base_pbt"] == 30e9
+    by_rows = {(r["comparison"], r["year"], r["quarter"]): r for r in corp.score_panel(panel).collect()}
+    assert by_rows[("QoQ", 2024, 3)]["base_pbt"] == 50e9  # counting rows reaches over the gap
+    with pytest.raises(ValueError):
+        corp.score_panel(panel, align="weekly")
