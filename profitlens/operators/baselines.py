@@ -27,7 +27,7 @@ ROW_COMPARISONS = {"T12M": (1, 2, 3, 4), "QoQ": (1,), "YoY": (4,), "PY": (1,)}
 # Calendar comparison name -> exact number of quarters back.
 CALENDAR_OFFSETS = {"QoQ": 1, "YoY": 4}
 # Calendar-aligned comparison name -> quarters back, for scoring ("T12M" averages the four previous quarters).
-CALENDAR_COMPARISONS = {"T12M": (1, 2, 3, 4), "QoQ": (1,), "YoY": (4,)}
+CALENDAR_COMPARISONS = {"T12M": (1, 2, 3, 4), "QoQ": (1,), "YoY": (4,), "PY": (1,)}
 
 QUARTERLY_COMPARISONS = ("T12M", "QoQ", "YoY")
 
@@ -124,7 +124,8 @@ def calendar_scoring_baselines(
 
     ``QoQ`` is exactly the previous quarter, ``YoY`` exactly four quarters back
     and ``T12M`` the mean of the four previous calendar quarters, NULL unless
-    all four exist with a value. A gap in an entity's history gives NULL
+    all four exist with a value; on a yearly panel ordered by year, ``PY`` is
+    exactly the previous year. A gap in an entity's history gives NULL
     baselines instead of reaching further back. Same single window as the
     row-based version: range frames on the dense quarter index.
     """

@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitlens.operators import attribution as attr
-from profitlens.operators.baselines import QUARTERLY_COMPARISONS, row_baselines, with_changes
+from profitlens.operators.baselines import (
+    QUARTERLY_COMPARISONS,
+    calendar_scoring_baselines,
+    row_baselines,
+    with_changes,
+)
 from profitlens.operators.panel import bank_quarterly_panel, bank_yearly_panel, malformed_bank_quarters
 from profitlens.sources.sinks import read_table_back, write_sorted_table
 from profitlens.sources.tables import Tables
@@ -47,10 +52,20 @@ BANK_YEARLY_TABLE_COLUMNS = {
 }
 
 
-def score_bank_panel(panel: DataFrame, comparisons, order: str) -> DataFrame:
-    """Baselines, contributions, scores, growth and impacts for a bank panel (lazy)."""
+def score_bank_panel(panel: DataFrame, comparisons, order: str, align: str = "rows") -> DataFrame:
+    """Baselines, contributions, scores, growth and impacts for a bank panel (lazy).
+
+    ``align="rows"`` counts the bank's own rows; ``align="calendar"`` counts
+    calendar periods, so a missing quarter (or year) gives no baseline.
+    """
     measures = attr.BANK_MEASURES_FOR_BASELINE
-    changes = with_changes(row_baselines(panel, measures, comparisons, order=order), measures)
+    if align == "rows":
+        based = row_baselines(panel, measures, comparisons, order=order)
+    elif align == "calendar":
+        based = calendar_scoring_baselines(panel, measures, comparisons, order=order)
+    else:
+        raise ValueError(f"align must be 'rows' or 'calendar', not {align!r}")
+    changes = with_changes(based, measures)
     scored = attr.score(attr.bank_contributions(changes), attr.BANK_MODEL)
     grown = scored.withColumns(
         {"pbt_change": F.col("chg_pbt"), "pbt_growth_pct": attr.growth_pct(F.col("chg_pbt"), F.col("base_pbt"))}

@@ -103,3 +103,15 @@ def test_bank_identities(spark):
         assert abs(r["nii_score"] + r["fee_score"] - r["top_line_score"]) <= 0.15 + 1e-9
         assert abs(r["opex_score"] + r["provision_score"] - r["cost_score"]) <= 0.15 + 1e-9
         assert abs(r["nim_score"] + r["loan_score"] - r["nii_score"]) <= 0.15 + 1e-9
+
+
+def test_bank_calendar_alignment_skips_missing_quarters(spark):
+    rows = [r for r in bank_rows(seed=3, banks=2, quarters=10) if not (r[0] == "B00" and r[3] == 2017 and r[4] == 2)]
+    panel = bank_components(spark.createDataFrame(rows, BANK_DDL))
+    cal = bank_plan.score_bank_panel(panel, ("QoQ",), order="period_idx", align="calendar")
+    after_gap = cal.where((F.col("ticker") == "B00") & (F.col("date_quarter") == "2017Q3")).collect()[0]
+    assert after_gap["pbt_change"] is None and after_gap["total_score"] is None
+    by_rows = bank_plan.score_bank_panel(panel, ("QoQ",), order="period_idx")
+    assert by_rows.where((F.col("ticker") == "B00") & (F.col("date_quarter") == "2017Q3")).collect()[0]["pbt_change"] is not None
+    same = cal.where(F.col("ticker") == "B01").select("date_quarter", "total_score").collect()
+    assert sorted(same) == sorted(by_rows.where(F.col("ticker") == "B01").select("date_quarter", "total_score").collect())
