@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from profitlens.llm.byte_pair_counts import count_tokens
+from profitlens.llm.mixing import mix_sources
 from profitlens.llm.packing import pack_documents
+from profitlens.llm.sharding import assign_shards
 from profitlens.llm.tables import read_table
 
 
@@ -17,3 +19,13 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in training windows of 2,048 tokens."""
     return pack_documents(read_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of 16 shards of equal row counts, equal texts together."""
+    return assign_shards(read_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes from every document, against its source's target."""
+    return mix_sources(read_table(spark, folder, "documents", "doc_id", "text", "source")).drop("copies", "text_crc32")
