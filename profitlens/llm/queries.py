@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profitlens.llm.byte_pair_counts import count_tokens
 from profitlens.llm.mixing import mix_sources
+from profitlens.llm.near_duplicates import near_duplicates
 from profitlens.llm.packing import pack_documents
 from profitlens.llm.sharding import assign_shards
 from profitlens.llm.tables import read_table
@@ -29,3 +30,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from every document, against its source's target."""
     return mix_sources(read_table(spark, folder, "documents", "doc_id", "text", "source")).drop("copies", "text_crc32")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component of near copies (85 % of five-word shingles shared) and whether it stays."""
+    return near_duplicates(read_table(spark, folder, "documents", "doc_id", "text"))
