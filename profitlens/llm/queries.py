@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from profitlens.llm.byte_pair_counts import count_tokens
+from profitlens.llm.line_quality import judge_quality, train_line_field
 from profitlens.llm.mixing import mix_sources
 from profitlens.llm.near_duplicates import near_duplicates
 from profitlens.llm.packing import pack_documents
 from profitlens.llm.sharding import assign_shards
 from profitlens.llm.tables import read_table
+from profitlens.llm.toxicity import grade_toxicity, train_toxicity
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +37,16 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's component of near copies (85 % of five-word shingles shared) and whether it stays."""
     return near_duplicates(read_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's word and line counts and whether its content share keeps it."""
+    documents = read_table(spark, folder, "documents", "doc_id", "text")
+    field = train_line_field(documents, read_table(spark, folder, "labels", "doc_id", "quality"))
+    return judge_quality(documents, field).drop("text")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected severity and grade of toxicity."""
+    documents = read_table(spark, folder, "documents", "doc_id", "text")
+    return grade_toxicity(documents, train_toxicity(documents, read_table(spark, folder, "labels", "doc_id", "toxic")))
