@@ -9,6 +9,7 @@ from profitlens.llm.line_quality import judge_quality, train_line_field
 from profitlens.llm.mixing import mix_sources
 from profitlens.llm.near_duplicates import near_duplicates
 from profitlens.llm.packing import pack_documents
+from profitlens.llm.personal_data import find_personal_data
 from profitlens.llm.sharding import assign_shards
 from profitlens.llm.tables import read_table
 from profitlens.llm.toxicity import grade_toxicity, train_toxicity
@@ -50,3 +51,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's expected severity and grade of toxicity."""
     documents = read_table(spark, folder, "documents", "doc_id", "text")
     return grade_toxicity(documents, train_toxicity(documents, read_table(spark, folder, "labels", "doc_id", "toxic")))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, well-formed or given away by its surroundings."""
+    return find_personal_data(read_table(spark, folder, "documents", "doc_id", "text")).drop("text_hash")

@@ -18,14 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
+STEMS = range(4, 9)  # letters of the word beginnings that stand for inflected forms
 GRADES = 3
 TRAINING_DOCUMENTS = 10_000
-TRAINING_WORDS = 5_000  # training documents have at most so many words
 VOCABULARY = 500
 LEAST_DOCUMENTS = 3
+LEAST_SHARE = 0.01  # of the toxic training documents, for a telling word
 LEAST_SURPRISE = 4.0  # standard deviations by which a word must prefer toxic documents
 
 
+def word_features(word: str) -> list[str]:
+    """A word and its beginnings, which end in a star."""
+    return [word, *(word[:letters] + "*" for letters in STEMS if letters <= len(word))]
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
@@ -37,10 +43,22 @@ class OrdinalModel:
     weights: dict[str, float]
     thresholds: np.ndarray
 
+    def __post_init__(self):
+        self.beginnings = {feature.rstrip("*")[: STEMS[0]] for feature in self.weights}
+
+    def features(self, text: str | None) -> Counter:
+        """How often each weighted feature occurs in a text."""
+        words = Counter(word for word in WORD.findall((text or "").lower()) if word[: STEMS[0]] in self.beginnings)
+        counts: Counter = Counter()
+        for word, count in words.items():
+            for feature in word_features(word):
+                if feature in self.weights:
+                    counts[feature] += count
+        return counts
+
     def chances(self, text: str | None) -> np.ndarray:
         """The chance of each grade from 1 up being reached."""
-        counts = Counter(word for word in WORD.findall((text or "").lower()) if word in self.weights)
-        score = sum(self.weights[word] * np.log1p(count) for word, count in counts.items())
+        score = sum(self.weights[feature] * np.log1p(count) for feature, count in sorted(self.features(text).items()))
         return _sigmoid(score - self.thresholds)
 
 
@@ -68,31 +86,43 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> OrdinalModel:
     """Fit the model on at most TRAINING_DOCUMENTS labelled documents (doc_id, toxic 0 or 1).
 
     Toxic documents get a grade from 1 to 3 by how many telling words they
-    hold, in three groups of equal size. Telling words prefer toxic documents
-    by LEAST_SURPRISE standard deviations. Without such words no document is toxic.
+    hold, in three groups of equal size. Telling words (or
+    beginnings of words, as many languages inflect them) prefer toxic documents
+    by LEAST_SURPRISE standard deviations and occur in enough of them; equal
+    texts count once. Without such words no document is toxic.
     """
     chosen = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(TRAINING_DOCUMENTS)
-    words = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: w != "")
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", words.alias("words")).where(F.size("words") <= TRAINING_WORDS).cache()
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text").distinct().cache()
     size, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     share = toxic / size if size else 0.0
-    surprise = (F.col("hits") - share * F.col("n")) / F.sqrt(F.col("n") * share * (1 - share))
+
+    def distinct_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = ((kind, feature) for kind, text in zip(batch["toxic"], batch["text"]) for feature in {f for w in set(WORD.findall((text or "").lower())) for f in word_features(w)})
+            yield pd.DataFrame(list(found), columns=["toxic", "feature"])
+
     telling = []
     if 0 < share < 1:
-        seen = sample.select("toxic", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("hits"))
-        best = seen.where(F.col("hits") >= LEAST_DOCUMENTS).withColumn("surprise", surprise).where(F.col("surprise") >= LEAST_SURPRISE)
-        telling = sorted(r["word"] for r in best.orderBy(F.desc("surprise"), "word").limit(VOCABULARY).collect())
+        surprise = (F.col("hits") - share * F.col("n")) / F.sqrt(F.col("n") * share * (1 - share))
+        seen = sample.mapInPandas(distinct_features, "toxic int, feature string").groupBy("feature").agg(F.count("*").alias("n"), F.sum("toxic").alias("hits"))
+        best = seen.where(F.col("hits") >= max(LEAST_DOCUMENTS, LEAST_SHARE * toxic)).withColumn("surprise", surprise).where(F.col("surprise") >= LEAST_SURPRISE)
+        telling = sorted(r["feature"] for r in best.orderBy(F.desc("surprise"), "feature").limit(VOCABULARY).collect())
     if not telling:
         sample.unpersist()
         return OrdinalModel({}, np.full(GRADES, 40.0))
-    known = F.array(*map(F.lit, telling))
-    rows = sample.select("toxic", F.filter("words", lambda w: F.array_contains(known, w)).alias("found")).collect()  # bounded by the sample
+    finder = OrdinalModel(dict.fromkeys(telling, 1.0), np.zeros(GRADES))
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"toxic": batch["toxic"], "found": [dict(finder.features(text)) for text in batch["text"]]})
+
+    rows = sample.mapInPandas(counted, "toxic int, found map<string,int>").collect()  # bounded by the sample and the vocabulary
     sample.unpersist()
     place = {word: at for at, word in enumerate(telling)}
     counts = np.zeros((len(rows), len(telling)), np.float32)
     for at, row in enumerate(rows):
-        for word in row["found"]:
-            counts[at, place[word]] += 1
+        for word, count in row["found"].items():
+            counts[at, place[word]] = count
     is_toxic = np.array([r["toxic"] for r in rows]) == 1
     total = counts.sum(axis=1)
     grades = np.where(is_toxic, 1 + np.searchsorted(np.quantile(total[is_toxic], [1 / 3, 2 / 3]), total), 0)
