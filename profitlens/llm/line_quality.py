@@ -193,3 +193,10 @@ def judge_quality(documents: DataFrame, field: LineField, least_content: float =
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("content_share") >= least_content))
     )
+
+
+def content_documents(documents: DataFrame, field: LineField) -> DataFrame:
+    """The documents that ``judge_quality`` keeps, with exactly their own columns."""
+    plain = [c if c == "text" else f"column_{at}" for at, c in enumerate(documents.columns)]
+    kept = judge_quality(documents.toDF(*plain), field).where("kept")
+    return kept.select(*plain).toDF(*documents.columns)

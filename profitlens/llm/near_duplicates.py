@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitlens.llm.components import connected_components
@@ -206,3 +206,15 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     return rows.join(changed, "same", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), F.coalesce(F.col("component") == F.col("doc_id"), F.lit(True)).alias("kept")
     )
+
+
+def without_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
+    """One document of every component, the one with the smallest doc_id; all columns stay.
+
+    Of rows that share a doc_id one stays. Rows without doc_id stay unless they repeat a text.
+    """
+    removed = near_duplicates(documents, percent).where("not kept").select(F.col("doc_id").cast("string").alias("_key")).distinct()
+    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.xxhash64("text")))
+    left = documents.withColumn("_key", key).join(removed, "_key", "left_anti")
+    first = F.row_number().over(Window.partitionBy("_key").orderBy("text"))
+    return left.withColumn("_place", first).where("_place = 1").select(*documents.columns)

@@ -170,8 +170,13 @@ def redact(text: str, spans: str) -> str:
 
 
 def redact_documents(documents: DataFrame) -> DataFrame:
-    """The documents with all personal data in their texts replaced; other columns stay. A null text stays null."""
+    """The documents with all personal data in their texts replaced; a column n_chars follows the new texts, other columns stay.
+
+    A null text stays null.
+    """
     spans = find_personal_data(documents).where("spans <> ''").groupBy("text_hash").agg(F.min("spans").alias("_spans")).withColumnRenamed("text_hash", "_hash")
     replace = F.pandas_udf(lambda text, own: pd.Series([redact(t, s) if s else t for t, s in zip(text, own)]), "string")
     joined = documents.join(spans, F.xxhash64(documents["text"]) == F.col("_hash"), "left")
-    return joined.select(*(F.when(F.col("_spans").isNull(), documents[c]).otherwise(replace(documents[c], F.coalesce("_spans", F.lit("")))).alias(c) if c == "text" else documents[c] for c in documents.columns))
+    text = F.when(F.col("_spans").isNull(), documents["text"]).otherwise(replace(documents["text"], F.coalesce("_spans", F.lit(""))))
+    redacted = joined.select(*(text.alias(c) if c == "text" else documents[c] for c in documents.columns))
+    return redacted.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType)) if "n_chars" in documents.columns else redacted

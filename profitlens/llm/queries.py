@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from profitlens.llm.byte_pair_counts import count_tokens
+from profitlens.llm.license_scan import scan_licenses, train_license_model
 from profitlens.llm.line_quality import judge_quality, train_line_field
 from profitlens.llm.mixing import mix_sources
 from profitlens.llm.near_duplicates import near_duplicates
@@ -13,6 +14,7 @@ from profitlens.llm.personal_data import find_personal_data
 from profitlens.llm.sharding import assign_shards
 from profitlens.llm.tables import read_table
 from profitlens.llm.toxicity import grade_toxicity, train_toxicity
+from profitlens.llm.vector_tree import nearest_neighbours
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +58,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds personal data, well-formed or given away by its surroundings."""
     return find_personal_data(read_table(spark, folder, "documents", "doc_id", "text")).drop("text_hash")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return nearest_neighbours(read_table(spark, folder, "embeddings", "vec_id", "embedding"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph of every document that states a licence, with its family."""
+    documents = read_table(spark, folder, "documents", "doc_id", "text")
+    return scan_licenses(documents, train_license_model(documents))
