@@ -15,7 +15,7 @@ memory.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitlens.functions import nan_to_null, quarter_end_date
@@ -48,29 +48,25 @@ def resolve_lines(postings: DataFrame) -> DataFrame:
     Re-delivered copies of a posting do not change any of these. Unused outputs
     are pruned by the optimizer, so callers pay only for what they select.
 
-    Two hash aggregates with fixed-width buffers do the work: per (line,
-    instant) the posting with the largest (smallest) id, then per line the
-    instant that is latest (earliest). Grouping first by instant keeps a hot
-    line spread over many tasks, and both levels combine map-side.
+    Two hash aggregates with fixed-width buffers do the work: one drops
+    re-delivered copies, the next picks each line's first and last posting by
+    one number that orders them by instant and then by id. Both combine
+    map-side, so a line with very many postings shrinks before it is shuffled.
     """
     rows = valid_postings(postings).select(
         *LINE_KEY, "posted_at", "posting_id", nan_to_null("value").alias("value")
     )
-    per_instant = rows.groupBy(*LINE_KEY, "posted_at").agg(
-        F.max("posting_id").alias("hi_id"),
-        F.max_by("value", "posting_id").alias("hi_value"),
-        F.min("posting_id").alias("lo_id"),
-        F.min_by("value", "posting_id").alias("lo_value"),
-        F.count_distinct("posting_id").alias("ids"),
-    )
-    per_line = per_instant.groupBy(*LINE_KEY).agg(
+    postings_once = rows.groupBy(*LINE_KEY, "posted_at", "posting_id").agg(F.max("value").alias("value"))
+    instant = F.unix_micros("posted_at").cast("decimal(18,0)") * F.lit("10000000000000000000").cast("decimal(20,0)")
+    order = (instant + F.col("posting_id").cast("decimal(19,0)")).cast("decimal(38,0)")
+    per_line = postings_once.withColumn("order", order).groupBy(*LINE_KEY).agg(
         F.max("posted_at").alias("hi_at"),
-        F.max_by("hi_id", "posted_at").alias("hi_id"),
-        F.max_by("hi_value", "posted_at").alias("hi_value"),
+        F.max_by("posting_id", "order").alias("hi_id"),
+        F.max_by("value", "order").alias("hi_value"),
         F.min("posted_at").alias("lo_at"),
-        F.min_by("lo_id", "posted_at").alias("lo_id"),
-        F.min_by("lo_value", "posted_at").alias("lo_value"),
-        F.sum("ids").alias("revisions"),
+        F.min_by("posting_id", "order").alias("lo_id"),
+        F.min_by("value", "order").alias("lo_value"),
+        F.count(F.lit(1)).alias("revisions"),
     )
     return per_line.select(
         *LINE_KEY,
@@ -80,6 +76,11 @@ def resolve_lines(postings: DataFrame) -> DataFrame:
     )
 
 
+def mapped_postings(postings: DataFrame, line_codes: DataFrame) -> DataFrame:
+    """Postings whose code feeds a model line; the others need no resolving where only the model is wanted."""
+    return postings.join(line_codes.where(F.col("line").isNotNull()).select("keycode"), "keycode", "left_semi")
+
+
 def current_ledger(postings: DataFrame) -> DataFrame:
     """Current value of every valid ledger line (latest posting wins)."""
     lines = resolve_lines(postings)
@@ -157,8 +158,8 @@ def ledger_quality_report(postings: DataFrame, line_codes: DataFrame) -> DataFra
     Reason rows count distinct postings (share of all distinct postings); the
     ``redelivered`` row counts rows repeating an earlier row (share of all rows).
     The postings are scanned once: one grouped aggregate gives, per outcome,
-    distinct postings and rows; a window over those few outcome rows adds the
-    totals, and the first outcome row also emits the ``redelivered`` row.
+    distinct postings and rows; those few outcome rows are gathered into one, which
+    adds the totals and the ``redelivered`` row.
     """
     classified = quarantine_reason(postings, line_codes).select(
         F.coalesce("reason", F.lit("ok")).alias("reason"), "posting_id"
@@ -166,28 +167,19 @@ def ledger_quality_report(postings: DataFrame, line_codes: DataFrame) -> DataFra
     per_reason = classified.groupBy("reason").agg(
         F.count_distinct("posting_id").alias("postings"), F.count(F.lit(1)).alias("rows")
     )
-    # At most six outcome rows: windows without partitions are bounded here.
-    everything = Window.partitionBy()
-    with_totals = per_reason.select(
-        "reason",
-        "postings",
-        F.sum("postings").over(everything).alias("all_postings"),
-        F.sum("rows").over(everything).alias("all_rows"),
-        F.row_number().over(everything.orderBy("reason")).alias("_first"),
-    )
-    own = F.struct(
-        F.col("reason"),
-        F.col("postings").cast("bigint").alias("postings"),
-        (F.col("postings") / F.col("all_postings")).cast("double").alias("share"),
+    # At most six outcome rows, gathered so that an empty ledger still reports its repeats.
+    gathered = per_reason.agg(
+        F.sort_array(F.collect_list(F.struct("reason", "postings"))).alias("outcomes"),
+        F.coalesce(F.sum("postings"), F.lit(0)).alias("all_postings"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("all_rows"),
     )
     repeats = F.col("all_rows") - F.col("all_postings")
-    redelivered = F.struct(
-        F.lit("redelivered").alias("reason"),
-        repeats.cast("bigint").alias("postings"),
-        F.try_divide(repeats, F.col("all_rows")).cast("double").alias("share"),
-    )
-    emitted = F.when(F.col("_first") == 1, F.array(own, redelivered)).otherwise(F.array(own))
-    return with_totals.select(F.inline(emitted))
+
+    def outcome(reason: Column, postings: Column, whole: Column) -> Column:
+        return F.struct(reason.alias("reason"), postings.cast("bigint").alias("postings"), F.try_divide(postings, whole).cast("double").alias("share"))
+
+    own = F.transform("outcomes", lambda o: outcome(o["reason"], o["postings"], F.col("all_postings")))
+    return gathered.select(F.inline(F.concat(own, F.array(outcome(F.lit("redelivered"), repeats, F.col("all_rows"))))))
 
 
 def interest_alias_conflicts(current: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from profitlens.functions import mean_of_tenths, round1, safe_div, share_r1
+from profitlens.functions import mean_of_tenths, round1, safe_div, share_r1, tenths
 
 # Main corporate components and their driver labels, in tie-break order.
 CORPORATE_DRIVERS = (
@@ -221,7 +221,7 @@ def identity_checks(rows: DataFrame, model: str, sub_checks: list[tuple[list[str
     """Per comparison: how many scored rows break each documented identity.
 
     * total score within ``tolerance`` of +100 or -100;
-    * sub-scores add up to their parent score (``sub_checks``: ``([subs], parent)``);
+    * sub-scores add up to their parent score, in exact tenths (``sub_checks``: ``([subs], parent)``);
     * total impact equals profit growth.
     """
     scored = rows.where(F.col("total_score").isNotNull())
@@ -229,10 +229,10 @@ def identity_checks(rows: DataFrame, model: str, sub_checks: list[tuple[list[str
     total_ok = (F.abs(total - F.lit(100.0)) <= F.lit(tolerance)) | (F.abs(total + F.lit(100.0)) <= F.lit(tolerance))
     sub_off = None
     for subs, parent in sub_checks:
-        parts = F.col(subs[0])
+        parts = tenths(subs[0])
         for s in subs[1:]:
-            parts = parts + F.col(s)
-        off = F.abs(parts - F.col(parent)) > F.lit(tolerance)
+            parts = parts + tenths(s)
+        off = F.abs(parts - tenths(parent)) > F.lit(round(10 * tolerance))
         sub_off = off if sub_off is None else (sub_off | off)
     capped = F.count_if(F.col("capped")) if has_cap else F.lit(0).cast("bigint")
     agg = scored.groupBy("comparison").agg(

@@ -20,7 +20,7 @@ from profitlens.operators.baselines import (
     row_baselines,
     with_changes,
 )
-from profitlens.operators.ledger import current_ledger, ledger_quarantine
+from profitlens.operators.ledger import current_ledger, ledger_quarantine, mapped_postings
 from profitlens.operators.panel import corporate_components, corporate_panel, cost_ratios
 from profitlens.sources.sinks import read_table_back, write_sorted_table
 from profitlens.sources.tables import Tables
@@ -59,7 +59,7 @@ def panel_from_ledger(current: DataFrame, tables: Tables) -> DataFrame:
 
 def corporate_panel_frame(tables: Tables) -> DataFrame:
     """Corporate panel (current figures) with components and cost ratios."""
-    return panel_from_ledger(current_ledger(tables.ledger_postings), tables)
+    return panel_from_ledger(current_ledger(mapped_postings(tables.ledger_postings, tables.line_codes)), tables)
 
 
 def period_changes(panel: DataFrame, comparisons=QUARTERLY_COMPARISONS, align: str = "rows") -> DataFrame:

@@ -7,7 +7,7 @@ lazy DataFrame with a fixed column order; nothing is collected. Jobs that
 persist results (the scoring jobs, quarantine tables, exports) write under the
 session's shared folder (``spark.checkpoint.dir``) and return what they
 wrote, read back. Screens read the scored tables a :class:`Workload` writes
-once per session and folder.
+once per session and state of the input files.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ from profitlens.operators.rankings import last_n_per_key, rank_within, top_k
 from profitlens.plans import bank as bank_plan
 from profitlens.plans import corporate as corp
 from profitlens.session import output_path
-from profitlens.sources.sinks import read_table_back, write_single_csv
+from profitlens.sources.sinks import input_files, read_table_back, write_single_csv
 from profitlens.sources.tables import Tables
 from profitlens.streaming.ledger_upsert import run_ledger_upsert
 from profitlens.streaming.rescore import run_incremental_rescore
@@ -67,6 +67,7 @@ class Workload:
         self.spark = spark
         self.tables = Tables.load(spark, root)
         self._lock = threading.RLock()
+        self.inputs = input_files(spark, root)
         self._stored: dict[str, DataFrame] = {}
         self._store_root = output_path(spark, "scored", uuid.uuid4().hex)
 
@@ -98,7 +99,7 @@ class Workload:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return corp.panel_from_ledger(self.current, self.tables)
+        return corp.corporate_panel_frame(self.tables)
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -124,16 +125,19 @@ _WORKLOADS_LOCK = threading.Lock()
 
 
 def workload(spark: SparkSession, root: str) -> Workload:
-    """The shared :class:`Workload` of ``root`` in this session (safe to call from several threads)."""
+    """The shared :class:`Workload` of ``root`` in this session (safe to call from several threads).
+
+    It is built anew once an input file was added, removed or rewritten.
+    """
     with _WORKLOADS_LOCK:
         per_session = _WORKLOADS.setdefault(spark, {})
-        if root not in per_session:
+        if root not in per_session or per_session[root].inputs != input_files(spark, root):
             per_session[root] = Workload(spark, root)
         return per_session[root]
 
 
 def forget_workloads(spark: SparkSession) -> None:
-    """Drop the shared plans and stored tables of a session (after the input files changed)."""
+    """Drop the shared plans and stored tables of a session (to free their plans)."""
     with _WORKLOADS_LOCK:
         _WORKLOADS.pop(spark, None)
 

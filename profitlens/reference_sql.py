@@ -822,16 +822,16 @@ ATTRIBUTION_IDENTITY_CHECKS_SQL = "\nUNION ALL\n".join(
     [
         identity_sql(
             "corporate", f"({CORPORATE_SCORING_JOB_SQL})",
-            "abs(revenue_growth_score + margin_expansion_score - gross_margin_score) > 0.1", "CAST(0 AS BIGINT)",
+            "abs(round(revenue_growth_score * 10) + round(margin_expansion_score * 10) - round(gross_margin_score * 10)) > 1", "CAST(0 AS BIGINT)",
         ),
         identity_sql(
             "bank", BANK_QUARTERLY_ALL,
-            "abs(nii_score + fee_score - top_line_score) > 0.1 OR abs(opex_score + provision_score - cost_score) > 0.1",
+            "abs(round(nii_score * 10) + round(fee_score * 10) - round(top_line_score * 10)) > 1 OR abs(round(opex_score * 10) + round(provision_score * 10) - round(cost_score * 10)) > 1",
             "count(*) FILTER (WHERE capped)",
         ),
         identity_sql(
             "bank", BANK_YEARLY_ALL,
-            "abs(nii_score + fee_score - top_line_score) > 0.1 OR abs(opex_score + provision_score - cost_score) > 0.1",
+            "abs(round(nii_score * 10) + round(fee_score * 10) - round(top_line_score * 10)) > 1 OR abs(round(opex_score * 10) + round(provision_score * 10) - round(cost_score * 10)) > 1",
             "count(*) FILTER (WHERE capped)",
         ),
     ]

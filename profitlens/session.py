@@ -47,13 +47,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     This is the folder named by ``spark.checkpoint.dir``. Only when a session
-    has none (a laptop or a test) is a fresh local folder created and
-    registered, so that ``DataFrame.checkpoint()`` works the same way.
+    has none and runs in one process (a laptop or a test) is a fresh local folder
+    created and registered, so that ``DataFrame.checkpoint()`` works the same
+    way. On a cluster such a folder would be a different one on every machine,
+    so a missing setting is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="profitlens-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)

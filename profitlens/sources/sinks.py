@@ -1,9 +1,9 @@
 """Writers for scored tables and exports.
 
 Scored tables are written partitioned by their period column and sorted by
-ticker inside each period: ``repartitionByRange`` spreads the rows over
-evenly sized tasks (no single task per period), and each output file is
-sorted and covers its own ticker range. Writes use ``overwrite`` so a rerun
+ticker inside each file. Rows are dealt out by hash, so the plan that makes
+them runs once (ranges would need a sample first), and a period is spread over
+several tasks. Writes use ``overwrite`` so a rerun
 replaces the table instead of adding to it.
 """
 
@@ -12,8 +12,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from profitlens.sources.tables import typed
+from profitlens.sources.tables import TABLE_COLUMNS, typed
+
+# Files that the rows of one partition folder are spread over.
+FILES_PER_FOLDER = 4
 
 
 def write_sorted_table(
@@ -26,7 +30,9 @@ def write_sorted_table(
     """Write ``df`` sorted by ``sort_by`` (within ``partition_by`` folders), replacing ``path``."""
     order = ([partition_by] if partition_by else []) + sort_by
     # Static overwrite replaces the whole table even if the session prefers dynamic partition overwrite.
-    writer = df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite")
+    part = F.pmod(F.xxhash64(sort_by[0]), F.lit(FILES_PER_FOLDER))
+    dealt = df.repartition(partition_by, part) if partition_by else df.repartition(sort_by[0])
+    writer = dealt.sortWithinPartitions(*order).write.mode("overwrite")
     writer = writer.option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -48,6 +54,19 @@ def hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def input_files(spark: SparkSession, root: str) -> frozenset[tuple[str, int, int]]:
+    """Path, size and modification time of every file of the input tables in ``root``."""
+    found = set()
+    for name in TABLE_COLUMNS:
+        fs, path = hadoop_fs(spark, f"{root.rstrip('/')}/{name}.parquet")
+        if fs.exists(path):
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                file = files.next()
+                found.add((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return frozenset(found)
+
+
 def write_single_csv(df: DataFrame, folder: str, file_name: str, order_by: list[str]) -> str:
     """Write ``df`` as one CSV file with a header at ``folder/file_name``, replacing it.
 
