@@ -3,7 +3,8 @@
 Vectors get one more component that gives all of them the same length, so the
 largest inner product is the smallest distance. Best-bin-first traversal keeps
 the tree's open branches in a priority queue and visits the nearest leaf
-first. How many leaves a query visits is widened until calibration queries
+first; once a query has its first results, further leaves only return rows
+that improve on them. How many leaves a query visits is widened until calibration queries
 reach the recall asked for.
 """
 
@@ -25,6 +26,7 @@ SAMPLE = 50_000  # vectors that the tree is fitted on
 LEAF_ROWS = 1000  # rows that a leaf should hold
 LEAST_SAMPLED = 16  # sampled vectors that a leaf needs, which bounds the number of leaves
 CHUNK_ROWS = 5_000  # rows of one leaf that are compared in one group
+FIRST_VISITS = 8  # leaves whose best rows set the score that rows of further leaves must reach
 CALIBRATION = 200  # queries held against all vectors
 
 
@@ -105,16 +107,15 @@ def grow_tree(sample: np.ndarray, longest: float, leaves: int) -> VectorTree:
 
 
 def _best(queries: pd.DataFrame, rows: pd.DataFrame, count: int) -> pd.DataFrame:
-    """The ``count`` rows nearest to each query among these rows, without the query itself."""
+    """The ``count`` rows nearest to each query among these rows, without the query itself and rows below its ``least`` score."""
     ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["vector"])
     parts = []
-    for query, vector, near in zip(queries["vec_id"], queries["vector"], np.stack(queries["vector"]) @ vectors.T):
+    for query, vector, least, near in zip(queries["vec_id"], queries["vector"], queries["least"], np.stack(queries["vector"]) @ vectors.T):
         near[ids == query] = -np.inf
-        if len(near) > count:  # all that might tie with the last one
-            edge = np.partition(near, -count)[-count]
-            chosen = np.flatnonzero(near >= edge - 1e-9 * (1 + abs(edge)))
-        else:
-            chosen = np.arange(len(near))
+        edge = max(least, np.partition(near, -count)[-count] if len(near) > count else -np.inf)
+        chosen = np.flatnonzero(near >= edge - 1e-9 * (1 + abs(edge)) if np.isfinite(edge) else near > -np.inf)  # with all that might tie with the last one
+        if not len(chosen):
+            continue
         chosen = chosen[ids[chosen] != query]
         scores = (vectors[chosen] * vector).sum(axis=1)  # the same sum for equal vectors, wherever they are
         first = np.lexsort((ids[chosen], -scores))[:count]
@@ -160,7 +161,7 @@ def nearest_neighbours(embeddings: DataFrame, every: int = 20, count: int = 20,
     index = saved(rows.mapInPandas(stored, "vec_id long, vector array<double>, leaf int"), "leaves")
     queries = rows.where(F.col("vec_id") % every == 0)
 
-    trial = queries.orderBy(F.xxhash64("vec_id")).limit(CALIBRATION).toPandas()
+    trial = queries.orderBy(F.xxhash64("vec_id")).limit(CALIBRATION).toPandas().assign(least=-np.inf)
 
     def exhaustive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -180,12 +181,19 @@ def nearest_neighbours(embeddings: DataFrame, every: int = 20, count: int = 20,
 
     chunks = index.groupBy("leaf").agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("chunks"))
     candidates = index.join(chunks, "leaf").withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.col("chunks")).cast("int"))
-    plans = queries.mapInPandas(planned, "vec_id long, vector array<double>, leaf array<int>").withColumn("leaf", F.explode("leaf"))
+    plans = queries.mapInPandas(planned, "vec_id long, vector array<double>, leaf array<int>").select("vec_id", "vector", F.posexplode("leaf").alias("visit", "leaf"))
     asked = plans.join(chunks, "leaf").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     asked = asked.toDF(*asked.columns)  # columns of its own, as both sides come from the same index
 
     def compared(own: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         return _best(own, stored, count) if len(own) and len(stored) else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    found = asked.groupBy("leaf", "chunk").cogroup(candidates.groupBy("leaf", "chunk")).applyInPandas(compared, schema)
+    def searched(visits: DataFrame) -> DataFrame:
+        return visits.groupBy("leaf", "chunk").cogroup(candidates.groupBy("leaf", "chunk")).applyInPandas(compared, schema)
+
+    found = saved(_ranked(searched(asked.where(F.col("visit") < FIRST_VISITS).withColumn("least", F.lit(float("-inf")))), count).drop("rank"), "first")
+    if visited > FIRST_VISITS:
+        full = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.min("score").alias("least"), F.count("*").alias("n")).where(F.col("n") == count).drop("n")
+        further = asked.where(F.col("visit") >= FIRST_VISITS).join(full, "vec_id", "left").withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
+        found = found.unionAll(searched(further))
     return _ranked(found, count).select("query_id", "rank", "vec_id", "score", F.lit(visited).alias("leaves_visited"))
