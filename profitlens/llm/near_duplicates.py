@@ -65,6 +65,8 @@ def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         batch["n_shingles"] = [len(s) for s in sets]
         batch["same"] = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
         batch["sketch"] = [sketch(s) if len(s) else None for s in sets]
+        # One byte of each token is enough to compare two sketches: different tokens agree in 1 of 256 cases.
+        batch["marks"] = [own[::4] if own else None for own in batch["sketch"]]
         yield batch
 
 
@@ -105,7 +107,7 @@ def _spanning(linked: np.ndarray, nodes: np.ndarray) -> Iterator[tuple]:
 def _similar_sketches(threshold: float):
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _groups(batches, "key"):
-            tokens = np.frombuffer(b"".join(group["sketch"]), "<u4").reshape(len(group), SKETCH_TOKENS)
+            tokens = np.frombuffer(b"".join(group["marks"]), np.uint8).reshape(len(group), SKETCH_TOKENS)
             equal = np.zeros((len(group), len(group)), np.uint8)
             for column in tokens.T:
                 equal += column[:, None] == column
@@ -152,8 +154,8 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     found = []
     for depth in range(1, DEEPEST + 1):
         nodes = saved(entries.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1"), "nodes")
-        small = entries.join(nodes.where(F.col("size") <= SMALL_NODE).select("key"), "key").join(classes.select("node", "sketch"), "node")
-        found.append(small.select("key", "node", "sketch").repartition("key").sortWithinPartitions("key").mapInPandas(_similar_sketches(percent / 100), f"a {kind}, b {kind}"))
+        small = entries.join(nodes.where(F.col("size") <= SMALL_NODE).select("key"), "key").join(classes.select("node", "marks"), "node")
+        found.append(small.select("key", "node", "marks").repartition("key").sortWithinPartitions("key").mapInPandas(_similar_sketches(percent / 100), f"a {kind}, b {kind}"))
         large = nodes.where(F.col("size") > SMALL_NODE)
         if large.isEmpty():
             break
@@ -194,8 +196,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     stay null. Other columns are ignored; an empty table gives an empty result.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
-    rows = saved(documents.select("doc_id", "text").mapInPandas(_sketched, f"doc_id {kind}, n_shingles long, same binary, sketch binary"), "sketches")
-    classes = saved(rows.where("same is not null and doc_id is not null").groupBy("same").agg(F.min("doc_id").alias("node"), F.first("sketch").alias("sketch"), F.count("*").alias("rows")), "classes")
+    rows = saved(documents.select("doc_id", "text").mapInPandas(_sketched, f"doc_id {kind}, n_shingles long, same binary, sketch binary, marks binary"), "sketches")
+    classes = saved(rows.where("same is not null and doc_id is not null").groupBy("same").agg(F.min("doc_id").alias("node"), F.first("sketch").alias("sketch"), F.first("marks").alias("marks"), F.count("*").alias("rows")), "classes")
     groups = saved(connected_components(_candidates(classes, percent)), "groups")
     components = connected_components(_confirmed(documents, groups, percent))
     changed = (
