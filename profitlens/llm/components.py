@@ -18,21 +18,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round is written to the shared folder. Rows with a null are ignored.
     """
     pairs = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
     while True:
         both = pairs.unionAll(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         # A node that is the smallest of its neighbours keeps its own links; the step above covers them.
-        larger = saved(larger.distinct(), "larger")
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a")
         pairs = saved(
             smaller.select(F.col("b").alias("a"), F.col("least").alias("b")).unionAll(smaller.select("a", F.col("least").alias("b"))).where("a <> b").distinct(),
             "pairs",
         )
-        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        # In a star every outer node has one link, and no centre is an outer node.
+        ends = pairs.unionAll(pairs.select(F.col("b").alias("a"), F.lit(None).alias("b")))
+        loose = ends.groupBy("a").agg(F.min("b").alias("least"), F.max("b").alias("most"), F.count("b").alias("links"), F.count("*").alias("ends"))
+        if loose.where("least < most or (links > 0 and links < ends)").count() == 0:
             break
-        before = state
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

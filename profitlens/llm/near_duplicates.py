@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -151,23 +152,22 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
 
     kind = classes.schema["node"].dataType.simpleString()
     entries = classes.select("node", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "sketch").select("node", "tree", F.expr(key("tree", 1)).alias("key"))
-    found = []
+    small, links = [], None
     for depth in range(1, DEEPEST + 1):
         nodes = saved(entries.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1"), "nodes")
-        small = entries.join(nodes.where(F.col("size") <= SMALL_NODE).select("key"), "key").join(classes.select("node", "marks"), "node")
-        found.append(small.select("key", "node", "marks").repartition("key").sortWithinPartitions("key").mapInPandas(_similar_sketches(percent / 100), f"a {kind}, b {kind}"))
+        small.append(entries.join(nodes.where(F.col("size") <= SMALL_NODE).select("key"), "key").select("key", "node"))
         large = nodes.where(F.col("size") > SMALL_NODE)
         if large.isEmpty():
             break
         if depth == DEEPEST:  # sets that share so many tokens are candidates without a look at their sketches
-            found.append(entries.join(large, "key").select(F.col("first").alias("a"), F.col("node").alias("b")))
+            links = entries.join(large, "key").select(F.col("first").alias("a"), F.col("node").alias("b"))
         else:
             deeper = entries.join(large.select("key"), "key").drop("key").join(classes.select("node", "sketch"), "node")
             entries = saved(deeper.select("node", "tree", F.expr(key("tree", depth + 1)).alias("key")), "entries")
-    links = found[0]
-    for more in found[1:]:
-        links = links.unionAll(more)
-    return links
+    # The nodes of all depths are compared in one pass: their keys differ.
+    members = reduce(DataFrame.unionAll, small).join(classes.select("node", "marks"), "node").select("key", "node", "marks")
+    similar = members.repartition("key").sortWithinPartitions("key").mapInPandas(_similar_sketches(percent / 100), f"a {kind}, b {kind}")
+    return similar.unionAll(links) if links else similar
 
 
 def _confirmed(documents: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
