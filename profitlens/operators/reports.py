@@ -160,13 +160,17 @@ def driver_persistence(drivers: DataFrame) -> DataFrame:
     return share_of_total(counted, "quarters", ["ticker"])
 
 
+def growth_bin(growth: str = "pbt_growth_pct", lo: float = -100.0, hi: float = 100.0, bins: int = 40) -> Column:
+    """Number (from 1) of the equal bin over ``[lo, hi]`` that holds the clipped growth; ``hi`` is in the last bin."""
+    g = F.col(growth)
+    clipped = F.when(g > F.lit(hi), F.lit(hi)).when(g < F.lit(lo), F.lit(lo)).otherwise(g)
+    return F.least(F.floor((clipped - F.lit(lo)) / F.lit((hi - lo) / bins)) + F.lit(1), F.lit(bins)).cast("int")
+
+
 def growth_histogram(rows: DataFrame, growth: str = "pbt_growth_pct", lo: float = -100.0, hi: float = 100.0, bins: int = 40) -> DataFrame:
     """Counts in equal bins over ``[lo, hi]`` after clipping; ``hi`` itself falls in the last bin."""
     width = (hi - lo) / bins
-    g = F.col(growth)
-    clipped = F.when(g > F.lit(hi), F.lit(hi)).when(g < F.lit(lo), F.lit(lo)).otherwise(g)
-    b = F.least(F.floor((clipped - F.lit(lo)) / F.lit(width)) + F.lit(1), F.lit(bins)).cast("int")
-    counted = rows.where(g.isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("companies"))
+    counted = rows.where(F.col(growth).isNotNull()).groupBy(growth_bin(growth, lo, hi, bins).alias("bin")).agg(F.count(F.lit(1)).alias("companies"))
     return counted.select(
         "bin",
         (F.lit(lo) + F.lit(width) * (F.col("bin") - 1)).alias("lower"),
@@ -206,14 +210,20 @@ def small_change_counts(rows: DataFrame, model: str, keys: list[str], has_cap: b
     )
 
 
-def reconciliation_counts(rows: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Per comparison: rows with a profit change and rows whose parts fail to rebuild profit."""
+def reconciliation_counts(rows: DataFrame, least_tolerance: float = 0.01, relative_tolerance: float = 1e-9) -> DataFrame:
+    """Per comparison: rows with a profit change and rows whose parts fail to rebuild profit.
+
+    The tolerance grows with the amounts of a row: at 1e15 a hundredth is below
+    what a double can hold.
+    """
+    largest = F.greatest(*[F.abs(F.col(c)) for c in ("net_revenue", "pbt", "base_net_revenue", "base_pbt")])
+    tolerance = F.greatest(F.lit(least_tolerance), F.lit(relative_tolerance) * largest)
     contributions = F.col("gross_margin_contrib") + F.col("sga_contrib") + F.col("ie_contrib") + F.col("non_recurring_contrib")
     return rows.groupBy("comparison").agg(
         F.count("chg_pbt").alias("rows"),
-        F.count_if(F.abs(F.col("pbt_check") - F.col("pbt")) > F.lit(tolerance)).alias("pbt_mismatch"),
-        F.count_if(F.abs(contributions - F.col("chg_pbt")) > F.lit(tolerance)).alias("contrib_mismatch"),
-        F.count_if(F.abs(F.col("residual")) > F.lit(tolerance)).alias("split_residual"),
+        F.count_if(F.abs(F.col("pbt_check") - F.col("pbt")) > tolerance).alias("pbt_mismatch"),
+        F.count_if(F.abs(contributions - F.col("chg_pbt")) > tolerance).alias("contrib_mismatch"),
+        F.count_if(F.abs(F.col("residual")) > tolerance).alias("split_residual"),
     )
 
 

@@ -408,7 +408,7 @@ def _in_quarter(rows: DataFrame, year, quarter) -> DataFrame:
     return reports.filter_equals(rows, year=year, quarter=quarter)
 
 
-def _overview_rows(scored: DataFrame, year, quarter, comparison, sector) -> DataFrame:
+def overview_rows(scored: DataFrame, year, quarter, comparison, sector) -> DataFrame:
     rows = reports.filter_equals(_in_quarter(scored, year, quarter), comparison=comparison, sector=sector)
     return rows.where(
         F.col("pbt_growth_pct").isNotNull()
@@ -421,7 +421,7 @@ def attribution_overview(
     spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All"
 ) -> DataFrame:
     """One quarter's attribution for all companies, ranked by profit growth."""
-    rows = _overview_rows(_corp_rows(spark, root), year, quarter, comparison, sector)
+    rows = overview_rows(_corp_rows(spark, root), year, quarter, comparison, sector)
     ranked = rank_within(rows, [], "pbt_growth_pct", descending=True, tiebreak="ticker")
     return ranked.select(
         "ticker", "sector", "rank", "pbt_growth_pct", "npatmi_growth_pct", *MAIN_IMPACTS,
@@ -431,24 +431,24 @@ def attribution_overview(
 
 def growth_breadth(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ") -> DataFrame:
     """Companies that grew profit in a quarter against all others."""
-    return reports.growth_breadth(_overview_rows(_corp_rows(spark, root), year, quarter, comparison, "All"))
+    return reports.growth_breadth(overview_rows(_corp_rows(spark, root), year, quarter, comparison, "All"))
 
 
 def primary_driver(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ") -> DataFrame:
     """Main component behind each growing company's profit growth."""
-    rows = _overview_rows(_corp_rows(spark, root), year, quarter, comparison, "All")
+    rows = overview_rows(_corp_rows(spark, root), year, quarter, comparison, "All")
     return reports.primary_driver(rows).select("ticker", "driver", "impact")
 
 
 def primary_driver_mix(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ") -> DataFrame:
     """Growing companies per main component, with rounded shares."""
-    rows = _overview_rows(_corp_rows(spark, root), year, quarter, comparison, "All")
+    rows = overview_rows(_corp_rows(spark, root), year, quarter, comparison, "All")
     return reports.primary_driver_mix(reports.primary_driver(rows)).select("driver", "companies", "share")
 
 
 def growth_histogram(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All") -> DataFrame:
     """Companies per five-point growth bin between -100 and 100."""
-    return reports.growth_histogram(_overview_rows(_corp_rows(spark, root), year, quarter, comparison, sector))
+    return reports.growth_histogram(overview_rows(_corp_rows(spark, root), year, quarter, comparison, sector))
 
 
 def driver_persistence(spark: SparkSession, root: str, comparison: str = "QoQ") -> DataFrame:
@@ -667,7 +667,11 @@ TYPE_SUMMARY_SCORES = [
 
 def bank_type_summary(spark: SparkSession, root: str, comparison: str = "T12M") -> DataFrame:
     """Rounded mean scores per bank type at the latest scored quarter."""
-    rows = _latest_bank_quarter(_bank_rows(spark, root), comparison, "top_line_score")
+    return type_means(_latest_bank_quarter(_bank_rows(spark, root), comparison, "top_line_score"))
+
+
+def type_means(rows: DataFrame) -> DataFrame:
+    """Number of banks and rounded mean scores per bank type."""
     agg = rows.groupBy("bank_type").agg(F.count(F.lit(1)).alias("banks"), *reports.rounded_means(TYPE_SUMMARY_SCORES))
     return agg.select("bank_type", "banks", *TYPE_SUMMARY_SCORES)
 
@@ -687,7 +691,11 @@ def score_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 def top_bottom_performers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k highest and k lowest total scores at the latest T12M quarter."""
-    rows = _latest_bank_quarter(_bank_rows(spark, root), "T12M", "total_score")
+    return best_and_worst(_latest_bank_quarter(_bank_rows(spark, root), "T12M", "total_score"), k)
+
+
+def best_and_worst(rows: DataFrame, k: int) -> DataFrame:
+    """The k rows with the highest and the k with the lowest total score."""
     cols = ["ticker", "bank_type", "total_score", "top_line_score", "cost_score"]
     top = top_k(rows, [F.col("total_score").desc(), F.col("ticker").asc()], k).select(F.lit("top").alias("side"), "rank", *cols)
     bottom = top_k(rows, [F.col("total_score").asc(), F.col("ticker").asc()], k).select(F.lit("bottom").alias("side"), "rank", *cols)
@@ -710,6 +718,11 @@ BANK_IMPACT_TABLE_COLUMNS = [
 def bank_impact_table(spark: SparkSession, root: str, date_quarter: str = "2024Q3", comparison: str = "QoQ", bank_type: str = "All") -> DataFrame:
     """Growth and impacts per bank for one period, by absolute revenue impact."""
     rows = reports.filter_equals(_bank_rows(spark, root), date_quarter=date_quarter, comparison=comparison, bank_type=bank_type)
+    return ranked_impacts(rows)
+
+
+def ranked_impacts(rows: DataFrame) -> DataFrame:
+    """Growth and impacts per bank, ranked by absolute revenue impact."""
     sized = rows.withColumn("_size", F.abs(F.col("top_line_impact")))
     ranked = rank_within(sized, [], "_size", descending=True, nulls_last=True, tiebreak="ticker")
     return ranked.select(*BANK_IMPACT_TABLE_COLUMNS)
@@ -736,6 +749,11 @@ BANK_SCORE_TABLE_COLUMNS = [
 def bank_score_table(spark: SparkSession, root: str, date_quarter: str = "2024Q3", comparison: str = "QoQ", bank_type: str = "All") -> DataFrame:
     """All bank scores, flags and profit change in billions for one period, by total score."""
     rows = reports.filter_equals(_bank_rows(spark, root), date_quarter=date_quarter, comparison=comparison, bank_type=bank_type)
+    return ranked_scores(rows)
+
+
+def ranked_scores(rows: DataFrame) -> DataFrame:
+    """Scores, flags and profit change in billions per bank, ranked by total score."""
     ranked = rank_within(rows, [], "total_score", descending=True, nulls_last=True, tiebreak="ticker")
     return ranked.withColumn("pbt_change_bn", F.col("pbt_change") / F.lit(bridges.BILLION)).select(*BANK_SCORE_TABLE_COLUMNS)
 

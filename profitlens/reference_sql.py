@@ -333,10 +333,11 @@ CORPORATE_SCORING_JOB_SQL = f"WITH {CORPORATE_CTES} SELECT {JOB_COLUMNS} FROM sc
 
 CORPORATE_RECONCILIATION_SQL = f"""WITH {CORPORATE_CTES}
 SELECT comparison, count(chg_pbt) AS rows,
-    count(*) FILTER (WHERE abs(pbt_check - pbt) > 0.01) AS pbt_mismatch,
-    count(*) FILTER (WHERE abs(gross_margin_contrib + sga_contrib + ie_contrib + non_recurring_contrib - chg_pbt) > 0.01) AS contrib_mismatch,
-    count(*) FILTER (WHERE abs(residual) > 0.01) AS split_residual
-FROM scored GROUP BY comparison"""
+    count(*) FILTER (WHERE abs(pbt_check - pbt) > tol) AS pbt_mismatch,
+    count(*) FILTER (WHERE abs(gross_margin_contrib + sga_contrib + ie_contrib + non_recurring_contrib - chg_pbt) > tol) AS contrib_mismatch,
+    count(*) FILTER (WHERE abs(residual) > tol) AS split_residual
+FROM (SELECT *, greatest(0.01, 1e-9 * greatest(abs(net_revenue), abs(pbt), abs(base_net_revenue), abs(base_pbt))) AS tol FROM scored)
+GROUP BY comparison"""
 
 CORPORATE_WIDE_SCORES_SQL = f"""WITH {CORPORATE_CTES}
 SELECT ticker, year, quarter,
@@ -400,7 +401,8 @@ long AS (
     LATERAL (VALUES (1, 'baseline_pbt', v1), (2, 'gross_margin', v2), (3, 'sga', v3), (4, 'interest', v4),
                     (5, 'non_recurring', v5), (6, 'end', v6)) s(step_no, step, value)
 )
-SELECT *, sum(coalesce(value, 0e0)) OVER (PARTITION BY ticker, year, quarter ORDER BY step_no) AS running FROM long"""
+SELECT *, sum(CASE WHEN step_no < 6 THEN coalesce(value, 0e0) ELSE 0e0 END) OVER (PARTITION BY ticker, year, quarter ORDER BY step_no) AS running
+FROM long"""
 
 
 # ---------------------------------------------------------------------------
