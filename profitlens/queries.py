@@ -429,9 +429,9 @@ def attribution_overview(
     )
 
 
-def growth_breadth(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ") -> DataFrame:
+def growth_breadth(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All") -> DataFrame:
     """Companies that grew profit in a quarter against all others."""
-    return reports.growth_breadth(overview_rows(_corp_rows(spark, root), year, quarter, comparison, "All"))
+    return reports.growth_breadth(overview_rows(_corp_rows(spark, root), year, quarter, comparison, sector))
 
 
 def primary_driver(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ") -> DataFrame:
@@ -440,9 +440,9 @@ def primary_driver(spark: SparkSession, root: str, year: int = 2024, quarter: in
     return reports.primary_driver(rows).select("ticker", "driver", "impact")
 
 
-def primary_driver_mix(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ") -> DataFrame:
+def primary_driver_mix(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All") -> DataFrame:
     """Growing companies per main component, with rounded shares."""
-    rows = overview_rows(_corp_rows(spark, root), year, quarter, comparison, "All")
+    rows = overview_rows(_corp_rows(spark, root), year, quarter, comparison, sector)
     return reports.primary_driver_mix(reports.primary_driver(rows)).select("driver", "companies", "share")
 
 
@@ -536,9 +536,9 @@ def growth_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return reports.growth_quantiles(_corp_rows(spark, root), ["year", "quarter", "comparison"])
 
 
-def company_snapshot(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ") -> DataFrame:
+def company_snapshot(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All") -> DataFrame:
     """Sector, profit growth and gross margin of every company in one quarter."""
-    rows = reports.filter_equals(_in_quarter(_corp_rows(spark, root), year, quarter), comparison=comparison)
+    rows = reports.filter_equals(_in_quarter(_corp_rows(spark, root), year, quarter), comparison=comparison, sector=sector)
     return rows.select("ticker", "sector", "pbt_growth_pct", "gross_margin_pct")
 
 
@@ -548,9 +548,9 @@ def metric_trend(spark: SparkSession, root: str, comparison: str = "QoQ", ticker
     return bridges.unpivot_metrics(rows, CORPORATE_KEY, ["pbt_growth_pct", *MAIN_IMPACTS])
 
 
-def peer_comparison(spark: SparkSession, root: str, tickers=None, year: int = 2024, quarter: int = 3, comparison: str = "QoQ") -> DataFrame:
+def peer_comparison(spark: SparkSession, root: str, tickers=None, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All") -> DataFrame:
     """Chosen companies side by side in one quarter: growth and four main impacts."""
-    rows = reports.filter_equals(_in_quarter(_corp_rows(spark, root), year, quarter), ticker=tickers, comparison=comparison)
+    rows = reports.filter_equals(_in_quarter(_corp_rows(spark, root), year, quarter), ticker=tickers, comparison=comparison, sector=sector)
     return rows.select("ticker", "pbt_growth_pct", *MAIN_IMPACTS)
 
 
@@ -908,19 +908,20 @@ def screen_tables(
     period's partition plus a small aggregate; the scoring itself is shared.
     """
     date_quarter = f"{year}Q{quarter}"
+    banks = reports.filter_equals(_bank_rows(spark, root), date_quarter=date_quarter, comparison=comparison)
     return {
         "attribution_overview": attribution_overview(spark, root, year, quarter, comparison, sector),
-        "growth_breadth": growth_breadth(spark, root, year, quarter, comparison),
-        "primary_driver_mix": primary_driver_mix(spark, root, year, quarter, comparison),
+        "growth_breadth": growth_breadth(spark, root, year, quarter, comparison, sector),
+        "primary_driver_mix": primary_driver_mix(spark, root, year, quarter, comparison, sector),
         "growth_histogram": growth_histogram(spark, root, year, quarter, comparison, sector),
-        "company_snapshot": company_snapshot(spark, root, year, quarter, comparison),
-        "peer_comparison": peer_comparison(spark, root, None, year, quarter, comparison),
+        "company_snapshot": company_snapshot(spark, root, year, quarter, comparison, sector),
+        "peer_comparison": peer_comparison(spark, root, None, year, quarter, comparison, sector),
         "sector_summary": sector_summary(spark, root, year, quarter),
         "bank_impact_table": bank_impact_table(spark, root, date_quarter, comparison),
         "bank_score_table": bank_score_table(spark, root, date_quarter, comparison),
         "impact_averages": impact_averages(spark, root, date_quarter, comparison),
-        "bank_type_summary": bank_type_summary(spark, root),
-        "top_bottom_performers": top_bottom_performers(spark, root),
+        "bank_type_summary": type_means(banks.where(F.col("top_line_score").isNotNull())),
+        "top_bottom_performers": best_and_worst(banks.where(F.col("total_score").isNotNull()), 10),
     }
 
 

@@ -34,3 +34,13 @@ def test_a_repeated_csv_line_fails_and_writes_no_scores(spark, data_root, scratc
     spark.createDataFrame([("AAA", 2024, 1, "PBT", 1.0)] * 2, "ticker string, year int, quarter int, keycode string, value double").write.csv(f"{scratch}/ledger")
     with pytest.raises(Exception, match="repeated ledger line"):
         analyses.csv_ledger_scoring_job(spark, f"{data_root}/sf0.001", f"{scratch}/ledger", f"{scratch}/scores")
+
+
+def test_every_choice_changes_the_refreshed_screens(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    sector = queries.company_snapshot(spark, root).where("sector is not null").first()["sector"]
+    snapshot = queries.screen_tables(spark, root, sector=sector)["company_snapshot"]
+    assert {row["sector"] for row in snapshot.collect()} == {sector}
+    first = queries.screen_tables(spark, root)["top_bottom_performers"]
+    for changed in ({"comparison": "YoY"}, {"quarter": 2}):
+        assert not first.exceptAll(queries.screen_tables(spark, root, **changed)["top_bottom_performers"]).isEmpty()
