@@ -17,7 +17,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitlens.llm.components import connected_components
@@ -146,12 +146,13 @@ def _similar_sets(percent: int):
 def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between classes whose sketches look similar, found by the trees."""
 
-    def key(tree: str, depth: int) -> str:
-        tokens = (f"substring(sketch, 4 * get(array({', '.join(str(p[level]) for p in PATHS)}), {tree}) + 1, 4)" for level in range(depth))
-        return f"xxhash64({tree}, {', '.join(tokens)})"
+    def key(depth: int) -> Column:
+        tokens = (f"substring(sketch, 4 * get(array({', '.join(str(p[level]) for p in PATHS)}), tree) + 1, 4)" for level in range(depth))
+        return F.expr(f"xxhash64(tree, {', '.join(tokens)})")
 
     kind = classes.schema["node"].dataType.simpleString()
-    entries = classes.select("node", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "sketch").select("node", "tree", F.expr(key("tree", 1)).alias("key"))
+    paths = classes.select("node", "sketch", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    entries = paths.select("node", key(1).alias("key"))
     small, links = [], None
     for depth in range(1, DEEPEST + 1):
         nodes = saved(entries.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1"), "nodes")
@@ -162,8 +163,9 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
         if depth == DEEPEST:  # sets that share so many tokens are candidates without a look at their sketches
             links = entries.join(large, "key").select(F.col("first").alias("a"), F.col("node").alias("b"))
         else:
-            deeper = entries.join(large.select("key"), "key").drop("key").join(classes.select("node", "sketch"), "node")
-            entries = saved(deeper.select("node", "tree", F.expr(key("tree", depth + 1)).alias("key")), "entries")
+            # Both keys come from the class's own row, so keys are shuffled and sketches are not.
+            deeper = paths.select("node", key(depth).alias("parent"), key(depth + 1).alias("key"))
+            entries = deeper.join(large.select(F.col("key").alias("parent")), "parent").select("node", "key")
     # The nodes of all depths are compared in one pass: their keys differ.
     members = reduce(DataFrame.unionAll, small).join(classes.select("node", "marks"), "node").select("key", "node", "marks")
     similar = members.repartition("key").sortWithinPartitions("key").mapInPandas(_similar_sketches(percent / 100), f"a {kind}, b {kind}")
