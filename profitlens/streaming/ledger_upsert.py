@@ -118,8 +118,10 @@ class BatchVersionedTable:
         out = df.select(*self.columns)
         target = f"{self.path}/batch_id={batch_id}"
         if self.bucket_by:
-            # One task per bucket, so a batch writes one file per bucket folder.
-            bucketed = out.withColumn("bucket", self.bucket_of()).repartition("bucket")
+            # Each bucket is dealt over its share of the shuffle partitions, so a full first load uses every task.
+            share = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets)
+            slot = F.pmod(F.hash(self.bucket_by), F.lit(share))
+            bucketed = out.withColumn("bucket", self.bucket_of()).repartition("bucket", slot)
             # Static overwrite: a replayed batch replaces every bucket folder of its earlier attempt.
             writer = bucketed.write.mode("overwrite").option("partitionOverwriteMode", "static")
             writer.partitionBy("bucket").parquet(target)
@@ -149,14 +151,15 @@ class BatchVersionedTable:
     def compact(self, target: str) -> "BatchVersionedTable":
         """Write the current rows to a new table at ``target`` as one batch and return that table.
 
-        The batch keeps the latest batch id, so batches a restarted stream
-        writes into the new table afterwards still win. The old folders are
+        The batch id is one below the latest, so batches that a restarted
+        stream writes into the new table afterwards still win, and a replay of
+        the latest batch does not overwrite the compacted rows. The old folders are
         left in place; whoever owns them removes them once nothing reads them.
         """
         compacted = BatchVersionedTable(self.spark, target, self.columns, self.key, self.bucket_by, self.buckets)
         latest = self.latest_batch()
         if latest is not None:
-            compacted.write_batch(self.read(), latest)
+            compacted.write_batch(self.read(), latest - 1)
         return compacted
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
@@ -190,7 +193,8 @@ def start_ledger_upsert(
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     upsert_query = writer.queryName(f"ledger_upsert_{uuid.uuid4().hex[:8]}").start()
 
-    rejected = quarantine_reason(new_postings(postings), line_codes).where(F.col("reason").isNotNull())
+    # Only rejected postings reach the state store, so it does not hold the ids of the whole ledger again.
+    rejected = new_postings(quarantine_reason(postings, line_codes).where(F.col("reason").isNotNull()))
     rejected = rejected.select("posting_id", "ticker", "year", "quarter", "keycode", "value", "posted_at", "source", "reason")
     qwriter = rejected.writeStream.outputMode("append").format("parquet").option("path", quarantine_path)
     qwriter = qwriter.option("checkpointLocation", f"{checkpoint.rstrip('/')}/quarantine")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from profitlens.operators.ledger import LINE_KEY
+from profitlens.operators.ledger import LINE_KEY, mapped_postings
 from profitlens.plans import corporate as corp
 from profitlens.sources.tables import Tables
 from profitlens.streaming.ledger_upsert import (
@@ -60,6 +60,20 @@ class RescoreStore:
         rows = self.scored.versions()
         return rows.join(latest, ["ticker", "batch_id"]).select(*corp.SCORED_TABLE_COLUMNS)
 
+    def compact(self, target: str) -> "RescoreStore":
+        """Write the current rows of both tables to a new store at ``target`` and return it.
+
+        Both tables get the same batch id, because a ticker's scored rows are
+        found by the batch that last touched its ledger lines. A stream
+        restarted on the new store goes on as on the old one.
+        """
+        compacted = RescoreStore(self.ledger.spark, target)
+        latest = self.ledger.latest_batch()
+        if latest is not None:
+            compacted.scored.write_batch(self.scored_table(), latest - 1)
+            self.ledger.compact(compacted.ledger.path)
+        return compacted
+
 
 def rescore_batch(store: RescoreStore, tables: Tables, updates: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch: upsert lines, rescore the tickers they belong to.
@@ -91,7 +105,8 @@ def start_incremental_rescore(
     """Start the stream that keeps the scored table current; ``tables`` supplies line codes and sectors."""
     use_rocksdb_state(spark)
     store = RescoreStore(spark, store_path)
-    postings = posting_stream(spark, folder, file_glob, max_files_per_trigger)
+    # Codes that feed no model line change no score; they stay out of the state and the store.
+    postings = mapped_postings(posting_stream(spark, folder, file_glob, max_files_per_trigger), tables.line_codes)
     writer = line_updates(postings).writeStream.outputMode("update")
     writer = writer.foreachBatch(lambda updates, batch_id: rescore_batch(store, tables, updates, batch_id))
     writer = writer.option("checkpointLocation", f"{checkpoint.rstrip('/')}/rescore")

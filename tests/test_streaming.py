@@ -17,7 +17,7 @@ from profitlens.operators.ledger import LINE_KEY, current_ledger
 from profitlens.plans import corporate as corp
 from profitlens.sources.tables import Tables
 from profitlens.streaming.ledger_upsert import CURRENT_LEDGER_COLUMNS, BatchVersionedTable, run_ledger_upsert
-from profitlens.streaming.rescore import run_incremental_rescore
+from profitlens.streaming.rescore import RescoreStore, run_incremental_rescore
 
 
 def split_postings(source: str, folder: str, parts: int = 6) -> list[str]:
@@ -83,3 +83,29 @@ def test_compacted_table_keeps_taking_batches(spark, data_root, scratch):
     stage(files[2:], source)
     final = run_ledger_upsert(spark, source, f"{scratch}/t2", f"{scratch}/ck", f"{scratch}/q", tables.line_codes, max_files_per_trigger=1)
     assert not mismatches(final, current_ledger(tables.ledger_postings).toPandas())
+
+
+def test_compacted_rescore_store_keeps_taking_batches(spark, data_root, scratch):
+    small = f"{data_root}/sf0.001"
+    files = split_postings(f"{small}/ledger_postings.parquet", os.path.join(scratch, "all"), parts=3)
+    source = os.path.join(scratch, "source")
+    stage(files[:2], source)
+    tables = Tables.load(spark, small)
+    before = run_incremental_rescore(spark, source, tables, f"{scratch}/s1", f"{scratch}/ck", max_files_per_trigger=1)
+    compacted = RescoreStore(spark, f"{scratch}/s1").compact(f"{scratch}/s2")
+    assert not mismatches(compacted.scored_table(), before.toPandas())
+    stage(files[2:], source)
+    final = run_incremental_rescore(spark, source, tables, f"{scratch}/s2", f"{scratch}/ck", max_files_per_trigger=1)
+    assert not mismatches(final, corp.scored_table(corp.corporate_scored(tables)).toPandas())
+
+
+def test_a_bucket_is_written_by_several_tasks(spark, scratch):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as inside a stream; it would join such small tasks
+    try:
+        table = BatchVersionedTable(spark, f"{scratch}/t", {"ticker": "string", "value": "bigint"}, ["ticker"], bucket_by="ticker", buckets=1)
+        table.write_batch(spark.range(500).selectExpr("concat('T', id) AS ticker", "id AS value"), 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len([f for f in os.listdir(f"{scratch}/t/batch_id=0/bucket=0") if f.startswith("part-")]) > 1
+    assert table.read().count() == 500
