@@ -24,8 +24,8 @@ def quality_rules(spark: SparkSession, documents: DataFrame, folder: str) -> Dat
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group of near copies."""
-    return without_near_duplicates(documents)
+    """Keep one document of every group of near copies, which share 80 % of their five-word shingles or more."""
+    return without_near_duplicates(documents, percent=80)
 
 
 def personal_data(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from profitlens.llm import license_scan, line_quality, toxicity
 from profitlens.llm.byte_pair_counts import count_tokens
 from profitlens.llm.components import connected_components
@@ -152,6 +153,15 @@ def test_near_duplicates_equal_a_full_comparison(spark, odd, none):
     assert near_duplicates(none).count() == 0 and without_near_duplicates(none).count() == 0
 
 
+def test_the_pipeline_drops_copies_from_four_fifths_on(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles; each word changed far from the others takes five of them
+    texts = [" ".join(f"changed{i}" if i in own else w for i, w in enumerate(words)) for own in ((), (20, 50), (10, 30, 60))]
+    assert [round(len(_shingles(texts[0]) & _shingles(t)) / len(_shingles(texts[0]) | _shingles(t)), 2) for t in texts[1:]] == [0.82, 0.74]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.near_duplicates(spark, documents, "").collect()) == [0, 2]
+    assert near_duplicates(documents).where("kept").count() == 3
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
