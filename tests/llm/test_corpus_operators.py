@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -233,6 +234,20 @@ def test_licence_notices_are_named(spark, odd, none):
     assert license_scan.scan_licenses(odd, model).count() == 0 and license_scan.scan_licenses(none, model).count() == 0
 
 
+def test_wrapped_licence_notices_are_seen_whole(spark):
+    gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    rows = []
+    for width in (24, 40, 72):
+        rows.append((len(rows), "\n".join(["/*", " * river stone", " *", *(f" * {line}" for line in textwrap.wrap(gpl, width)), " */", *textwrap.wrap(bsd, width)])))
+    rows.append((len(rows), "Released under the MIT License.\r\nLicensed under the Apache License, Version 2.0.\r\n"))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = license_scan.scan_licenses(documents, license_scan.train_license_model(documents)).where("family <> 'unknown'").orderBy("doc_id", "paragraph").collect()
+    second = [text.split("\n").index(next(line for line in text.split("\n") if line.startswith("Redistribution"))) for _, text in rows[:3]]
+    assert [(r["doc_id"], r["paragraph"], r["family"]) for r in found] == [*(x for i in range(3) for x in ((i, 3, "GPL"), (i, second[i], "BSD"))), (3, 0, "MIT"), (3, 1, "Apache")]
+    assert all(r["cover"] == 1 for r in found)
+
+
 def test_neighbours_reach_the_recall(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(40, 16))[rng.integers(0, 40, 3000)] + rng.normal(size=(3000, 16)) * 0.3
