@@ -112,6 +112,17 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, odd, none):
     assert len({r["shard"] for r in placed if r["text_crc32"] == zlib.crc32(b"same")}) == 3
 
 
+def test_full_shards_swap_members_until_groups_are_together(spark):
+    def cut(texts, shards):
+        placed = assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards).collect()
+        sizes = [sum(r["shard"] == s for r in placed) for s in range(shards)]
+        assert len(placed) == len(texts) and max(sizes) - min(sizes) <= 1
+        return len({(r["text_crc32"], r["shard"]) for r in placed}) - len(set(texts))
+
+    assert cut([f"text {i // 2}" for i in range(960)], 16) == 0
+    assert cut([f"text {i // 3}" for i in range(360)] + ["alone", "apart"], 8) == 0
+
+
 def test_sources_reach_their_targets(spark, odd, none):
     rows = spark.range(6000).selectExpr("id doc_id", "concat('s', if(id % 3 = 0, 0, id % 5)) source", "repeat('word ', cast(5 + id % 40 as int)) text")
     taken: dict[float, int] = {}
