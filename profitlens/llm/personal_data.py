@@ -31,7 +31,6 @@ TELLING = re.compile(r"@|[0-9](?:[^\s0-9]{0,2}[0-9]){3}")
 LONGEST_IDENTIFIER = 64
 DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
-ROUNDS = 3
 LEAST_SEEDS = 3  # different known instances that a pattern needs
 LEAST_TRUST = 0.8  # share of known instances from which a pattern is trusted
 
@@ -115,13 +114,13 @@ def discovered(found: DataFrame) -> DataFrame:
     ``found`` holds instances (value, kind or null, left, right). A pattern is
     the words before an instance, or the word before and after it. Its trust in a kind is
     the share of its different values known as that kind; values found join
-    the known ones for the next round.
+    the known ones for the next round, until a round finds no new value.
     """
     words = F.split("left", " ")
     patterns = F.array(F.when(F.size(words) > 1, F.concat(F.lit("before:"), "left")), F.when((F.col("left") != "") & (F.col("right") != ""), F.concat(F.lit("around:"), F.element_at(words, -1), F.lit(" _ "), "right")))
     graph = saved(found.select("value", "kind", F.explode(patterns).alias("pattern")).where("pattern is not null").groupBy("pattern", "value").agg(F.min("kind").alias("kind")), "graph")
     known = graph.select("value", F.lit(None).cast("string").alias("guess")).limit(0)
-    for _ in range(ROUNDS):
+    while True:
         state = graph.join(known, "value", "left").select("pattern", "value", F.coalesce("kind", "guess").alias("kind"))
         by_kind = state.groupBy("pattern").agg(F.count("*").alias("all"), *(F.count_if(F.col("kind") == k).alias(k) for k in KINDS))
         best = F.array_max(F.array(*(F.struct(F.col(k).alias("n"), F.lit(k).alias("kind")) for k in KINDS)))

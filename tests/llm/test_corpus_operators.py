@@ -191,6 +191,15 @@ def test_surroundings_reveal_unusual_identifiers(spark, odd, none):
     assert find_personal_data(odd).count() == odd.count() == redact_documents(odd).count() and find_personal_data(none).count() == 0
 
 
+def test_identifiers_are_followed_through_long_chains_of_surroundings(spark):
+    # Each place holds three known addresses, the one that the place before gives away, and a new one.
+    known = [f"user{i}@host{i}.example" for i in range(4)]
+    chain = [known[3], *(f"user9{i}@localhost" for i in range(6))]
+    texts = [f"{place} contact {value}" for place, pair in zip(("north", "south", "east", "west", "upper", "lower"), zip(chain, chain[1:])) for value in (*known[:3], *pair)]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(found) == 30 and all(r["spans"].startswith("email:") for r in found)
+
+
 def _labelled(spark):
     rng = random.Random(4)
     plain = ["river", "stone", "window", "garden", "letter", "market", "silver", "morning", "paper", "yellow", "bridge", "winter"]
