@@ -4,13 +4,14 @@ A document is its set of five-word shingles. Equal sets form one class, which
 takes part once. Independent trees branch the classes by selected minwise
 tokens: similar sets tend to follow the same path. A node small enough is
 compared exhaustively on sketches; a larger one branches by its tree's next
-token. The candidates found are then compared on their full sets, so every
+tokens. The candidates found are then compared on their full sets, so every
 link is exact; the number of trees makes missing one unlikely.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -25,14 +26,22 @@ from profitlens.llm.tables import saved
 
 SHINGLE_WORDS = 5
 SKETCH_TOKENS = 128
-TREES = 12  # a pair at the threshold follows one path of two tokens with 0.85^2, and misses all twelve in 2e-7
-DEEPEST = 8
+TREES = 12  # a pair at a threshold of 0.85 follows one path of two tokens with 0.85^2, and misses all twelve in 2e-7
+DEPTHS = (1, 2, 4, 8)  # tokens after which a tree's nodes are looked at
+MISSED = 0.001  # pairs at the threshold that may not meet in any of the deepest nodes
 SMALL_NODE = 500
 BLOCK = 500
+REPRESENTATIVES = 8  # members of a large group, about, that are compared with all others first
 #: Four standard deviations of a sketch's estimate; what it lets through is compared exactly.
 SKETCH_MARGIN = 0.13
 MULTIPLIERS = np.random.default_rng(7).integers(0, 2**63, SKETCH_TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-PATHS = [np.random.default_rng(tree).permutation(SKETCH_TOKENS)[:DEEPEST].tolist() for tree in range(TREES)]
+
+
+def paths(percent: int) -> list[list[int]]:
+    """The tokens that each tree branches by: as many trees as members of crowded nodes need."""
+    followed = (percent / 100) ** DEPTHS[-1]
+    trees = max(TREES, math.ceil(math.log(MISSED) / math.log1p(-followed))) if followed < 1 else TREES
+    return [np.random.default_rng(tree).permutation(SKETCH_TOKENS)[: DEPTHS[-1]].tolist() for tree in range(trees)]
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -122,6 +131,7 @@ def _similar_sketches(threshold: float):
 def _similar_sets(percent: int):
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _groups(batches, "key"):
+            group = group.drop_duplicates("node")
             sets = [shingles(text) for text in group["text"]]
             sizes = np.array([len(s) for s in sets])
             owners = np.repeat(np.arange(len(sets)), sizes)
@@ -144,47 +154,94 @@ def _similar_sets(percent: int):
 
 
 def _candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between classes whose sketches look similar, found by the trees."""
+    """Links (a, b) between classes whose sketches look similar, found by the trees.
+
+    Members of a node that stays large after four tokens are branched by more
+    trees, since two similar sets seldom share all eight tokens of a path.
+    """
+    tokens = paths(percent)
 
     def key(depth: int) -> Column:
-        tokens = (f"substring(sketch, 4 * get(array({', '.join(str(p[level]) for p in PATHS)}), tree) + 1, 4)" for level in range(depth))
-        return F.expr(f"xxhash64(tree, {', '.join(tokens)})")
+        own = (f"substring(sketch, 4 * get(array({', '.join(str(p[level]) for p in tokens)}), tree) + 1, 4)" for level in range(depth))
+        return F.expr(f"xxhash64({depth}, tree, {', '.join(own)})")
+
+    def trees(members: DataFrame, number: int) -> DataFrame:
+        return members.select("node", "sketch", F.explode(F.sequence(F.lit(0), F.lit(number - 1))).alias("tree"))
 
-    kind = classes.schema["node"].dataType.simpleString()
-    paths = classes.select("node", "sketch", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    entries = paths.select("node", key(1).alias("key"))
+    rows = trees(classes, TREES)
+    entries = rows.select("node", key(1).alias("key"))
     small, links = [], None
-    for depth in range(1, DEEPEST + 1):
+    for depth, deeper in zip(DEPTHS, (*DEPTHS[1:], None)):
         nodes = saved(entries.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1"), "nodes")
-        small.append(entries.join(nodes.where(F.col("size") <= SMALL_NODE).select("key"), "key").select("key", "node"))
+        small.append(entries.join(nodes.where(F.col("size") <= SMALL_NODE), "key", "left_semi").select("key", "node"))
         large = nodes.where(F.col("size") > SMALL_NODE)
         if large.isEmpty():
             break
-        if depth == DEEPEST:  # sets that share so many tokens are candidates without a look at their sketches
+        if deeper is None:  # sets that share so many tokens are candidates without a look at their sketches
             links = entries.join(large, "key").select(F.col("first").alias("a"), F.col("node").alias("b"))
+        elif deeper == DEPTHS[-1]:
+            crowded = entries.join(large, "key", "left_semi").select("node").distinct()
+            entries = trees(classes.join(crowded, "node", "left_semi"), len(tokens)).select("node", key(deeper).alias("key"))
         else:
             # Both keys come from the class's own row, so keys are shuffled and sketches are not.
-            deeper = paths.select("node", key(depth).alias("parent"), key(depth + 1).alias("key"))
-            entries = deeper.join(large.select(F.col("key").alias("parent")), "parent").select("node", "key")
+            further = rows.select("node", key(depth).alias("parent"), key(deeper).alias("key"))
+            entries = further.join(large.select(F.col("key").alias("parent")), "parent", "left_semi").select("node", "key")
     # The nodes of all depths are compared in one pass: their keys differ.
     members = reduce(DataFrame.unionAll, small).join(classes.select("node", "marks"), "node").select("key", "node", "marks")
-    similar = members.repartition("key").sortWithinPartitions("key").mapInPandas(_similar_sketches(percent / 100), f"a {kind}, b {kind}")
+    similar = members.repartition("key").sortWithinPartitions("key").mapInPandas(_similar_sketches(percent / 100), "a binary, b binary")
     return similar.unionAll(links) if links else similar
 
 
-def _confirmed(documents: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between documents of one group (node, component) whose full sets are similar.
+def _confirmed(texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between classes of one group (node, component) whose full sets are similar.
 
-    A group of more than BLOCK documents is cut into blocks and every two
-    blocks are compared in a task of their own.
+    ``texts`` holds a text of every node. Groups are cut into blocks of about
+    BLOCK classes. Each block is compared in itself and with a few
+    representatives of its group, which connects nearly all of a group of near
+    copies. Only classes still apart from their group's largest part are then
+    compared with all its blocks: a link that is left has one of them at an end.
     """
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = dealt.withColumn("other", other).select("node", F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("key"))
-    texts = documents.select(F.col("doc_id").alias("node"), "text").join(pairs, "node")
-    kind = groups.schema["node"].dataType.simpleString()
-    return texts.repartition("key").sortWithinPartitions("key").mapInPandas(_similar_sets(percent), f"a {kind}, b {kind}")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        whole = texts.join(pairs, "node").repartition("key").sortWithinPartitions("key")
+        return saved(whole.mapInPandas(_similar_sets(percent), "a binary, b binary"), "confirmed")
+
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    number = F.pmod(F.xxhash64("node"), F.lit(1 << 40))
+    dealt = saved(groups.join(sizes, "component").withColumn("blocks", blocks).withColumn("block", (number % F.col("blocks")).cast("int")), "dealt")
+    known = (F.col("blocks") > 1) & (F.floor(number / F.col("blocks")) % F.floor(F.col("size") / REPRESENTATIVES) == 0)
+    seen = F.explode(F.when(known, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block")))
+    first = linked(dealt.withColumn("at", seen).select("node", F.xxhash64("component", "at").alias("key")))
+
+    large = dealt.where("blocks > 1").join(connected_components(first).withColumnRenamed("component", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
+    parts = large.groupBy("component", "part").agg(F.count("*").alias("members"))
+    most = parts.groupBy("component").agg(F.max(F.struct("members", "part"))["part"].alias("most"))
+    apart = saved(large.join(most, "component").where("part <> most").select("node", "component", "blocks"), "apart")
+    if apart.isEmpty():
+        return first
+    rows = apart.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("rows"))
+    own = apart.join(rows, "component").select("node", "component", F.pmod(F.xxhash64("node", F.lit(1)), "rows").alias("row"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    every = dealt.join(rows, "component").select("node", "component", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), "block")
+    return first.unionAll(linked(own.unionAll(every).select("node", F.xxhash64("component", "row", "block").alias("key"))))
+
+
+def _judged(documents: DataFrame, percent: int) -> DataFrame:
+    """Per document: doc_id, text_hash, n_shingles, and the first (doc_id, text_hash) of its component, or null if it is alone."""
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    hashed = documents.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "text")
+    rows = saved(hashed.mapInPandas(_sketched, f"doc_id {kind}, text_hash long, n_shingles long, same binary, sketch binary, marks binary"), "sketches")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    classes = saved(
+        rows.where("same is not null").groupBy(F.col("same").alias("node")).agg(first, F.first("sketch").alias("sketch"), F.first("marks").alias("marks"), F.count("*").alias("rows")), "classes"
+    )
+    groups = saved(connected_components(_candidates(classes, percent)), "groups")
+    wanted = groups.join(classes, "node").select("node", F.col("first.doc_id").alias("own_id"), F.col("first.text_hash").alias("own_hash"))
+    texts = hashed.join(wanted, hashed["doc_id"].eqNullSafe(wanted["own_id"]) & (F.col("text_hash") == F.col("own_hash"))).select("node", "text")
+    components = connected_components(_confirmed(texts, groups, percent))
+    changed = classes.join(components, "node", "left").where("rows > 1 or component is not null").select("node", F.coalesce("component", "node").alias("component"), "first")
+    firsts = changed.groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(changed.select("node", "component").join(firsts, "component"), rows["same"] == F.col("node"), "left").select("doc_id", "text_hash", "n_shingles", "first")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
@@ -193,32 +250,30 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     Documents are linked if their shingle sets' intersection is at least
     ``percent`` hundredths of their union; a component's id is its smallest
     doc_id, and only that document is kept. Texts without words (or null) are
-    linked with nothing. Rows that share a doc_id count as one document. A row
-    without doc_id takes its component from its equals; without any, both
-    stay null. Other columns are ignored; an empty table gives an empty result.
+    linked with nothing. Different texts under one doc_id are judged one by
+    one. A row without doc_id takes its component from its equals; without
+    any, its component_id is null and it is kept. Other columns are ignored; an
+    empty table gives an empty result.
     """
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    rows = saved(documents.select("doc_id", "text").mapInPandas(_sketched, f"doc_id {kind}, n_shingles long, same binary, sketch binary, marks binary"), "sketches")
-    classes = saved(rows.where("same is not null and doc_id is not null").groupBy("same").agg(F.min("doc_id").alias("node"), F.first("sketch").alias("sketch"), F.first("marks").alias("marks"), F.count("*").alias("rows")), "classes")
-    groups = saved(connected_components(_candidates(classes, percent)), "groups")
-    components = connected_components(_confirmed(documents, groups, percent))
-    changed = (
-        classes.join(components, "node", "left")
-        .where("rows > 1 or component is not null")
-        .select("same", F.coalesce("component", "node").alias("component"))
-    )
-    return rows.join(changed, "same", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), F.coalesce(F.col("component") == F.col("doc_id"), F.lit(True)).alias("kept")
+    return _judged(documents, percent).select(
+        "doc_id",
+        "n_shingles",
+        F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        F.coalesce(F.col("first.doc_id") == F.col("doc_id"), F.col("first.doc_id").isNull()).alias("kept"),
     )
 
 
 def without_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """One document of every component, the one with the smallest doc_id; all columns stay.
 
-    Of rows that share a doc_id one stays. Rows without doc_id stay unless they repeat a text.
+    Of rows that agree in doc_id and text one stays, and a row without doc_id
+    goes if it is alike to another.
     """
-    removed = near_duplicates(documents, percent).where("not kept").select(F.col("doc_id").cast("string").alias("_key")).distinct()
-    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.xxhash64("text")))
-    left = documents.withColumn("_key", key).join(removed, "_key", "left_anti")
-    first = F.row_number().over(Window.partitionBy("_key").orderBy("text"))
-    return left.withColumn("_place", first).where("_place = 1").select(*documents.columns)
+    id_, hash_ = F.col("doc_id"), F.xxhash64(F.coalesce("text", F.lit("")))
+    key = F.concat_ws(" ", F.col("text_hash"), F.col("doc_id").cast("string"))
+    other = ~(id_.eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash")))
+    removed = _judged(documents, percent).where(F.col("first").isNotNull() & other).select(key.alias("key")).distinct()
+    # The row travels as a whole, so no name of its columns can clash.
+    keyed = documents.select(F.concat_ws(" ", hash_, id_.cast("string")).alias("key"), F.struct("*").alias("row"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return keyed.join(removed, "key", "left_anti").withColumn("place", place).where("place = 1").select("row.*")
