@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profitlens.llm.byte_pair_counts import count_tokens
 from profitlens.llm.license_scan import scan_licenses, train_license_model
@@ -15,6 +16,7 @@ from profitlens.llm.sharding import assign_shards
 from profitlens.llm.tables import read_table
 from profitlens.llm.toxicity import grade_toxicity, train_toxicity
 from profitlens.llm.vector_tree import nearest_neighbours
+from profitlens.llm.word_vectors import score_quality, train_quality_network
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +71,11 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph of every document that states a licence, with its family."""
     documents = read_table(spark, folder, "documents", "doc_id", "text")
     return scan_licenses(documents, train_license_model(documents))
+
+
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of good quality; a fifth of the documents, by a hash of their ids, lends no labels."""
+    documents = read_table(spark, folder, "documents", "doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    network = train_quality_network(documents, read_table(spark, folder, "labels", "doc_id", "quality").where(~held_out))
+    return score_quality(documents, network).select("doc_id", held_out.alias("held_out"), "score", "predicted")
