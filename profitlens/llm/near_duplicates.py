@@ -31,6 +31,7 @@ DEPTHS = (1, 2, 4, 8)  # tokens after which a tree's nodes are looked at
 MISSED = 0.001  # pairs at the threshold that may not meet in any of the deepest nodes
 SMALL_NODE = 500
 BLOCK = 500
+MOST_SENT = 500_000  # ids of candidates, of 24 bytes, that are sent to every task; more are joined by a shuffle
 REPRESENTATIVES = 8  # members of a large group, about, that are compared with all others first
 #: Four standard deviations of a sketch's estimate; what it lets through is compared exactly.
 SKETCH_MARGIN = 0.13
@@ -180,7 +181,8 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
         if deeper is None:  # sets that share so many tokens are candidates without a look at their sketches
             links = entries.join(large, "key").select(F.col("first").alias("a"), F.col("node").alias("b"))
         elif deeper == DEPTHS[-1]:
-            crowded = entries.join(large, "key", "left_semi").select("node").distinct()
+            # Saved, so its size is known: the sketches are shuffled only if there are many such members.
+            crowded = saved(entries.join(large, "key", "left_semi").select("node").distinct(), "crowded")
             entries = trees(classes.join(crowded, "node", "left_semi"), len(tokens)).select("node", key(deeper).alias("key"))
         else:
             # Both keys come from the class's own row, so keys are shuffled and sketches are not.
@@ -188,7 +190,7 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
             entries = further.join(large.select(F.col("key").alias("parent")), "parent", "left_semi").select("node", "key")
     # The nodes of all depths are compared in one pass: their keys differ.
     members = reduce(DataFrame.unionAll, small).join(classes.select("node", "marks"), "node").select("key", "node", "marks")
-    similar = members.repartition("key").sortWithinPartitions("key").mapInPandas(_similar_sketches(percent / 100), "a binary, b binary")
+    similar = members.repartition("key").sortWithinPartitions("key").mapInPandas(_similar_sketches(percent / 100), "a long, b long")
     return similar.unionAll(links) if links else similar
 
 
@@ -204,7 +206,7 @@ def _confirmed(texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
 
     def linked(pairs: DataFrame) -> DataFrame:
         whole = texts.join(pairs, "node").repartition("key").sortWithinPartitions("key")
-        return saved(whole.mapInPandas(_similar_sets(percent), "a binary, b binary"), "confirmed")
+        return saved(whole.mapInPandas(_similar_sets(percent), "a long, b long"), "confirmed")
 
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
@@ -233,15 +235,21 @@ def _judged(documents: DataFrame, percent: int) -> DataFrame:
     rows = saved(hashed.mapInPandas(_sketched, f"doc_id {kind}, text_hash long, n_shingles long, same binary, sketch binary, marks binary"), "sketches")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
     classes = saved(
-        rows.where("same is not null").groupBy(F.col("same").alias("node")).agg(first, F.first("sketch").alias("sketch"), F.first("marks").alias("marks"), F.count("*").alias("rows")), "classes"
+        rows.where("same is not null")
+        .groupBy("same")
+        .agg(first, F.first("sketch").alias("sketch"), F.first("marks").alias("marks"), F.count("*").alias("rows"))
+        .withColumn("node", F.monotonically_increasing_id()),
+        "classes",
     )
     groups = saved(connected_components(_candidates(classes, percent)), "groups")
-    wanted = groups.join(classes, "node").select("node", F.col("first.doc_id").alias("own_id"), F.col("first.text_hash").alias("own_hash"))
-    texts = hashed.join(wanted, hashed["doc_id"].eqNullSafe(wanted["own_id"]) & (F.col("text_hash") == F.col("own_hash"))).select("node", "text")
+    wanted = saved(groups.join(classes, "node").select("node", F.col("first.doc_id").alias("own_id"), F.col("first.text_hash").alias("own_hash")), "wanted")
+    sent = F.broadcast(wanted) if wanted.count() <= MOST_SENT else wanted
+    own = hashed["doc_id"].eqNullSafe(sent["own_id"]) & (F.col("text_hash") == F.col("own_hash"))
+    texts = saved(hashed.join(sent, own).select("node", "text"), "candidates")
     components = connected_components(_confirmed(texts, groups, percent))
-    changed = classes.join(components, "node", "left").where("rows > 1 or component is not null").select("node", F.coalesce("component", "node").alias("component"), "first")
+    changed = classes.join(components, "node", "left").where("rows > 1 or component is not null").select("same", F.coalesce("component", "node").alias("component"), "first")
     firsts = changed.groupBy("component").agg(F.min("first").alias("first"))
-    return rows.join(changed.select("node", "component").join(firsts, "component"), rows["same"] == F.col("node"), "left").select("doc_id", "text_hash", "n_shingles", "first")
+    return rows.join(changed.select("same", "component").join(firsts, "component"), "same", "left").select("doc_id", "text_hash", "n_shingles", "first")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
