@@ -24,9 +24,10 @@ def round1(c: Column | str) -> Column:
 
     ``rint(x * 10) / 10`` reproduces NumPy bit for bit (``round`` in Spark rounds
     half up on the decimal expansion, which differs on ties); adding ``0.0``
-    turns ``-0.0`` into ``0.0``.
+    turns ``-0.0`` into ``0.0``. ``try_divide`` needs no code that raises an
+    error, which keeps long projections small enough for the JVM to compile.
     """
-    return F.rint(col_(c) * F.lit(10.0)) / F.lit(10.0) + F.lit(0.0)
+    return F.try_divide(F.rint(col_(c) * F.lit(10.0)), F.lit(10.0)) + F.lit(0.0)
 
 
 def safe_div(num: Column | str, den: Column | str) -> Column:

@@ -89,7 +89,7 @@ def apply_floor(df: DataFrame, model: AttributionModel) -> DataFrame:
 def normalized_scores(df: DataFrame, model: AttributionModel) -> DataFrame:
     """Step 3: every contribution as a percentage of the denominator (``_s_<name>``), then derived scores."""
     raw = {
-        f"_s_{name}": (contribution() / F.col("_denominator")) * F.lit(100.0)
+        f"_s_{name}": safe_div(contribution(), F.col("_denominator")) * F.lit(100.0)
         for name, contribution in {**model.main, **model.subs}.items()
     }
     df = df.withColumns(raw)
@@ -163,7 +163,7 @@ def impacts(df: DataFrame, model: AttributionModel, growth_col: str = "pbt_growt
     cols = {}
     for n in names:
         s = F.col(f"_raw_{n}") if n in model.unrounded_impacts else F.col(f"{n}_score")
-        cols[f"{n}_impact"] = round1((s * g) / F.lit(100.0))
+        cols[f"{n}_impact"] = round1(safe_div(s * g, F.lit(100.0)))
     df = df.withColumns(cols)
     df = df.withColumn("total_impact", round1(sum_all([F.col(f"{n}_impact") for n in model.main])))
     return df
@@ -194,10 +194,10 @@ def corporate_contributions(df: DataFrame) -> DataFrame:
             "ie_contrib": F.col("chg_ie"),
             "non_recurring_contrib": F.col("chg_non_recurring"),
             "revenue_growth": F.when(no_base, F.lit(0.0)).otherwise(
-                F.col("chg_net_revenue") * (F.col("base_gm_pct") / F.lit(100.0))
+                F.col("chg_net_revenue") * safe_div(F.col("base_gm_pct"), F.lit(100.0))
             ),
             "margin_expansion": F.when(no_base, F.lit(0.0)).otherwise(
-                F.col("net_revenue") * ((F.col("gm_pct") - F.col("base_gm_pct")) / F.lit(100.0))
+                F.col("net_revenue") * safe_div(F.col("gm_pct") - F.col("base_gm_pct"), F.lit(100.0))
             ),
         }
     )

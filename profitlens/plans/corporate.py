@@ -62,17 +62,18 @@ def corporate_panel_frame(tables: Tables) -> DataFrame:
     return panel_from_ledger(current_ledger(mapped_postings(tables.ledger_postings, tables.line_codes)), tables)
 
 
-def period_changes(panel: DataFrame, comparisons=QUARTERLY_COMPARISONS, align: str = "rows") -> DataFrame:
+def period_changes(panel: DataFrame, comparisons=QUARTERLY_COMPARISONS, align: str = "rows", entity: str = "ticker") -> DataFrame:
     """Panel rows times comparisons, with ``base_`` and ``chg_`` of every corporate measure.
 
     ``align="rows"`` counts the company's own rows (a missing quarter makes the
     baseline reach further back); ``align="calendar"`` counts calendar
-    quarters (a missing quarter gives no baseline).
+    quarters (a missing quarter gives no baseline). ``entity`` names the column
+    whose rows form one history.
     """
     if align == "rows":
-        based = row_baselines(panel, attr.CORPORATE_MEASURES, comparisons)
+        based = row_baselines(panel, attr.CORPORATE_MEASURES, comparisons, entity)
     elif align == "calendar":
-        based = calendar_scoring_baselines(panel, attr.CORPORATE_MEASURES, comparisons)
+        based = calendar_scoring_baselines(panel, attr.CORPORATE_MEASURES, comparisons, entity)
     else:
         raise ValueError(f"align must be 'rows' or 'calendar', not {align!r}")
     return with_changes(based, attr.CORPORATE_MEASURES)

@@ -244,9 +244,8 @@ def cost_ratios(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def company_history(spark: SparkSession, root: str) -> DataFrame:
-    """Net profit, profit before tax and gross margin per company and quarter, in billions."""
-    panel = workload(spark, root).panel
+def profit_history(panel: DataFrame) -> DataFrame:
+    """Net profit, profit before tax and gross margin of panel rows, in billions."""
     return panel.select(
         *CORPORATE_KEY,
         "period",
@@ -256,6 +255,11 @@ def company_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def company_history(spark: SparkSession, root: str) -> DataFrame:
+    """Net profit, profit before tax and gross margin per company and quarter, in billions."""
+    return profit_history(workload(spark, root).panel)
+
+
 BANK_QUARTERLY_PANEL_OUTPUT = [
     "ticker", "bank_type", "date_quarter", "year", "quarter", "period_idx", "toi", "nii", "fees", "opex",
     "provision", "pbt", "loan", "nim", "core_toi", "core_pbt", "non_recurring",
@@ -408,8 +412,8 @@ def _in_quarter(rows: DataFrame, year, quarter) -> DataFrame:
     return reports.filter_equals(rows, year=year, quarter=quarter)
 
 
-def overview_rows(scored: DataFrame, year, quarter, comparison, sector) -> DataFrame:
-    rows = reports.filter_equals(_in_quarter(scored, year, quarter), comparison=comparison, sector=sector)
+def overview_rows(scored: DataFrame, year, quarter, comparison, sector, tickers=()) -> DataFrame:
+    rows = reports.filter_equals(_in_quarter(scored, year, quarter), comparison=comparison, sector=sector, ticker=list(tickers))
     return rows.where(
         F.col("pbt_growth_pct").isNotNull()
         & F.col("gross_margin_impact").isNotNull()
@@ -418,10 +422,10 @@ def overview_rows(scored: DataFrame, year, quarter, comparison, sector) -> DataF
 
 
 def attribution_overview(
-    spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All"
+    spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All", tickers=()
 ) -> DataFrame:
-    """One quarter's attribution for all companies, ranked by profit growth."""
-    rows = overview_rows(_corp_rows(spark, root), year, quarter, comparison, sector)
+    """One quarter's attribution for all (or the chosen) companies, ranked by profit growth."""
+    rows = overview_rows(_corp_rows(spark, root), year, quarter, comparison, sector, tickers)
     ranked = rank_within(rows, [], "pbt_growth_pct", descending=True, tiebreak="ticker")
     return ranked.select(
         "ticker", "sector", "rank", "pbt_growth_pct", "npatmi_growth_pct", *MAIN_IMPACTS,
@@ -429,9 +433,9 @@ def attribution_overview(
     )
 
 
-def growth_breadth(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All") -> DataFrame:
+def growth_breadth(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All", tickers=()) -> DataFrame:
     """Companies that grew profit in a quarter against all others."""
-    return reports.growth_breadth(overview_rows(_corp_rows(spark, root), year, quarter, comparison, sector))
+    return reports.growth_breadth(overview_rows(_corp_rows(spark, root), year, quarter, comparison, sector, tickers))
 
 
 def primary_driver(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ") -> DataFrame:
@@ -440,15 +444,15 @@ def primary_driver(spark: SparkSession, root: str, year: int = 2024, quarter: in
     return reports.primary_driver(rows).select("ticker", "driver", "impact")
 
 
-def primary_driver_mix(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All") -> DataFrame:
+def primary_driver_mix(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All", tickers=()) -> DataFrame:
     """Growing companies per main component, with rounded shares."""
-    rows = overview_rows(_corp_rows(spark, root), year, quarter, comparison, sector)
+    rows = overview_rows(_corp_rows(spark, root), year, quarter, comparison, sector, tickers)
     return reports.primary_driver_mix(reports.primary_driver(rows)).select("driver", "companies", "share")
 
 
-def growth_histogram(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All") -> DataFrame:
+def growth_histogram(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All", tickers=()) -> DataFrame:
     """Companies per five-point growth bin between -100 and 100."""
-    return reports.growth_histogram(overview_rows(_corp_rows(spark, root), year, quarter, comparison, sector))
+    return reports.growth_histogram(overview_rows(_corp_rows(spark, root), year, quarter, comparison, sector, tickers))
 
 
 def driver_persistence(spark: SparkSession, root: str, comparison: str = "QoQ") -> DataFrame:
@@ -536,9 +540,9 @@ def growth_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return reports.growth_quantiles(_corp_rows(spark, root), ["year", "quarter", "comparison"])
 
 
-def company_snapshot(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All") -> DataFrame:
+def company_snapshot(spark: SparkSession, root: str, year: int = 2024, quarter: int = 3, comparison: str = "QoQ", sector: str = "All", tickers=()) -> DataFrame:
     """Sector, profit growth and gross margin of every company in one quarter."""
-    rows = reports.filter_equals(_in_quarter(_corp_rows(spark, root), year, quarter), comparison=comparison, sector=sector)
+    rows = reports.filter_equals(_in_quarter(_corp_rows(spark, root), year, quarter), comparison=comparison, sector=sector, ticker=list(tickers))
     return rows.select("ticker", "sector", "pbt_growth_pct", "gross_margin_pct")
 
 
@@ -566,11 +570,14 @@ def line_item_waterfall(spark: SparkSession, root: str, comparison: str = "QoQ",
     return bridges.line_item_waterfall(pairs, costs_as_increase)
 
 
+def profit_bridge(panel: DataFrame, comparison: str) -> DataFrame:
+    """Bridge of panel rows from baseline to current profit through the four main contributions, in billions."""
+    return bridges.component_waterfall(corp.score_changes(corp.period_changes(panel, (comparison,))))
+
+
 def component_waterfall(spark: SparkSession, root: str, comparison: str = "QoQ") -> DataFrame:
     """Profit bridged from baseline through the four main contributions, in billions."""
-    panel = workload(spark, root).panel
-    rows = corp.score_changes(corp.period_changes(panel, (comparison,)))
-    return bridges.component_waterfall(rows)
+    return profit_bridge(workload(spark, root).panel, comparison)
 
 
 # ---------------------------------------------------------------------------
@@ -908,6 +915,8 @@ def screen_tables(
     period's partition plus a small aggregate; the scoring itself is shared.
     """
     date_quarter = f"{year}Q{quarter}"
+    bridged = profit_bridge(reports.filter_equals(workload(spark, root).panel, sector=sector), comparison)
+    trend = reports.filter_equals(_corp_rows(spark, root), comparison=comparison, sector=sector)
     banks = reports.filter_equals(_bank_rows(spark, root), date_quarter=date_quarter, comparison=comparison)
     return {
         "attribution_overview": attribution_overview(spark, root, year, quarter, comparison, sector),
@@ -922,6 +931,11 @@ def screen_tables(
         "impact_averages": impact_averages(spark, root, date_quarter, comparison),
         "bank_type_summary": type_means(banks.where(F.col("top_line_score").isNotNull())),
         "top_bottom_performers": best_and_worst(banks.where(F.col("total_score").isNotNull()), 10),
+        "component_waterfall": reports.filter_equals(bridged, year=year, quarter=quarter),
+        "metric_trend": bridges.unpivot_metrics(trend, CORPORATE_KEY, ["pbt_growth_pct", *MAIN_IMPACTS]),
+        "bank_trend": bank_trend(spark, root, comparison=comparison),
+        "top_line_histogram": reports.score_histogram(banks.where(F.col("total_score").isNotNull()), "top_line_score"),
+        "cost_histogram": reports.score_histogram(banks.where(F.col("total_score").isNotNull()), "cost_score"),
     }
 
 

@@ -33,15 +33,19 @@ BANK_CSV_COLUMNS = {
 
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless five-column ledger; returns one row per line or fails on a repeated line."""
+    """Headerless five-column ledger; one row per line.
+
+    A repeated line (same ticker, year, quarter and line code, whatever its
+    values) is a ValueError. The whole file is checked before anything is
+    returned, so no later filter can hide one.
+    """
     raw = spark.read.schema(LEDGER_CSV_SCHEMA).option("header", False).csv(path)
     key = ["ticker", "year", "quarter", "keycode"]
-    counted = raw.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.max("value").alias("value"))
-    check = F.when(
-        F.col("n") > 1,
-        F.raise_error(F.concat(F.lit("repeated ledger line: "), F.concat_ws("/", *[F.col(k).cast("string") for k in key]))),
-    ).otherwise(F.lit(True))
-    return counted.where(check).select(*key, "value")
+    repeated = raw.groupBy(*key).count().where("count > 1").limit(5).collect()
+    if repeated:
+        lines = ", ".join("/".join("" if row[k] is None else str(row[k]) for k in key) for row in repeated)
+        raise ValueError(f"repeated ledger line: {lines}")
+    return raw
 
 
 def read_sector_map_csv(spark: SparkSession, path: str) -> DataFrame:

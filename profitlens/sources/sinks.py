@@ -2,9 +2,10 @@
 
 Scored tables are written partitioned by their period column and sorted by
 ticker inside each file. Rows are dealt out by hash, so the plan that makes
-them runs once (ranges would need a sample first), and a period is spread over
-several tasks. Writes use ``overwrite`` so a rerun
-replaces the table instead of adding to it.
+them runs once (ranges would need a sample first). Adaptive execution then
+splits a period by its size, so the number of writing tasks grows with the
+rows. Writes use ``overwrite`` so a rerun replaces the table instead of adding
+to it.
 """
 
 from __future__ import annotations
@@ -16,9 +17,6 @@ from pyspark.sql import functions as F
 
 from profitlens.sources.tables import TABLE_COLUMNS, typed
 
-# Files that the rows of one partition folder are spread over.
-FILES_PER_FOLDER = 4
-
 
 def write_sorted_table(
     df: DataFrame,
@@ -30,8 +28,7 @@ def write_sorted_table(
     """Write ``df`` sorted by ``sort_by`` (within ``partition_by`` folders), replacing ``path``."""
     order = ([partition_by] if partition_by else []) + sort_by
     # Static overwrite replaces the whole table even if the session prefers dynamic partition overwrite.
-    part = F.pmod(F.xxhash64(sort_by[0]), F.lit(FILES_PER_FOLDER))
-    dealt = df.repartition(partition_by, part) if partition_by else df.repartition(sort_by[0])
+    dealt = df.hint("rebalance", F.col(partition_by or sort_by[0]))
     writer = dealt.sortWithinPartitions(*order).write.mode("overwrite")
     writer = writer.option("partitionOverwriteMode", "static")
     if partition_by:

@@ -18,7 +18,7 @@ from profitlens.session import shared_dir
 
 def test_a_rewritten_input_gives_new_results(spark, data_root, scratch):
     for name in os.listdir(f"{data_root}/sf0.001"):
-        shutil.copy(f"{data_root}/sf0.001/{name}", scratch)
+        shutil.copyfile(f"{data_root}/sf0.001/{name}", f"{scratch}/{name}")  # without the original's permissions
     before = q.bank_scores(spark, scratch).count(), q.corporate_scores(spark, scratch).count()
     half = spark.read.parquet(f"{data_root}/sf0.001/bank_quarterly.parquet").where("date_quarter < '2015Q1'")
     half.toPandas().to_parquet(f"{scratch}/bank_quarterly.parquet")

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from profitlens.functions import div_round_half_even, mean_of_tenths, round1
+from profitlens.operators import rankings
 from profitlens.operators.rankings import last_n_per_key, rank_within, top_k
 from profitlens.operators.reports import primary_driver, score_correlations, score_histogram
 
@@ -54,6 +55,14 @@ def test_rank_within_equals_a_plain_window(spark, tiebreak, descending):
     assert joined.where((F.col("rank") != F.col("want")) | (F.col("peers") != F.col("want_peers"))).count() == 0
 
 
+def test_ranks_with_many_equal_values(spark, monkeypatch):
+    monkeypatch.setattr(rankings, "HOT_ROWS", 50)
+    frame = spark.range(1000).selectExpr("id", "if(id % 3 = 0, 'a', null) g", "if(id % 2 = 0, 0.0, id % 40) v")
+    expected = frame.selectExpr("id", "rank() over (partition by g order by v desc nulls last) as expected")
+    found = rankings.rank_within(frame, ["g"], "v").join(expected, "id")
+    assert found.count() == 1000 and found.where("rank <> expected").isEmpty()
+
+
 def test_rank_within_strings_without_groups(spark):
     names = [(f"{c}{i}",) for c in "ABCab" for i in range(30)] + [(" lead",), ("",)]
     df = spark.createDataFrame(names, "value string")

@@ -36,8 +36,17 @@ def test_ledger_csv_rejects_a_repeated_line(spark, scratch):
     assert read_ledger_csv(spark, path).count() == 2
     with open(path, "a", newline="") as f:
         csv.writer(f).writerow(["AAA", 2024, 1, "PBT", 6.0])
-    with pytest.raises(Exception, match="repeated ledger line"):
-        read_ledger_csv(spark, path).collect()
+    with pytest.raises(ValueError, match="repeated ledger line: AAA/2024/1/PBT"):
+        read_ledger_csv(spark, path)
+
+
+@pytest.mark.parametrize("line", [("AAA", 2024, 9, "PBT"), (None, 2024, 1, "PBT"), ("AAA", 2024, 1, None)])
+def test_ledger_csv_rejects_repeated_lines_that_scoring_would_skip(spark, scratch, line):
+    # Made-up lines: a quarter that does not exist, a missing ticker and a missing line code, each posted twice.
+    rows = [(*line, 1.0), (*line, 2.0), ("BBB", 2024, 1, "PBT", 3.0)]
+    spark.createDataFrame(rows, "ticker string, year int, quarter int, keycode string, value double").write.csv(f"{scratch}/ledger")
+    with pytest.raises(ValueError, match="repeated ledger line"):
+        read_ledger_csv(spark, f"{scratch}/ledger")
 
 
 def test_single_csv_export_replaces_the_file(spark, scratch):
@@ -142,3 +151,29 @@ def test_csv_ledger_and_sector_map_feed_the_panel(spark, scratch):
     assert set(panel) == {"AAA", "NEW"}  # the bank is excluded, the unmapped ticker kept
     assert panel["AAA"]["net_revenue"] == 100.0 and panel["AAA"]["ie"] == -3.0 and panel["AAA"]["sector"] == "Retail"
     assert panel["NEW"]["sector"] is None and panel["NEW"]["pbt"] == 7.0
+
+
+def test_a_large_period_is_written_by_more_tasks(spark, scratch):
+    frame = spark.range(200_000).selectExpr("cast(id as string) ticker", "'2024Q1' period", "rand(1) value")
+    sizes = {}
+    for size in ("64m", "256k"):
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+        try:
+            write_sorted_table(frame, f"{scratch}/{size}", "period", ["ticker"])
+        finally:
+            spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        sizes[size] = len([n for n in os.listdir(f"{scratch}/{size}/period=2024Q1") if n.startswith("part-")])
+        assert spark.read.parquet(f"{scratch}/{size}").count() == 200_000
+    assert sizes["64m"] == 1 < sizes["256k"]
+
+
+def test_the_scoring_projection_is_small_enough_for_the_jvm_to_compile(spark, data_root):
+    tables = Tables.load(spark, f"{data_root}/sf0.001")
+    debug = getattr(getattr(spark._jvm, "org.apache.spark.sql.execution.debug.package$"), "MODULE$")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = corp.scored_table(corp.corporate_scored(tables), corp.STORED_TABLE_COLUMNS)._jdf.queryExecution().executedPlan()
+        stages = debug.codegenStringSeq(plan)
+        assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) <= 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
