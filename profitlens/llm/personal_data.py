@@ -28,7 +28,8 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # What makes a word a possible identifier: an @ or four digits close together.
 TELLING = re.compile(r"@|[0-9](?:[^\s0-9]{0,2}[0-9]){3}")
-LONGEST_IDENTIFIER = 64
+SPACE = re.compile(r"\s")
+WORDS = re.compile(r"[^\s\d]+")
 DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 LEAST_SEEDS = 3  # different known instances that a pattern needs
@@ -52,7 +53,8 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
             last = domain.end()
             found.append((start, 0, last))
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") for part in match[0].split(".")]  # any number of zeros may lead
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append((match.start(), 1, match.end()))
     for match in CARD.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")
@@ -69,31 +71,51 @@ def written(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
-def _around(text: str, start: int, end: int) -> tuple[str, str]:
-    """The two words before a span and the word after it, lower-cased, without digits."""
-    before = re.findall(r"[^\s\d]+", text[max(0, start - 60) : start].lower())[-2:]
-    after = re.findall(r"[^\s\d]+", text[end : end + 40].lower())[:1]
-    return " ".join(before), " ".join(after)
+def surroundings(text: str, places: list[tuple[int, int]]) -> list[tuple[str, str]]:
+    """The two words before each place (start, end) and the word after it, lower-cased, without digits.
+
+    The text is read twice at most, however many places there are.
+    """
+    found = [["", ""] for _ in places]
+    before, runs = ["", ""], WORDS.finditer(text)
+    run = next(runs, None)
+    for at in sorted(range(len(places)), key=lambda at: places[at]):
+        start = places[at][0]
+        while run and run.end() <= start:
+            before, run = [before[1], run[0]], next(runs, None)
+        cut = [text[run.start() : start]] if run and run.start() < start else []
+        found[at][0] = " ".join(filter(None, [*before, *cut][-2:])).lower()
+    runs = WORDS.finditer(text)
+    run = next(runs, None)
+    for at in sorted(range(len(places)), key=lambda at: places[at][1]):
+        end = places[at][1]
+        while run and run.end() <= end:
+            run = next(runs, None)
+        found[at][1] = text[max(run.start(), end) : run.end()].lower() if run else ""
+    return [(left, right) for left, right in found]
 
 
 def instances(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
     """Identifier-like parts of a text with their surroundings: (value, start, end, kind or None, left, right)."""
-    found = [(text[start:end], start, end, KINDS[kind], *_around(text, start, end)) for start, kind, end in spans]
+    found = [(start, end, KINDS[kind]) for start, kind, end in spans]
     at = last = 0
     for match in TELLING.finditer(text):
         if match.start() < last:
             continue
-        before, after = text[max(0, match.start() - LONGEST_IDENTIFIER) : match.start()], text[match.end() : match.end() + LONGEST_IDENTIFIER]
-        start = match.start() - (len(before.split()[-1]) if before and not before[-1].isspace() else 0)
-        last = match.end() + (len(after.split(None, 1)[0]) if after and not after[0].isspace() else 0)
+        start = match.start()
+        while start > last and not text[start - 1].isspace():
+            start -= 1
+        over = SPACE.search(text, match.end())
+        last = over.start() if over else len(text)
         word = text[start:last]
         start += len(word) - len(word.lstrip("\"'([{<"))
         end = last - (len(word) - len(word.rstrip("\"')]}>.,;:!?")))
         while at < len(spans) and spans[at][2] <= start:
             at += 1
-        if 0 < end - start <= LONGEST_IDENTIFIER and not (at < len(spans) and spans[at][0] < end):
-            found.append((text[start:end], start, end, None, *_around(text, start, end)))
-    return found
+        if end > start and not (at < len(spans) and spans[at][0] < end):
+            found.append((start, end, None))
+    around = surroundings(text, [(start, end) for start, end, _ in found]) if found else []
+    return [(text[start:end], start, end, kind, left, right) for (start, end, kind), (left, right) in zip(found, around)]
 
 
 def _extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,9 +195,13 @@ def redact_documents(documents: DataFrame) -> DataFrame:
 
     A null text stays null.
     """
-    spans = find_personal_data(documents).where("spans <> ''").groupBy("text_hash").agg(F.min("spans").alias("_spans")).withColumnRenamed("text_hash", "_hash")
+    spans = find_personal_data(documents).where("spans <> ''").groupBy("text_hash").agg(F.min("spans").alias("spans"))
     replace = F.pandas_udf(lambda text, own: pd.Series([redact(t, s) if s else t for t, s in zip(text, own)]), "string")
-    joined = documents.join(spans, F.xxhash64(documents["text"]) == F.col("_hash"), "left")
-    text = F.when(F.col("_spans").isNull(), documents["text"]).otherwise(replace(documents["text"], F.coalesce("_spans", F.lit(""))))
-    redacted = joined.select(*(text.alias(c) if c == "text" else documents[c] for c in documents.columns))
-    return redacted.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType)) if "n_chars" in documents.columns else redacted
+    # The row travels as a whole, so no name of its columns can clash.
+    joined = documents.select(F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")).join(spans, "text_hash", "left")
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(replace("row.text", F.coalesce("spans", F.lit(""))))
+    redacted = joined.withColumn("redacted", text)
+    changed = {"text": F.col("redacted")}
+    if "n_chars" in documents.columns:
+        changed["n_chars"] = F.char_length("redacted").cast(documents.schema["n_chars"].dataType)
+    return redacted.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in documents.columns))
