@@ -9,14 +9,13 @@ taken stay close to the target.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitlens.llm.tables import running_total, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_COPIES = 3
-OFFSETS = 16  # offsets drawn for each source; the one that lands nearest to its target is used
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -26,20 +25,18 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     the size of the whole corpus. A target stops at three times its source's
     size and the excess goes to the other sources by weight. With the sources
     in order of how soon they reach their limit, the limited ones come first,
-    so running sums over the sources (few rows) give the common level.
+    so running sums over the sources give the common level. Sources may be
+    as many as web domains: no task needs to hold them all.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    weighed = totals.withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))).withColumn("weight", (F.col("source_no") - 1) % 3 + 1)
-    limit = MOST_COPIES * F.col("source_size")
-    by_limit = Window.orderBy(limit / F.col("weight"), "source_no")
-    before, onwards = by_limit.rowsBetween(Window.unboundedPreceding, -1), by_limit.rowsBetween(0, Window.unboundedFollowing)
-    everything = Window.partitionBy()
-    level = (F.sum("source_size").over(everything) - F.coalesce(F.sum(limit).over(before), F.lit(0))) / F.sum("weight").over(onwards)
-    return (
-        weighed.withColumn("level", level)
-        .withColumn("level", F.max(F.when(F.col("level") * F.col("weight") <= limit, F.col("level"))).over(everything))
-        .select("source", "source_no", "source_size", F.least(limit.cast("double"), F.col("level") * F.col("weight")).alias("target"))
-    )
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("last", F.col("source").isNull())
+    numbered = running_total(totals, [], ["last", "source"], name="before").withColumn("source_no", F.col("before") + 1)
+    weighed = numbered.withColumn("weight", F.col("before") % 3 + 1).withColumn("limit", MOST_COPIES * F.col("source_size")).withColumn("reached", F.col("limit") / F.col("weight"))
+    limited = running_total(weighed.drop("before"), [], ["reached", "source_no"], F.col("limit"), "limits")
+    ordered = saved(running_total(limited, [], ["reached", "source_no"], F.col("weight"), "weights"), "sources")
+    size, weight = ordered.agg(F.sum("source_size"), F.sum("weight")).first()
+    level = (F.lit(size) - F.col("limits")) / (F.lit(weight) - F.col("weights"))
+    common = ordered.agg(F.max(F.when(level * F.col("weight") <= F.col("limit"), level))).first()[0]
+    return ordered.select("source", "source_no", "source_size", F.least(F.col("limit").cast("double"), F.lit(common).cast("double") * F.col("weight")).alias("target"))
 
 
 def _crossings(offset: Column) -> Column:
@@ -65,15 +62,9 @@ def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
     targets = saved(source_targets(sizes).withColumnRenamed("source", "known"), "targets")
     numbered = sizes.join(targets, sizes["source"].eqNullSafe(targets["known"])).drop("known", "source")
     ordered = running_total(numbered, ["source_no"], ["size", "doc_id", "text_crc32"], name="earlier")
-    first = F.pmod(F.xxhash64("source_no", F.lit(seed)), F.lit(1024)) / 1024
-    offsets = [F.pmod(first + i / OFFSETS, F.lit(1.0)) for i in range(OFFSETS)]
-    misses = ordered.groupBy("source_no", "target").agg(*(F.sum(_crossings(o) * F.col("size")).alias(f"taken_{i}") for i, o in enumerate(offsets)))
-    nearest = F.array_min(F.array(*(F.struct(F.abs(F.col(f"taken_{i}") - F.col("target")), F.lit(i).alias("i")) for i in range(OFFSETS))))["i"]
-    chosen = misses.select(F.col("source_no"), F.pmod(F.pmod(F.xxhash64("source_no", F.lit(seed)), F.lit(1024)) / 1024 + nearest / OFFSETS, F.lit(1.0)).alias("offset"))
-    return (
-        ordered.join(chosen, "source_no")
-        .withColumn("copies", _crossings(F.col("offset")))
-        .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), "text_crc32")
+    offset = F.pmod(F.xxhash64("source_no", F.lit(seed)), F.lit(2**20)) / 2**20
+    return ordered.withColumn("copies", _crossings(offset)).select(
+        "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), "text_crc32"
     )
 
 
@@ -82,7 +73,8 @@ def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
 
     Rows that agree in doc_id and text share one decision.
     """
-    copies = mix_sources(documents, seed).groupBy("doc_id", "text_crc32").agg(F.max("copies").alias("copies")).where("copies > 0")
-    decision = copies.select(F.col("doc_id").alias("_id"), F.col("text_crc32").alias("_crc"), F.col("copies").alias("_copies"))
-    same = documents["doc_id"].eqNullSafe(F.col("_id")) & (F.crc32(F.coalesce(documents["text"], F.lit(""))) == F.col("_crc"))
-    return documents.join(decision, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*(documents[c] for c in documents.columns))
+    decision = mix_sources(documents, seed).groupBy("doc_id", "text_crc32").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
+    # The row travels as a whole, so no name of its columns can clash.
+    rows = documents.select(F.col("doc_id").alias("id"), F.crc32(F.coalesce("text", F.lit(""))).alias("crc"), F.struct("*").alias("row"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("crc") == F.col("text_crc32"))
+    return rows.join(decision, same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
