@@ -21,14 +21,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = pairs.unionAll(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         # A node that is the smallest of its neighbours keeps its own links; the step above covers them.
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a")
-        pairs = saved(
-            smaller.select(F.col("b").alias("a"), F.col("least").alias("b")).unionAll(smaller.select("a", F.col("least").alias("b"))).where("a <> b").distinct(),
-            "pairs",
-        )
+        tied = F.explode(F.array("b", "a")).alias("a")
+        pairs = saved(larger.join(least, "a").select(tied, F.col("least").alias("b")).where("a <> b").distinct(), "pairs")
         # In a star every outer node has one link, and no centre is an outer node.
         ends = pairs.unionAll(pairs.select(F.col("b").alias("a"), F.lit(None).alias("b")))
         loose = ends.groupBy("a").agg(F.min("b").alias("least"), F.max("b").alias("most"), F.count("b").alias("links"), F.count("*").alias("ends"))

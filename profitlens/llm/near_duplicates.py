@@ -195,7 +195,7 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
 
 
 def _confirmed(texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between classes of one group (node, component) whose full sets are similar.
+    """Components (node, component) of the classes whose full sets are similar, among the classes of each group (node, component).
 
     ``texts`` holds a text of every node. Groups are cut into blocks of about
     BLOCK classes. Each block is compared in itself and with a few
@@ -215,17 +215,18 @@ def _confirmed(texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     known = (F.col("blocks") > 1) & (F.floor(number / F.col("blocks")) % F.floor(F.col("size") / REPRESENTATIVES) == 0)
     seen = F.explode(F.when(known, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block")))
     first = linked(dealt.withColumn("at", seen).select("node", F.xxhash64("component", "at").alias("key")))
+    connected = connected_components(first)
 
-    large = dealt.where("blocks > 1").join(connected_components(first).withColumnRenamed("component", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
+    large = dealt.where("blocks > 1").join(connected.withColumnRenamed("component", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
     parts = large.groupBy("component", "part").agg(F.count("*").alias("members"))
     most = parts.groupBy("component").agg(F.max(F.struct("members", "part"))["part"].alias("most"))
     apart = saved(large.join(most, "component").where("part <> most").select("node", "component", "blocks"), "apart")
     if apart.isEmpty():
-        return first
+        return connected
     rows = apart.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("rows"))
     own = apart.join(rows, "component").select("node", "component", F.pmod(F.xxhash64("node", F.lit(1)), "rows").alias("row"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     every = dealt.join(rows, "component").select("node", "component", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), "block")
-    return first.unionAll(linked(own.unionAll(every).select("node", F.xxhash64("component", "row", "block").alias("key"))))
+    return connected_components(first.unionAll(linked(own.unionAll(every).select("node", F.xxhash64("component", "row", "block").alias("key")))))
 
 
 def _judged(documents: DataFrame, percent: int) -> DataFrame:
@@ -246,7 +247,7 @@ def _judged(documents: DataFrame, percent: int) -> DataFrame:
     sent = F.broadcast(wanted) if wanted.count() <= MOST_SENT else wanted
     own = hashed["doc_id"].eqNullSafe(sent["own_id"]) & (F.col("text_hash") == F.col("own_hash"))
     texts = saved(hashed.join(sent, own).select("node", "text"), "candidates")
-    components = connected_components(_confirmed(texts, groups, percent))
+    components = _confirmed(texts, groups, percent)
     changed = classes.join(components, "node", "left").where("rows > 1 or component is not null").select("same", F.coalesce("component", "node").alias("component"), "first")
     firsts = changed.groupBy("component").agg(F.min("first").alias("first"))
     return rows.join(changed.select("same", "component").join(firsts, "component"), "same", "left").select("doc_id", "text_hash", "n_shingles", "first")
