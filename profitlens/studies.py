@@ -6,6 +6,7 @@ folder and shared scored tables as :mod:`profitlens.queries`.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from functools import reduce
 
@@ -23,6 +24,7 @@ from profitlens.operators.segments import best_cut
 from profitlens.plans import corporate as corp
 from profitlens.session import output_path
 from profitlens.sources.sinks import read_table_back, write_sorted_table
+from profitlens.streaming.deliveries import run_filing_deliveries
 
 HISTORY_COLUMNS = {
     **{c: corp.SCORED_TABLE_COLUMNS[c] for c in q.CORPORATE_ROW_KEY}, "valid_from": "timestamp", "valid_to": "timestamp",
@@ -50,6 +52,14 @@ def corporate_score_history(spark: SparkSession, root: str, out: str | None = No
     return read_table_back(spark, out, HISTORY_COLUMNS)
 
 
+def filing_deliveries(spark: SparkSession, root: str, gap_minutes: int = 60, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the postings into deliveries: when each filing was complete, and how many of its lines were restated."""
+    base = output_path(spark, "streams", f"deliveries-{uuid.uuid4().hex}")
+    return run_filing_deliveries(
+        spark, root, f"{base}/store", f"{base}/checkpoint", gap_minutes, file_glob="ledger_postings.parquet", max_files_per_trigger=max_files_per_trigger
+    )
+
+
 def profit_growth_contributors(spark: SparkSession, root: str) -> DataFrame:
     """How many points each company adds to the profit growth of its sector and of the whole market.
 

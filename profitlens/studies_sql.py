@@ -27,7 +27,26 @@ JOIN job later ON later.ticker = cases.ticker AND later.quarter = cases.quarter
 WHERE driver IS NOT NULL AND later.pbt IS NOT NULL
 GROUP BY driver, years_later"""
 
+FILING_DELIVERIES_SQL = """
+WITH once AS (
+    SELECT DISTINCT ticker, year, quarter, keycode, posted_at, posting_id FROM ledger_postings
+    WHERE ticker IS NOT NULL AND keycode IS NOT NULL AND quarter BETWEEN 1 AND 4 AND posted_at IS NOT NULL
+),
+breaks AS (
+    SELECT *, CASE WHEN posted_at - lag(posted_at) OVER own <= INTERVAL 60 MINUTE THEN 0 ELSE 1 END AS opens
+    FROM once WINDOW own AS (PARTITION BY ticker ORDER BY posted_at, posting_id, keycode, year, quarter)
+),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY ticker ORDER BY posted_at, posting_id, keycode, year, quarter ROWS UNBOUNDED PRECEDING) AS number FROM breaks),
+dated AS (SELECT *, min(posted_at) OVER (PARTITION BY ticker, number) AS started_at FROM numbered)
+SELECT ticker, started_at, max(posted_at) AS ended_at, count(*) AS postings, count(DISTINCT (year, quarter)) AS quarters,
+    count(DISTINCT (year, quarter, keycode)) AS lines,
+    count(DISTINCT (year, quarter, keycode)) FILTER (EXISTS (
+        SELECT 1 FROM once e WHERE e.ticker = d.ticker AND e.year IS NOT DISTINCT FROM d.year AND e.quarter = d.quarter
+            AND e.keycode = d.keycode AND e.posted_at < d.started_at)) AS restated_lines
+FROM dated d GROUP BY ticker, started_at"""
+
 STUDIES_SQL = {
+    "filing_deliveries": FILING_DELIVERIES_SQL,
     "profit_growth_contributors": PROFIT_GROWTH_CONTRIBUTORS_SQL,
     "growth_durability": GROWTH_DURABILITY_SQL,
 }

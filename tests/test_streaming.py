@@ -11,13 +11,15 @@ import os
 
 import pandas as pd
 import pyarrow.parquet as pq
-from compare import mismatches
+from compare import duckdb_result, mismatches
 
 from profitlens.operators.ledger import LINE_KEY, current_ledger
 from profitlens.plans import corporate as corp
 from profitlens.sources.tables import Tables
+from profitlens.streaming.deliveries import run_filing_deliveries
 from profitlens.streaming.ledger_upsert import CURRENT_LEDGER_COLUMNS, BatchVersionedTable, run_ledger_upsert
 from profitlens.streaming.rescore import RescoreStore, run_incremental_rescore
+from profitlens.studies_sql import FILING_DELIVERIES_SQL
 
 
 def split_postings(source: str, folder: str, parts: int = 6) -> list[str]:
@@ -109,3 +111,36 @@ def test_a_bucket_is_written_by_several_tasks(spark, scratch):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert len([f for f in os.listdir(f"{scratch}/t/batch_id=0/bucket=0") if f.startswith("part-")]) > 1
     assert table.read().count() == 500
+
+
+def test_deliveries_survive_a_restart_and_late_postings(spark, data_root, scratch):
+    small = f"{data_root}/sf0.001"
+    files = split_postings(f"{small}/ledger_postings.parquet", os.path.join(scratch, "all"), parts=4)
+    source = os.path.join(scratch, "source")
+    stage(files[:2], source)
+    run_filing_deliveries(spark, source, f"{scratch}/store", f"{scratch}/ck", max_files_per_trigger=1)
+    stage(files[2:], source)
+    final = run_filing_deliveries(spark, source, f"{scratch}/store", f"{scratch}/ck", max_files_per_trigger=1)
+    assert not mismatches(final, duckdb_result(small, FILING_DELIVERIES_SQL))
+
+
+def test_a_late_posting_joins_two_deliveries(spark, scratch):
+    # Postings made up for the test: two deliveries 100 minutes apart, then a late one halfway and an early one of a known line.
+    def post(name: str, *rows: tuple[int, str, str]) -> None:
+        table = pd.DataFrame(rows, columns=["posting_id", "keycode", "posted_at"]).assign(
+            ticker="AAA", year=2024, quarter=1, value=None, source="filing", note="", filing_ref="", posted_at=lambda t: pd.to_datetime(t["posted_at"])
+        )
+        table.astype({"value": "float64"}).to_parquet(f"{source}/{name}.parquet", index=False, coerce_timestamps="us")
+
+    def deliveries() -> list[tuple]:
+        found = run_filing_deliveries(spark, source, f"{scratch}/store", f"{scratch}/ck").orderBy("started_at")
+        return [tuple(row) for row in found.select("postings", "quarters", "lines", "restated_lines").collect()]
+
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    post("first", (1, "Revenue", "2024-05-01 10:00"), (2, "Revenue", "2024-05-01 11:40"), (2, "Revenue", "2024-05-01 11:40"))
+    assert deliveries() == [(1, 1, 1, 0), (1, 1, 1, 1)]
+    post("late", (3, "COGS", "2024-05-01 10:50"))
+    assert deliveries() == [(3, 1, 2, 0)]
+    post("earlier", (4, "COGS", "2024-04-01 10:00"))
+    assert deliveries() == [(1, 1, 1, 0), (3, 1, 2, 1)]
