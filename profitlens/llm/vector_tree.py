@@ -26,6 +26,7 @@ SAMPLE = 50_000  # vectors that the tree is fitted on
 LEAF_ROWS = 1000  # rows that a leaf should hold
 LEAST_SAMPLED = 16  # sampled vectors that a leaf needs, which bounds the number of leaves
 CHUNK_ROWS = 5_000  # rows of one leaf that are compared in one group
+CHUNK_QUERIES = 5_000  # queries that visit one leaf and are answered in one group
 FIRST_VISITS = 8  # leaves whose best rows set the score that rows of further leaves must reach
 CALIBRATION = 200  # queries held against all vectors
 
@@ -179,17 +180,24 @@ def nearest_neighbours(embeddings: DataFrame, every: int = 20, count: int = 20,
         for batch in batches:
             yield batch.assign(leaf=tree.visits(np.stack(batch["vector"]), visited) if len(batch) else [])
 
+    plans = saved(queries.mapInPandas(planned, "vec_id long, vector array<double>, leaf array<int>"), "plans")
+    visits = plans.select("vec_id", "vector", F.posexplode("leaf").alias("visit", "leaf"))
+    # Rows and queries of a busy leaf are dealt over groups, so that each row meets each query in exactly one of them.
     chunks = index.groupBy("leaf").agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("chunks"))
-    candidates = index.join(chunks, "leaf").withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.col("chunks")).cast("int"))
-    plans = queries.mapInPandas(planned, "vec_id long, vector array<double>, leaf array<int>").select("vec_id", "vector", F.posexplode("leaf").alias("visit", "leaf"))
-    asked = plans.join(chunks, "leaf").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    asked = asked.toDF(*asked.columns)  # columns of its own, as both sides come from the same index
+    parts = visits.groupBy("leaf").agg(F.ceil(F.count("*") / CHUNK_QUERIES).cast("int").alias("parts"))
+    groups = saved(chunks.join(parts, "leaf"), "groups")
+    number = F.xxhash64("vec_id")
+    dealt = index.join(groups, "leaf").withColumn("chunk", F.pmod(number, "chunks").cast("int"))
+    candidates = dealt.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    own = visits.join(groups, "leaf").withColumn("part", F.pmod(number, "parts").cast("int"))
+    asked = own.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    asked = asked.toDF(*asked.columns)  # columns of its own, as both sides come from the same groups
 
     def compared(own: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         return _best(own, stored, count) if len(own) and len(stored) else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     def searched(visits: DataFrame) -> DataFrame:
-        return visits.groupBy("leaf", "chunk").cogroup(candidates.groupBy("leaf", "chunk")).applyInPandas(compared, schema)
+        return visits.groupBy("leaf", "chunk", "part").cogroup(candidates.groupBy("leaf", "chunk", "part")).applyInPandas(compared, schema)
 
     found = saved(_ranked(searched(asked.where(F.col("visit") < FIRST_VISITS).withColumn("least", F.lit(float("-inf")))), count).drop("rank"), "first")
     if visited > FIRST_VISITS:

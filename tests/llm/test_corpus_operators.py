@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from profitlens.llm import license_scan, line_quality, toxicity
+from profitlens.llm import license_scan, line_quality, toxicity, vector_tree
 from profitlens.llm.byte_pair_counts import count_tokens
 from profitlens.llm.components import connected_components
 from profitlens.llm.mixing import mix_sources, mixed_documents
@@ -285,3 +285,16 @@ def test_neighbours_reach_the_recall(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [0.5, 0.0])], "vec_id long, embedding array<float>")
     assert [r["vec_id"] for r in nearest_neighbours(few).orderBy("rank").collect()] == [1, 2]
     assert nearest_neighbours(few.limit(0)).count() == 0
+
+
+def test_busy_leaves_are_searched_in_several_groups(spark, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(1500, 8))
+    rows = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+
+    def found() -> list[tuple]:
+        return sorted(tuple(row) for row in nearest_neighbours(rows, every=5, count=7).collect())
+
+    whole = found()
+    monkeypatch.setattr(vector_tree, "CHUNK_QUERIES", 60)
+    monkeypatch.setattr(vector_tree, "CHUNK_ROWS", 400)
+    assert found() == whole and len(whole) == 300 * 7
