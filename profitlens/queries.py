@@ -43,7 +43,7 @@ from profitlens.plans import corporate as corp
 from profitlens.session import output_path
 from profitlens.sources.sinks import input_files, read_table_back, write_single_csv
 from profitlens.sources.tables import Tables
-from profitlens.streaming.ledger_upsert import run_ledger_upsert
+from profitlens.streaming.ledger_upsert import postings_source, run_ledger_upsert
 from profitlens.streaming.rescore import run_incremental_rescore
 
 CORPORATE_KEY = ["ticker", "year", "quarter"]
@@ -887,8 +887,8 @@ def ledger_stream_upsert(spark: SparkSession, root: str, max_files_per_trigger:
     """Stream the postings into a current-ledger table by upsert and return the final table."""
     base = output_path(spark, "streams", f"ledger-{uuid.uuid4().hex}")
     return run_ledger_upsert(
-        spark, root, f"{base}/current_ledger", f"{base}/checkpoint", f"{base}/quarantine",
-        _tables(spark, root).line_codes, file_glob="ledger_postings.parquet", max_files_per_trigger=max_files_per_trigger,
+        spark, **postings_source(spark, root), table_path=f"{base}/current_ledger", checkpoint=f"{base}/checkpoint", quarantine_path=f"{base}/quarantine",
+        line_codes=_tables(spark, root).line_codes, max_files_per_trigger=max_files_per_trigger,
     )
 
 

@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from profitlens.operators.ledger import LINE_KEY, quarantine_reason, valid_postings
 from profitlens.sources.sinks import hadoop_fs
-from profitlens.sources.tables import LEDGER_POSTINGS_COLUMNS, typed
+from profitlens.sources.tables import LEDGER_POSTINGS_COLUMNS, table_path, typed
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -52,6 +52,18 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
+def postings_source(spark: SparkSession, root: str) -> dict[str, str]:
+    """Where a stream finds the postings table of ``root``: ``folder``, and ``file_glob`` if the table is a single file.
+
+    A table written by Spark is a folder of files. A stream cannot watch a
+    single file, so for that form it watches ``root`` for the file's name.
+    """
+    fs, path = hadoop_fs(spark, table_path(root, "ledger_postings"))
+    if fs.getFileStatus(path).isDirectory():
+        return {"folder": path.toString()}
+    return {"folder": root, "file_glob": path.getName()}
+
+
 def posting_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:

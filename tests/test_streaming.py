@@ -8,11 +8,13 @@ stops, and restarts with the same checkpoint after the rest arrive.
 from __future__ import annotations
 
 import os
+import shutil
 
 import pandas as pd
 import pyarrow.parquet as pq
 from compare import duckdb_result, mismatches
 
+from profitlens import queries as q
 from profitlens.operators.ledger import LINE_KEY, current_ledger
 from profitlens.plans import corporate as corp
 from profitlens.sources.tables import Tables
@@ -44,6 +46,15 @@ def stage(paths: list[str], folder: str) -> None:
         os.link(p, os.path.join(folder, os.path.basename(p)))
 
 
+def foldered_tables(data_root: str, scratch: str) -> str:
+    """A copy of the smallest input whose postings table is a folder of files, as Spark writes tables."""
+    small, copy = f"{data_root}/sf0.001", os.path.join(scratch, "foldered")
+    split_postings(f"{small}/ledger_postings.parquet", f"{copy}/ledger_postings.parquet", parts=3)
+    for name in ("line_codes", "sector_map"):
+        shutil.copy(f"{small}/{name}.parquet", copy)
+    return copy
+
+
 def test_upsert_survives_restart_and_late_files(spark, data_root, scratch):
     small = f"{data_root}/sf0.001"
     files = split_postings(f"{small}/ledger_postings.parquet", os.path.join(scratch, "all"))
@@ -144,3 +155,8 @@ def test_a_late_posting_joins_two_deliveries(spark, scratch):
     assert deliveries() == [(3, 1, 2, 0)]
     post("earlier", (4, "COGS", "2024-04-01 10:00"))
     assert deliveries() == [(1, 1, 1, 0), (3, 1, 2, 1)]
+
+
+def test_upsert_reads_a_table_of_several_files(spark, data_root, scratch):
+    final = q.ledger_stream_upsert(spark, foldered_tables(data_root, scratch), max_files_per_trigger=2)
+    assert not mismatches(final, q.current_ledger(spark, f"{data_root}/sf0.001").toPandas())
