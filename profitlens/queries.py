@@ -896,8 +896,8 @@ def corporate_incremental_rescore(spark: SparkSession, root: str, max_files_per_
     """Stream the postings, rescoring only touched companies; return the maintained scored rows."""
     base = output_path(spark, "streams", f"rescore-{uuid.uuid4().hex}")
     scored = run_incremental_rescore(
-        spark, root, _tables(spark, root), f"{base}/store", f"{base}/checkpoint",
-        file_glob="ledger_postings.parquet", max_files_per_trigger=max_files_per_trigger,
+        spark, **postings_source(spark, root), tables=_tables(spark, root), store_path=f"{base}/store", checkpoint=f"{base}/checkpoint",
+        max_files_per_trigger=max_files_per_trigger,
     )
     return scored.select(*CORPORATE_ROW_KEY, "total_score")
 

@@ -160,3 +160,8 @@ def test_a_late_posting_joins_two_deliveries(spark, scratch):
 def test_upsert_reads_a_table_of_several_files(spark, data_root, scratch):
     final = q.ledger_stream_upsert(spark, foldered_tables(data_root, scratch), max_files_per_trigger=2)
     assert not mismatches(final, q.current_ledger(spark, f"{data_root}/sf0.001").toPandas())
+
+
+def test_rescore_reads_a_table_of_several_files(spark, data_root, scratch):
+    final = q.corporate_incremental_rescore(spark, foldered_tables(data_root, scratch), max_files_per_trigger=2)
+    assert not mismatches(final, q.corporate_scoring_job(spark, f"{data_root}/sf0.001").select(*q.CORPORATE_ROW_KEY, "total_score").toPandas())
