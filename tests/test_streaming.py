@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from compare import duckdb_result, mismatches
 
 from profitlens import queries as q
+from profitlens import studies
 from profitlens.operators.ledger import LINE_KEY, current_ledger
 from profitlens.plans import corporate as corp
 from profitlens.sources.tables import Tables
@@ -165,3 +166,8 @@ def test_upsert_reads_a_table_of_several_files(spark, data_root, scratch):
 def test_rescore_reads_a_table_of_several_files(spark, data_root, scratch):
     final = q.corporate_incremental_rescore(spark, foldered_tables(data_root, scratch), max_files_per_trigger=2)
     assert not mismatches(final, q.corporate_scoring_job(spark, f"{data_root}/sf0.001").select(*q.CORPORATE_ROW_KEY, "total_score").toPandas())
+
+
+def test_deliveries_read_a_table_of_several_files(spark, data_root, scratch):
+    final = studies.filing_deliveries(spark, foldered_tables(data_root, scratch), max_files_per_trigger=2)
+    assert not mismatches(final, duckdb_result(f"{data_root}/sf0.001", FILING_DELIVERIES_SQL))
