@@ -44,26 +44,49 @@ def line_versions(postings: DataFrame, line_codes: DataFrame) -> DataFrame:
     return states.withColumn("before", before).where(F.col("before").isNull() | ~F.col("lines").eqNullSafe(F.col("before"))).drop("before")
 
 
-def panels_at_changes(versions: DataFrame) -> DataFrame:
-    """The company's whole panel at each instant that changed one of its quarters: (ticker, at, year, quarter, since, lines).
+def reach(comparisons) -> int:
+    """How many rows back the baselines of these comparisons go."""
+    return max(back for name in comparisons for back in ROW_COMPARISONS[name])
 
-    A company has few quarters, so this makes a bounded number of rows of each change.
+
+def panels_at_changes(versions: DataFrame, comparisons) -> DataFrame:
+    """The company's panel around each change, at its instant: (ticker, at, year, quarter, new, changed, lines).
+
+    ``changed`` rows got their lines at this instant; ``new`` ones did not exist before.
+    A change moves its own row and those whose baselines reach back to it; their
+    baselines need as many rows before it. So each change brings these few
+    rows, however many quarters the company has.
     """
-    instants = versions.select("ticker", F.col("since").alias("at")).distinct()
-    quarters = versions.groupBy("ticker").agg(F.collect_set(F.struct("year", "quarter")).alias("quarters"))
-    asked = instants.join(quarters, "ticker").select("ticker", F.explode("quarters").alias("q"), "at").select("ticker", "q.year", "q.quarter", "at", F.lit(None).cast(versions.schema["lines"].dataType).alias("lines"), F.lit(True).alias("asked"))
-    stated = versions.select(*PERIOD_KEY, F.col("since").alias("at"), "lines", F.lit(False).alias("asked"))
+    firsts = versions.groupBy(*PERIOD_KEY).agg(F.min("since").alias("first"))
+    quarters = firsts.groupBy("ticker").agg(F.sort_array(F.collect_list(F.struct("year", "quarter", "first"))).alias("quarters"))
+    instants = versions.groupBy("ticker", F.col("since").alias("at")).agg(F.collect_set(F.struct("year", "quarter")).alias("changed"))
+    known = instants.join(quarters, "ticker").withColumn("known", F.filter("quarters", lambda q: q["first"] <= F.col("at")))
+    place = F.transform("known", lambda q, i: F.when(F.array_contains("changed", F.struct(q["year"].alias("year"), q["quarter"].alias("quarter"))), i))
+    placed = known.withColumn("places", F.array_compact(place))
+    near = F.filter("known", lambda q, i: F.exists("places", lambda p: F.abs(p - i) <= reach(comparisons)))
+    asked = placed.select("ticker", "at", F.explode(near).alias("q")).select("ticker", "q.year", "q.quarter", "at", F.lit(None).cast(versions.schema["lines"].dataType).alias("lines"), (F.col("q.first") == F.col("at")).alias("new"))
+    stated = versions.select(*PERIOD_KEY, F.col("since").alias("at"), "lines", F.lit(None).cast("boolean").alias("new"))
     # Rows of one instant are peers, so a change counts at its own instant.
     until = Window.partitionBy(*PERIOD_KEY).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    state = F.last(F.when(~F.col("asked"), F.struct(F.col("at").alias("since"), "lines")), ignorenulls=True).over(until)
-    found = stated.unionByName(asked).withColumn("state", state).where(F.col("asked") & F.col("state").isNotNull())
-    return found.select("ticker", "at", "year", "quarter", "state.since", "state.lines.*")
+    state = F.last(F.when(F.col("new").isNull(), F.struct(F.col("at").alias("since"), "lines")), ignorenulls=True).over(until)
+    found = stated.unionByName(asked).withColumn("state", state).where("new is not null and state is not null")
+    return found.select("ticker", "at", "year", "quarter", "new", (F.col("state.since") == F.col("at")).alias("changed"), "state.lines.*")
+
+
+def touched_comparisons(comparisons, entity: str = "snapshot") -> Column:
+    """The comparisons whose scores may move with the panel's changes, per row.
+
+    Those are the ones of a changed row, those whose baseline uses one, and those
+    whose baseline reaches over a new row, which shifts it.
+    """
+    in_order = Window.partitionBy(entity).orderBy("period_idx")
 
+    def touched(name: str) -> Column:
+        uses = [F.lag("changed", back, False).over(in_order) for back in ROW_COMPARISONS[name]]
+        shifts = [F.lag("new", back, False).over(in_order) for back in range(1, reach([name]))]
+        return reduce(Column.__or__, [*uses, *shifts], F.col("changed"))
 
-def touched_rows(panels: DataFrame, comparisons, entity: str = "snapshot") -> Column:
-    """Whether a row or one that its baseline may use changed at the panel's own instant."""
-    reach = max(back for name in comparisons for back in ROW_COMPARISONS[name])
-    return F.max(F.col("since") == F.col("at")).over(Window.partitionBy(entity).orderBy("period_idx").rowsBetween(-reach, 0))
+    return F.array_compact(F.array(*(F.when(touched(name), name) for name in comparisons)))
 
 
 def differs(new: Column, old: Column, tolerance: float = 1e-9) -> Column:

@@ -10,6 +10,8 @@ import pytest
 from compare import duckdb_result, mismatches
 
 from profitlens import queries, studies
+from profitlens.operators import history
+from profitlens.operators.baselines import QUARTERLY_COMPARISONS
 from profitlens.operators.ledger import ledger_as_of
 from profitlens.operators.segments import best_cut
 from profitlens.plans import corporate as corp
@@ -55,6 +57,18 @@ def test_postings_that_change_nothing_start_no_version(spark, data_root, scratch
     ]
 
 
+def test_a_change_brings_only_the_quarters_its_baselines_touch(spark):
+    # Made-up versions: forty quarters posted at once, then one in the middle restated.
+    lines = "named_struct('pbt', double(id)) lines"
+    first = spark.range(40).selectExpr("'AAA' ticker", "int(2010 + id div 4) year", "int(id % 4 + 1) quarter", "timestamp'2020-01-01' since", lines)
+    restated = spark.range(1).selectExpr("'AAA' ticker", "2015 year", "1 quarter", "timestamp'2021-01-01' since", lines)
+    panels = history.panels_at_changes(first.unionAll(restated), QUARTERLY_COMPARISONS)
+    rows = panels.where("year(at) = 2021").orderBy("year", "quarter").collect()
+    assert [(r["year"], r["quarter"]) for r in rows] == [(2014 + i // 4, i % 4 + 1) for i in range(9)]
+    assert [r["changed"] for r in rows] == [i == 4 for i in range(9)]
+    assert panels.where("year(at) = 2020 and new and changed").count() == 40
+
+
 def _cheapest(values: np.ndarray) -> list[int]:
     n, noise = len(values), (np.diff(values) ** 2).mean() / 2
     found = []
