@@ -73,7 +73,8 @@ def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
 
     Rows that agree in doc_id and text share one decision.
     """
-    decision = mix_sources(documents, seed).groupBy("doc_id", "text_crc32").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
+    # Saved, so its size is known: the documents are shuffled only if there are many of them.
+    decision = saved(mix_sources(documents, seed).groupBy("doc_id", "text_crc32").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0"), "copies")
     # The row travels as a whole, so no name of its columns can clash.
     rows = documents.select(F.col("doc_id").alias("id"), F.crc32(F.coalesce("text", F.lit(""))).alias("crc"), F.struct("*").alias("row"))
     same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("crc") == F.col("text_crc32"))

@@ -195,7 +195,8 @@ def redact_documents(documents: DataFrame) -> DataFrame:
 
     A null text stays null.
     """
-    spans = find_personal_data(documents).where("spans <> ''").groupBy("text_hash").agg(F.min("spans").alias("spans"))
+    # Saved, so their size is known: the texts are shuffled only if there are many spans.
+    spans = saved(find_personal_data(documents).where("spans <> ''").groupBy("text_hash").agg(F.min("spans").alias("spans")), "spans")
     replace = F.pandas_udf(lambda text, own: pd.Series([redact(t, s) if s else t for t, s in zip(text, own)]), "string")
     # The row travels as a whole, so no name of its columns can clash.
     joined = documents.select(F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")).join(spans, "text_hash", "left")
