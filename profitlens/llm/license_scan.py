@@ -50,8 +50,7 @@ NOTICES = {family: [*(f"{start} {name}" for name in NAMES.get(family, ()) for st
 COMMON_WORDS = "a and any are as by for free in is it may not of or that the this to under use with without work you".split()
 UNKNOWN = "unknown"
 FAMILIES = [UNKNOWN, *NOTICES]
-UNKNOWN_PARAGRAPHS = 2000  # paragraphs of the corpus that the unknown class is trained on
-SAMPLED_DOCUMENTS = 20_000  # documents that these paragraphs are taken from
+UNKNOWN_WEIGHT = 1000  # most that all paragraphs of the corpus weigh together in training; the notices weigh about as much
 LEAST_COVER = 0.6  # share of a notice's word pairs that confirms its family
 
 
@@ -120,9 +119,11 @@ def _cover(runs: Column, notices: list[tuple[str, list[str]]], family: Column |
 def train_license_model(documents: DataFrame) -> LicenseModel:
     """Fit the classifier on notices, whole and with words left out, and on paragraphs that cover no notice.
 
-    The unknown class comes from at most UNKNOWN_PARAGRAPHS paragraphs of
-    SAMPLED_DOCUMENTS documents and from notices read backwards. A part of it is held out: a family
-    is believed from the chance that 99 % of those paragraphs stay below.
+    The unknown class comes from all paragraphs with a telling word and from
+    notices read backwards. The classifier sees nothing of a paragraph but the
+    runs it shares with notices, so paragraphs that agree in them are one
+    training row with their number as its weight. Half of the paragraphs are held out: a family
+    is believed from the chance that 99 % of those stay below.
     """
     spark = documents.sparkSession
     notices = _notices(spark).withColumn("words", _words(F.col("text")))
@@ -132,19 +133,22 @@ def train_license_model(documents: DataFrame) -> LicenseModel:
     gap = F.explode(F.sequence(F.lit(-1), F.size("words") - 1))
     known = notices.withColumn("gap", gap).select("family", F.filter("words", lambda w, i: i != F.col("gap")).alias("words"))
     backwards = notices.select(F.lit(UNKNOWN).alias("family"), F.reverse("words").alias("words"))
-    share = min(1.0, SAMPLED_DOCUMENTS / max(1, documents.count()))
-    sampled = documents.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(10**9)) < int(share * 10**9))
-    others = _paragraphs(sampled, sorted(anchors), own).orderBy(F.xxhash64("doc_id", "paragraph")).limit(2 * UNKNOWN_PARAGRAPHS).withColumn("runs", _runs(F.col("words")))
-    others = others.where(_cover(F.col("runs"), own) < 0.3).select(F.lit(UNKNOWN).alias("family"), "words", (F.xxhash64("text") % 2 == 0).alias("held_out")).cache()
-    rows = known.unionAll(backwards).unionAll(others.where("not held_out").select("family", "words")).coalesce(1)
+    shared = F.array_sort(F.filter(_runs(F.col("words")), lambda run: run.isin(sorted({run for _, runs in own for run in runs}))))
+    others = _paragraphs(documents, sorted(anchors), own).groupBy(shared.alias("runs"), (F.xxhash64("text") % 2 == 0).alias("held_out")).agg(F.count("*").alias("paragraphs")).cache()
+    # Cached before the filter, which would otherwise run on every paragraph rather than once per set of runs.
+    unlicensed = others.where(_cover(F.col("runs"), own) < 0.3)
+    learned = unlicensed.where("not held_out")
+    weight = min(1.0, UNKNOWN_WEIGHT / (learned.agg(F.sum("paragraphs")).first()[0] or 1))
+    written = known.unionAll(backwards).select("family", _runs(F.col("words")).alias("runs"), F.lit(1.0).alias("weight")).coalesce(1)
+    rows = written.unionAll(learned.select(F.lit(UNKNOWN), "runs", F.col("paragraphs") * weight))
     label = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1
     counter = CountVectorizerModel.from_vocabulary(runs, inputCol="runs", outputCol="features")
-    training = counter.transform(rows.select(label.cast("double").alias("label"), _runs(F.col("words")).alias("runs"))).cache()
-    classifier = LogisticRegression(maxIter=40, regParam=0.001, family="multinomial").fit(training)
+    training = counter.transform(rows.select(label.cast("double").alias("label"), "runs", "weight")).cache()
+    classifier = LogisticRegression(maxIter=40, regParam=0.001, family="multinomial", weightCol="weight").fit(training)
     training.unpersist()
     model = LicenseModel(counter, classifier, own, sorted(anchors), 0.5)
-    held_out = model.scored(others.where("held_out").select(_runs(F.col("words")).alias("runs")))
-    model.least_chance = max(0.5, held_out.agg(F.percentile_approx("chance", 0.99)).first()[0] or 0.0)
+    held_out = model.scored(unlicensed.where("held_out").select("runs", "paragraphs"))
+    model.least_chance = max(0.5, held_out.agg(F.percentile("chance", 0.99, F.col("paragraphs"))).first()[0] or 0.0)
     others.unpersist()
     return model
 

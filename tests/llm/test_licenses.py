@@ -28,3 +28,13 @@ def test_standard_headers_and_short_wordings_get_their_family(spark):
     for row in scan_licenses(documents, train_license_model(documents)).where("family <> 'unknown'").collect():
         found.setdefault(row["doc_id"], []).append(row["family"])
     assert found == {**{i: [family] for i, (family, _) in enumerate(NOTICES)}, 200: ["BSD"]}
+
+
+def test_the_model_learns_from_every_paragraph(spark):
+    # Made-up paragraphs with telling words; three copies of the corpus hold the same shares of each, so they teach the same.
+    once = spark.range(9000).selectExpr("id AS doc_id", "concat('The ', element_at(array('license of', 'software in', 'free copy for', 'terms under'), int(pmod(hash(id), 4)) + 1), ' the ', id, ' and software is as is') AS text")
+    thrice = once.selectExpr("explode(sequence(0, 2)) AS copy", "*").selectExpr("doc_id + 100000 * copy AS doc_id", "text")
+    models = [train_license_model(documents) for documents in (once, thrice)]
+    weights = [model.classifier.coefficientMatrix.toArray() for model in models]
+    assert abs(weights[0] - weights[1]).max() < 1e-4
+    assert abs(models[0].least_chance - models[1].least_chance) < 1e-4
