@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profitlens.llm.tables import running_total, saved
+from profitlens.llm.tables import possible_groups, running_total, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_COPIES = 3
@@ -73,9 +73,13 @@ def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
 
     Rows that agree in doc_id and text share one decision.
     """
-    # Saved, so its size is known: the documents are shuffled only if there are many of them.
-    decision = saved(mix_sources(documents, seed).groupBy("doc_id", "text_crc32").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0"), "copies")
+    decision = saved(mix_sources(documents, seed).groupBy("doc_id", "text_crc32").agg(F.max("copies").cast("int").alias("copies")), "copies")
     # The row travels as a whole, so no name of its columns can clash.
     rows = documents.select(F.col("doc_id").alias("id"), F.crc32(F.coalesce("text", F.lit(""))).alias("crc"), F.struct("*").alias("row"))
+    keyed = decision.select(F.xxhash64("doc_id", "text_crc32").alias("key"), F.col("copies").alias("group"))
+    found = possible_groups(rows.withColumn("key", F.xxhash64("id", "crc")), keyed, MOST_COPIES + 1)
+    # Every document has one number of copies; only where several are possible is it looked up.
+    clear = found.where(F.size("groups") == 1).select("row", F.col("groups")[0].alias("copies"))
     same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("crc") == F.col("text_crc32"))
-    return rows.join(decision, same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    unclear = found.where(F.size("groups") > 1).join(decision, same).select("row", "copies")
+    return clear.unionAll(unclear).where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

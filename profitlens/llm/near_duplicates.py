@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitlens.llm.components import connected_components
-from profitlens.llm.tables import saved
+from profitlens.llm.tables import possible_groups, saved
 
 SHINGLE_WORDS = 5
 SKETCH_TOKENS = 128
@@ -176,8 +176,11 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
         nodes = saved(entries.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1"), "nodes")
         small.append(entries.join(nodes.where(F.col("size") <= SMALL_NODE), "key", "left_semi").select("key", "node"))
         large = nodes.where(F.col("size") > SMALL_NODE)
-        if large.isEmpty():
+        crowds = large.count()
+        if not crowds:
             break
+        # There is one at most for every SMALL_NODE entries, so the entries seldom need a shuffle to meet them.
+        large = F.broadcast(large) if crowds <= MOST_SENT else large
         if deeper is None:  # sets that share so many tokens are candidates without a look at their sketches
             links = entries.join(large, "key").select(F.col("first").alias("a"), F.col("node").alias("b"))
         elif deeper == DEPTHS[-1]:
@@ -187,7 +190,7 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
         else:
             # Both keys come from the class's own row, so keys are shuffled and sketches are not.
             further = rows.select("node", key(depth).alias("parent"), key(deeper).alias("key"))
-            entries = further.join(large.select(F.col("key").alias("parent")), "parent", "left_semi").select("node", "key")
+            entries = further.join(large.withColumnRenamed("key", "parent"), "parent", "left_semi").select("node", "key")
     # The nodes of all depths are compared in one pass: their keys differ.
     members = reduce(DataFrame.unionAll, small).join(classes.select("node", "marks"), "node").select("key", "node", "marks")
     similar = members.repartition("key").sortWithinPartitions("key").mapInPandas(_similar_sketches(percent / 100), "a long, b long")
@@ -280,9 +283,13 @@ def without_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFram
     """
     id_, hash_ = F.col("doc_id"), F.xxhash64(F.coalesce("text", F.lit("")))
     key = F.concat_ws(" ", F.col("text_hash"), F.col("doc_id").cast("string"))
-    other = ~(id_.eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash")))
-    removed = _judged(documents, percent).where(F.col("first").isNotNull() & other).select(key.alias("key")).distinct()
+    other = F.col("first").isNotNull() & ~(id_.eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash")))
+    # Rows that come twice are alike to each other or have no words.
+    alike = _judged(documents, percent).where("first is not null or n_shingles = 0").groupBy(key.alias("key"))
+    changed = saved(alike.agg(F.bool_or(other).alias("removed"), F.count("*").alias("rows")).where("removed or rows > 1"), "changed")
     # The row travels as a whole, so no name of its columns can clash.
     keyed = documents.select(F.concat_ws(" ", hash_, id_.cast("string")).alias("key"), F.struct("*").alias("row"))
+    found = possible_groups(keyed, changed.select("key", F.lit(0).alias("group")), 1)
     place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return keyed.join(removed, "key", "left_anti").withColumn("place", place).where("place = 1").select("row.*")
+    left = found.where(F.size("groups") > 0).join(changed.where("removed"), "key", "left_anti").withColumn("place", place).where("place = 1")
+    return found.where(F.size("groups") == 0).select("row").unionAll(left.select("row")).select("row.*")

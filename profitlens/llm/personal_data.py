@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profitlens.llm.tables import saved
+from profitlens.llm.tables import possible_groups, saved
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -195,13 +195,15 @@ def redact_documents(documents: DataFrame) -> DataFrame:
 
     A null text stays null.
     """
-    # Saved, so their size is known: the texts are shuffled only if there are many spans.
     spans = saved(find_personal_data(documents).where("spans <> ''").groupBy("text_hash").agg(F.min("spans").alias("spans")), "spans")
     replace = F.pandas_udf(lambda text, own: pd.Series([redact(t, s) if s else t for t, s in zip(text, own)]), "string")
     # The row travels as a whole, so no name of its columns can clash.
-    joined = documents.select(F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")).join(spans, "text_hash", "left")
+    keyed = documents.select(F.xxhash64("text").alias("key"), F.struct("*").alias("row"))
+    found = possible_groups(keyed, spans.select(F.col("text_hash").alias("key"), F.lit(0).alias("group")), 1)
+    joined = found.where(F.size("groups") > 0).join(spans.withColumnRenamed("text_hash", "key"), "key", "left")
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(replace("row.text", F.coalesce("spans", F.lit(""))))
-    redacted = joined.withColumn("redacted", text)
+    clean = found.where(F.size("groups") == 0).select("row", F.col("row.text").alias("redacted"))
+    redacted = clean.unionAll(joined.select("row", text.alias("redacted")))
     changed = {"text": F.col("redacted")}
     if "n_chars" in documents.columns:
         changed["n_chars"] = F.char_length("redacted").cast(documents.schema["n_chars"].dataType)
